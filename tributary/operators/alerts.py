@@ -60,10 +60,11 @@ def rising_alerts(
     flagged = prev.withColumn("_rise", rise).drop("lag_1")
     # run number: non-rising readings seen so far; a run's rises share it and
     # its ending reading is the one non-rise with the next number
+    # copies share a seq and only the first of them can rise: order it first
     grouped = keyed_scan(
         flagged,
         [key],
-        [seq],
+        [F.col(seq), F.col("_rise").desc()],
         seq,
         running={"_grp": Running(F.when(F.col("_rise"), 0).otherwise(1).cast("long"))},
         rows_per_bucket=rows_per_bucket,
