@@ -135,6 +135,14 @@ def processing_timer(spark: SparkSession, base_dir: str) -> DataFrame:
     return processing_timers(_clicks(spark, base_dir), TIMER_DELAY_MS, ("seq", "user", "url"))
 
 
+def click_processing_timers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trace each click's arrival by the wall clock (kind ``event``) and its follow-up 10 s later (kind ``timer``)."""
+    t = processing_timers(_clicks(spark, base_dir), TIMER_DELAY_MS, ("seq",))
+    events = t.select(F.lit("event").alias("kind"), "seq", F.col("arrival_ms").alias("clock_ms"))
+    timers = t.select(F.lit("timer").alias("kind"), "seq", F.col("fire_ms").alias("clock_ms"))
+    return events.unionByName(timers)
+
+
 def running_url_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every click with the running number of views of its URL, in arrival order."""
     clicks = _clicks(spark, base_dir).select("seq", "url")

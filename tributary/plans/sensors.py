@@ -104,6 +104,21 @@ def water_level_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return a.select("id", F.col("alert_ts").alias("alert_ts_s"))
 
 
+def rising_alert_wallclock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rising-level alerts timed by the wall clock at which the readings are processed.
+
+    Deadlines are arrival time + 10 s. Read as one table, every reading arrives
+    at the same instant, so only runs that no later reading ends raise an alert
+    (at arrival + 10 s); run as a stream, each micro-batch's readings arrive at
+    that batch's time.
+    """
+    readings = readings_of(_lines(spark, base_dir)).withColumn(
+        "arrival_s", F.unix_seconds(F.current_timestamp())
+    )
+    a = rising_alerts(readings, "id", "vc", "arrival_s", "seq", ALERT_DELAY_S)
+    return a.select("id", "start_seq", F.col("alert_ts").alias("alert_ts_s"))
+
+
 def _bounded_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
     readings = readings_of(_lines(spark, base_dir)).withColumn("ts_ms", F.col("ts_s") * 1000)
     per_seq = collapse_copies(readings)

@@ -41,3 +41,18 @@ def part_files(spark: SparkSession, path: str) -> list[str]:
         if st.isFile() and not name.startswith(("_", ".")):
             names.append(os.path.join(path, name))
     return sorted(names)
+
+
+def part_folders(spark: SparkSession, path: str) -> list[str]:
+    """The sub-folders of ``path`` that hold committed output (none if ``path`` does not exist)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and not name.startswith(("_", ".")):
+            out.append(f"{path.rstrip('/')}/{name}")
+    return sorted(out)

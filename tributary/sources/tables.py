@@ -72,9 +72,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream of its Parquet files."""
+    """Read table ``name`` as a stream of its Parquet files (new files are picked up as they land).
+
+    A table stored as a single file is watched through a glob matching only
+    that file, since the streaming file source lists folders.
+    """
+    path = table_path(base_dir, name)
+    if _is_file(spark, path):
+        path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base_dir, name))
+    return reader.parquet(path)
