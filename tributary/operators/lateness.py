@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Running, keyed_scan
+from tributary.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Buckets, Running, keyed_scan, order_buckets
 
 
 def collapse_copies(df: DataFrame, weight: str = "copies") -> DataFrame:
@@ -29,8 +29,12 @@ def watermark_by_seq(
     tolerance_ms: int = 0,
     out: str = "watermark_ms",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
-    """Add ``out`` to a table holding one row per ``seq``; null where no earlier row has a time."""
+    """Add ``out`` to a table holding one row per ``seq``; null where no earlier row has a time.
+
+    ``buckets`` are ranges of ``seq`` (computed on ``unique`` when not given).
+    """
     scanned = keyed_scan(
         unique,
         [],
@@ -38,6 +42,7 @@ def watermark_by_seq(
         seq,
         running={"_wm_prev": Running(F.col(ts), "max", inclusive=False)},
         rows_per_bucket=rows_per_bucket,
+        buckets=buckets,
     )
     return scanned.withColumn(out, F.col("_wm_prev") - F.lit(tolerance_ms + 1)).drop("_wm_prev")
 
@@ -56,7 +61,8 @@ def arrival_watermark(
     """
     timed = df.filter(F.col(ts).isNotNull())
     per_seq = timed.groupBy(seq).agg(F.max(ts).alias(ts))
-    wm = watermark_by_seq(per_seq, seq, ts, tolerance_ms, out, rows_per_bucket).select(seq, out)
+    ranges = order_buckets(timed, seq, rows_per_bucket)
+    wm = watermark_by_seq(per_seq, seq, ts, tolerance_ms, out, rows_per_bucket, ranges).select(seq, out)
     return timed.join(wm, seq, "inner")
 
 
@@ -78,7 +84,8 @@ def late_share_per_window(
     """Rows and late rows per tumbling window of event time (copies count)."""
     timed = df.filter(F.col(ts).isNotNull()).select(seq, ts)
     per_seq = collapse_copies(timed)
-    wm = watermark_by_seq(per_seq, seq, ts, tolerance_ms, "_wm", rows_per_bucket)
+    ranges = order_buckets(timed, seq, rows_per_bucket)
+    wm = watermark_by_seq(per_seq, seq, ts, tolerance_ms, "_wm", rows_per_bucket, ranges)
     start = F.col(ts) - F.pmod(F.col(ts), F.lit(window_ms))
     return (
         wm.groupBy(start.alias("window_start_ms"))

@@ -69,23 +69,42 @@ def null_safe_key(df: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*fields)
 
 
-def order_buckets(df: DataFrame, col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[Column, int]:
-    """Map ``col`` into consecutive value ranges holding about ``rows_per_bucket`` rows each.
+@dataclass(frozen=True)
+class Buckets:
+    """Consecutive value ranges of an order column: ``value div width`` (non-decreasing in value)."""
+
+    width: int
+    count: int
+
+    def expr(self, col: str) -> Column:
+        # integer division truncates toward zero: still non-decreasing in col,
+        # so ranges stay in order; at most one extra range around zero.
+        return F.expr(f"`{col}` div {self.width}").cast("long")
+
+
+def order_buckets(
+    df: DataFrame,
+    col: str,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    min_buckets: int | None = None,
+) -> Buckets:
+    """Cut ``col`` into ranges of about ``rows_per_bucket`` rows each.
 
-    Returns the bucket expression (non-decreasing in ``col``) and an upper bound
-    on the number of buckets. One small aggregate job reads only ``col``.
+    At least ``min_buckets`` ranges (default: four per task slot of the
+    cluster), so small inputs still spread over every core. One small
+    aggregate job reads only ``col``; the number of ranges is bounded by
+    rows / rows_per_bucket + min_buckets + 2.
     """
+    if min_buckets is None:
+        min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
     row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")).first()
     lo, hi, n = row["lo"], row["hi"], row["n"]
     if not n:
-        return F.lit(0).cast("long"), 1
-    n_buckets = max(1, -(-n // max(1, rows_per_bucket)))
+        return Buckets(1, 1)
+    n_buckets = max(1, min_buckets, -(-n // max(1, rows_per_bucket)))
     span = int(hi) - int(lo) + 1
     width = max(1, -(-span // n_buckets))
-    # integer division truncates toward zero: still non-decreasing in col,
-    # so ranges stay in order; at most one extra bucket around zero.
-    expr = F.expr(f"`{col}` div {width}").cast("long")
-    return expr, n_buckets + 2
+    return Buckets(width, n_buckets + 2)
 
 
 def keyed_scan(
@@ -100,11 +119,14 @@ def keyed_scan(
     steps: int = 1,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     position: str | None = None,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Window scan per key in ``order``, split into ranges of ``bucket_col``.
 
     ``bucket_col`` must be numeric and non-decreasing along ``order`` (usually
-    its first column). Ties in ``order`` are broken arbitrarily.
+    its first column). Ties in ``order`` are broken arbitrarily. ``buckets``
+    gives the ranges of ``bucket_col`` (see :func:`order_buckets`); compute them
+    on the raw input when ``df`` is itself expensive to produce.
 
     Adds, for every row:
       * one column per ``running`` entry: the running sum or maximum within the key;
@@ -120,9 +142,10 @@ def keyed_scan(
     n_lag = steps if lag is not None else 0
     edge = max(n_lead, n_lag, 1)
 
-    bucket_expr, _ = order_buckets(df, bucket_col, rows_per_bucket)
+    if buckets is None:
+        buckets = order_buckets(df, bucket_col, rows_per_bucket)
     base_cols = df.columns
-    d = df.withColumn(_KEY, null_safe_key(df, keys)).withColumn(_BUCKET, bucket_expr)
+    d = df.withColumn(_KEY, null_safe_key(df, keys)).withColumn(_BUCKET, buckets.expr(bucket_col))
     names = list(running)
     for i, name in enumerate(names):
         d = d.withColumn(f"_scan_x{i}", running[name].expr)
@@ -131,41 +154,35 @@ def keyed_scan(
     if lag is not None:
         d = d.withColumn("_scan_lag_v", lag)
 
+    # With plain column ordering and one-step neighbours, the per-bucket
+    # summary is a partial aggregate of the rows; otherwise it is taken from
+    # the edge rows of the window pass.
+    by_aggregate = all(isinstance(o, str) for o in order) and edge == 1
     w = Window.partitionBy(_KEY, _BUCKET).orderBy(*order)
     whole = Window.partitionBy(_KEY, _BUCKET)
     agg = {"sum": F.sum, "max": F.max}
-    cols = [F.row_number().over(w).alias(_RN), F.count(F.lit(1)).over(whole).alias(_CNT)]
+    cols = []
+    if n_lead or n_lag or not by_aggregate:
+        cols.append(F.row_number().over(w).alias(_RN))
+    if n_lead or not by_aggregate:
+        cols.append(F.count(F.lit(1)).over(whole).alias(_CNT))
     for i, name in enumerate(names):
         spec = running[name]
         x = F.col(f"_scan_x{i}")
         frame = w.rowsBetween(Window.unboundedPreceding, 0 if spec.inclusive else -1)
         cols.append(agg[spec.how](x).over(frame).alias(f"_scan_in{i}"))
-        cols.append(agg[spec.how](x).over(whole).alias(f"_scan_tot{i}"))
+        if not by_aggregate:
+            cols.append(agg[spec.how](x).over(whole).alias(f"_scan_tot{i}"))
     for j in range(1, n_lead + 1):
         cols.append(F.lead("_scan_lead_v", j).over(w).alias(f"_scan_lead_in{j}"))
     for j in range(1, n_lag + 1):
         cols.append(F.lag("_scan_lag_v", j).over(w).alias(f"_scan_lag_in{j}"))
     d2 = d.select("*", *cols)
 
-    # Summary per (key, bucket): totals, first and last few values. Only the
-    # edge rows of each bucket reach this aggregate.
-    rn, cnt = F.col(_RN), F.col(_CNT)
-    edges = d2.filter((rn <= edge) | (rn > cnt - edge))
-    sagg = []
-    for i, _ in enumerate(names):
-        sagg.append(F.max(F.when(rn == cnt, F.col(f"_scan_tot{i}"))).alias(f"_scan_tot{i}"))
-    if n_lead:
-        heads = F.array_sort(F.collect_list(F.when(rn <= n_lead, F.struct(rn.alias("r"), F.col("_scan_lead_v").alias("v")))))
-        sagg.append(F.transform(heads, lambda s: s["v"]).alias("_scan_heads"))
-    if n_lag:
-        tails = F.array_sort(
-            F.collect_list(F.when(rn > cnt - n_lag, F.struct((-rn).alias("r"), F.col("_scan_lag_v").alias("v"))))
-        )
-        # nearest previous first
-        sagg.append(F.transform(tails, lambda s: s["v"]).alias("_scan_tails"))
-    if not sagg:
-        sagg.append(F.count(F.lit(1)).alias("_scan_n"))
-    summary = edges.groupBy(_KEY, _BUCKET).agg(*sagg)
+    if by_aggregate:
+        summary = _summary_by_aggregate(d, names, running, order, n_lead, n_lag)
+    else:
+        summary = _summary_from_window(d2, names, n_lead, n_lag, edge)
 
     ws = Window.partitionBy(_KEY).orderBy(_BUCKET)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
@@ -192,6 +209,7 @@ def keyed_scan(
         else:
             val = F.greatest(inner, carry)
         out.append(val.alias(name))
+    rn, cnt = F.col(_RN), F.col(_CNT)
     after = cnt - rn
     for j in range(1, n_lead + 1):
         out.append(
@@ -206,3 +224,38 @@ def keyed_scan(
             .alias(f"lag_{j}")
         )
     return joined.select(*out)
+
+
+def _summary_by_aggregate(d: DataFrame, names, running, order, n_lead: int, n_lag: int) -> DataFrame:
+    """Totals, first and last value per (key, bucket) by partial aggregation: no sort of the rows."""
+    agg = {"sum": F.sum, "max": F.max}
+    ordering = F.struct(*[F.col(o) for o in order])
+    sagg = [agg[running[name].how](F.col(f"_scan_x{i}")).alias(f"_scan_tot{i}") for i, name in enumerate(names)]
+    if n_lead:
+        sagg.append(F.array(F.min_by("_scan_lead_v", ordering)).alias("_scan_heads"))
+    if n_lag:
+        sagg.append(F.array(F.max_by("_scan_lag_v", ordering)).alias("_scan_tails"))
+    if not sagg:
+        sagg.append(F.count(F.lit(1)).alias("_scan_n"))
+    return d.groupBy(_KEY, _BUCKET).agg(*sagg)
+
+
+def _summary_from_window(d2: DataFrame, names, n_lead: int, n_lag: int, edge: int) -> DataFrame:
+    """Totals and the first and last few values per (key, bucket), from the edge rows of the window pass."""
+    rn, cnt = F.col(_RN), F.col(_CNT)
+    edges = d2.filter((rn <= edge) | (rn > cnt - edge))
+    sagg = []
+    for i, _ in enumerate(names):
+        sagg.append(F.max(F.when(rn == cnt, F.col(f"_scan_tot{i}"))).alias(f"_scan_tot{i}"))
+    if n_lead:
+        heads = F.array_sort(F.collect_list(F.when(rn <= n_lead, F.struct(rn.alias("r"), F.col("_scan_lead_v").alias("v")))))
+        sagg.append(F.transform(heads, lambda s: s["v"]).alias("_scan_heads"))
+    if n_lag:
+        # nearest previous first
+        tails = F.array_sort(
+            F.collect_list(F.when(rn > cnt - n_lag, F.struct((-rn).alias("r"), F.col("_scan_lag_v").alias("v"))))
+        )
+        sagg.append(F.transform(tails, lambda s: s["v"]).alias("_scan_tails"))
+    if not sagg:
+        sagg.append(F.count(F.lit(1)).alias("_scan_n"))
+    return edges.groupBy(_KEY, _BUCKET).agg(*sagg)

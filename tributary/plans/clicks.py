@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tributary.functions.timefn import event_time
 from tributary.operators.alerts import event_timers, processing_timers
 from tributary.operators.lateness import arrival_watermark, collapse_copies, is_late, late_share_per_window, watermark_by_seq
-from tributary.operators.ordered import keyed_scan
+from tributary.operators.ordered import keyed_scan, order_buckets
 from tributary.operators.sketches import approx_item_counts
 from tributary.operators.windows import top_n_per_group, top_n_report, windowed_counts
 from tributary.sources.tables import read_table
@@ -32,7 +32,7 @@ def _on_time_counts(spark: SparkSession, base_dir: str, key: str = "url") -> Dat
     """Sliding counts per key of the clicks that were not late for their window."""
     clicks = _clicks(spark, base_dir).filter(F.col("ts_ms").isNotNull()).select("seq", key, "ts_ms")
     per_seq = collapse_copies(clicks)
-    wm = watermark_by_seq(per_seq, "seq", "ts_ms", 0, "watermark_ms")
+    wm = watermark_by_seq(per_seq, "seq", "ts_ms", 0, "watermark_ms", buckets=order_buckets(clicks, "seq"))
     return windowed_counts(wm, key, "ts_ms", WINDOW_MS, SLIDE_MS, weight="copies", watermark="watermark_ms")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tributary.functions.records import parse_sensor_line
 from tributary.operators.alerts import alert_message, rising_alerts, with_channels
 from tributary.operators.lateness import collapse_copies, is_late, watermark_by_seq
+from tributary.operators.ordered import order_buckets
 from tributary.session import run_dir
 from tributary.sinks.files import write_delimited
 from tributary.sources.files import read_lines
@@ -122,7 +123,8 @@ def rising_alert_wallclock(spark: SparkSession, base_dir: str) -> DataFrame:
 def _bounded_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
     readings = readings_of(_lines(spark, base_dir)).withColumn("ts_ms", F.col("ts_s") * 1000)
     per_seq = collapse_copies(readings)
-    return watermark_by_seq(per_seq, "seq", "ts_ms", DISORDER_MS, "watermark_ms")
+    ranges = order_buckets(_lines(spark, base_dir), "seq")
+    return watermark_by_seq(per_seq, "seq", "ts_ms", DISORDER_MS, "watermark_ms", buckets=ranges)
 
 
 def watermark_bounded(spark: SparkSession, base_dir: str) -> DataFrame:
