@@ -242,7 +242,7 @@ SELECT window_start_ms, CAST(rank AS INTEGER) AS rank, url, count FROM (
         FROM page_views WHERE ts_ms IS NOT NULL GROUP BY 1, 2)) WHERE rank <= 10
 """
 
-EVENT_TIME_SQL = "SELECT seq, make_timestamp(ts_ms * 1000) AS event_time FROM page_views"
+EVENT_TIME_COLUMN_SQL = "SELECT seq, make_timestamp(ts_ms * 1000) AS event_time FROM page_views"
 
 WATERMARK_TRACE_SQL = f"""
 WITH {_ARRIVAL_WATERMARK_SQL}

@@ -151,13 +151,3 @@ TEXT_SINK_SQL = (
     "WITH " + _WORDS_SQL + "SELECT '(' || word || ',' || count(*) || ')' AS line FROM words GROUP BY word"
 )
 
-TEXT_SCAN_SQL = "SELECT coalesce(value, '') AS value FROM text_lines"
-
-STREAMING_WORD_COUNT_SQL = (
-    "WITH " + _WORDS_SQL + "SELECT word, row_number() OVER (PARTITION BY word ORDER BY line_id) AS count FROM words"
-)
-
-RESUMABLE_LINE_COUNT_SQL = """
-SELECT value AS line, row_number() OVER (PARTITION BY value ORDER BY line_id) AS count
-FROM text_lines WHERE value IS NOT NULL
-"""
