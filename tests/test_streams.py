@@ -147,3 +147,39 @@ def test_stream_windows_equal_table(spark, scratch):
     tables = write_table(spark, f"{scratch}/t", "page_views", [(s, "u", u, t) for s, u, t in CLICKS])
     want = rows_of(clicks.sliding_top_urls(spark, tables), "window_start_ms", "rank", "url", "count")
     assert got == want
+
+
+def test_sensor_stream_equals_table(spark, scratch):
+    from tests.test_fixtures import SENSOR_LINES
+    from tributary.plans import sensors
+    from tributary.streaming import sensors as sensor_stream
+
+    src = f"{scratch}/lines"
+    schema = SCHEMAS["sensor_lines"]
+    # sensors interleaved in time order, one small file per step; a far-future
+    # reading of another sensor at the end moves event time past every deadline
+    # times moved away from the epoch: Spark treats event time 0 as behind its initial watermark
+    base = 1_800_000_000
+
+    def shift(line):
+        parts = line.split(",") if line else []
+        if len(parts) == 3 and parts[1].isdigit():
+            parts[1] = str(int(parts[1]) + base)
+            return ",".join(parts)
+        return line
+
+    rows = [(i, shift(line)) for i, line in enumerate(SENSOR_LINES)]
+    timed = sorted((r for r in rows if r[1] and r[1].count(",") == 2 and r[1].split(",")[1].isdigit()),
+                   key=lambda r: (int(r[1].split(",")[1]), r[0]))
+    others = [r for r in rows if r not in timed]
+    ordered = [(seq, line) for seq, (_, line) in enumerate(timed + others)]
+    ordered.append((len(ordered), f"end,{base + 100000},1"))
+    for seq, line in ordered:
+        spark.createDataFrame([(seq, line)], schema).coalesce(1).write.parquet(f"{src}/f{seq:04d}")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+    got = rows_of(sensor_stream.run(spark, stream, f"{scratch}/out").filter("id != 'end'"), "id", "alert_ts_s")
+    table = write_table(spark, f"{scratch}/t", "sensor_lines", ordered[:-1])
+    want = rows_of(sensors.water_level_alerts(spark, table), "id", "alert_ts_s")
+    assert got == want
+    quarantined = spark.read.parquet(f"{scratch}/out/quarantine").count()
+    assert quarantined == len(SENSOR_LINES) - 15

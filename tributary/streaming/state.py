@@ -25,4 +25,78 @@ def count_occurrences(key: tuple, batches: Iterator[pd.DataFrame], state: GroupS
     state.update((total,))
 
 
+INT_MIN = -(2**31)
+
+
+def rising_runs(delay_s: int, message: str):
+    """Per-sensor state function: pass readings through and alert on rising runs.
+
+    State per sensor: last level, whether a rising run is open, its first
+    reading (seq, ts_s) and whether it has alerted. A run opens on the first
+    rise, ends on the next flat or falling reading (alerting then if that
+    reading came after the deadline) and alerts when event time passes its
+    deadline; it alerts at most once. Rows come out on channel ``main``
+    (every reading) or ``alert``.
+    """
+
+    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        sid = key[0]
+        if state.exists:
+            last, is_open, start_seq, start_ts, fired = state.get
+        else:
+            last, is_open, start_seq, start_ts, fired = None, False, None, None, False
+        alerts = []
+        if state.hasTimedOut:
+            if is_open and not fired:
+                alerts.append((start_seq, start_ts + delay_s))
+                fired = True
+            state.update((last, is_open, start_seq, start_ts, fired))
+            yield _channel_rows(sid, None, alerts, message)
+            return
+        for pdf in batches:
+            pdf = pdf.sort_values("seq", kind="stable")
+            for seq, ts_s, vc in zip(pdf["seq"], pdf["ts_s"], pdf["vc"]):
+                rise = vc > (INT_MIN if last is None else last)
+                if rise and not is_open:
+                    is_open, start_seq, start_ts, fired = True, int(seq), int(ts_s), False
+                elif not rise and is_open:
+                    if not fired and ts_s > start_ts + delay_s:
+                        alerts.append((start_seq, start_ts + delay_s))
+                    is_open, fired = False, False
+                last = int(vc)
+            yield _channel_rows(sid, pdf, [], message)
+        if is_open and not fired:
+            deadline_ms = (start_ts + delay_s) * 1000 + 1
+            if deadline_ms > state.getCurrentWatermarkMs():
+                state.setTimeoutTimestamp(deadline_ms)
+            else:
+                # event time has already passed the deadline
+                alerts.append((start_seq, start_ts + delay_s))
+                fired = True
+        state.update((last, is_open, start_seq, start_ts, fired))
+        yield _channel_rows(sid, None, alerts, message)
+
+    return fn
+
+
+def _channel_rows(sid, readings, alerts, message):
+    cols = ["channel", "seq", "id", "ts_s", "vc", "message"]
+    parts = []
+    if readings is not None and len(readings):
+        parts.append(
+            pd.DataFrame({"channel": "main", "seq": readings["seq"].astype("int64"), "id": sid,
+                          "ts_s": readings["ts_s"].astype("int64"), "vc": readings["vc"].astype("int32"),
+                          "message": None})
+        )
+    if alerts:
+        parts.append(
+            pd.DataFrame({"channel": "alert", "seq": pd.array([None] * len(alerts), dtype="Int64"), "id": sid,
+                          "ts_s": [a[1] for a in alerts], "vc": pd.array([None] * len(alerts), dtype="Int32"),
+                          "message": f"{sid}{message}"})
+        )
+    if not parts:
+        return pd.DataFrame({c: [] for c in cols})
+    return pd.concat(parts, ignore_index=True)[cols]
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
