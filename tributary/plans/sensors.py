@@ -17,7 +17,7 @@ from tributary.operators.alerts import alert_message, rising_alerts, with_channe
 from tributary.operators.lateness import collapse_copies, is_late, watermark_by_seq
 from tributary.operators.ordered import order_buckets
 from tributary.session import run_dir
-from tributary.sinks.files import write_delimited
+from tributary.sinks.files import write_by_channel, write_delimited
 from tributary.sources.files import read_lines
 from tributary.sources.tables import read_table
 
@@ -89,9 +89,9 @@ def rising_alert(spark: SparkSession, base_dir: str) -> DataFrame:
     return a.select("id", "start_seq", F.col("alert_ts").alias("alert_ts_s"))
 
 
-def side_output(spark: SparkSession, base_dir: str) -> DataFrame:
+def channels(lines: DataFrame) -> DataFrame:
     """Readings on channel ``main`` and alerts, typed differently, on channel ``alert``."""
-    readings = readings_of(_lines(spark, base_dir))
+    readings = readings_of(lines)
     alerts = rising_alerts(readings, "id", "vc", "ts_s", "seq", ALERT_DELAY_S).select(
         "id", F.col("alert_ts").alias("ts_s"), alert_message("id").alias("message")
     )
@@ -99,6 +99,13 @@ def side_output(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_channels(main, alerts).select("channel", "seq", "id", "ts_s", "vc", "message")
 
 
+def side_output(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings and alerts as two channels, each written to its own output folder; returns both."""
+    out = run_dir(spark, "side_output")
+    write_by_channel(channels(_lines(spark, base_dir)), out)
+    return spark.read.parquet(out).select("channel", "seq", "id", "ts_s", "vc", "message")
+
+
 def water_level_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rising-level alerts of the sensor job: sensor id and alert time."""
     a = rising_alerts(readings_of(_lines(spark, base_dir)), "id", "vc", "ts_s", "seq", ALERT_DELAY_S)

@@ -30,6 +30,12 @@ def write_delimited(df: DataFrame, path: str, cols: list[str], sep: str = " ", s
     return write_lines(df, path, delimited_record(cols, sep, ""), single_file=single_file)
 
 
+def write_by_channel(df: DataFrame, path: str, channel: str = "channel") -> str:
+    """Write each channel's rows to its own folder ``path/<channel>=<name>`` in one pass."""
+    df.write.mode("errorifexists").partitionBy(channel).parquet(path)
+    return path
+
+
 def part_files(spark: SparkSession, path: str) -> list[str]:
     """The data files Spark wrote under ``path`` (hidden and marker files skipped)."""
     jvm = spark.sparkContext._jvm
