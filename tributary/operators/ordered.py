@@ -198,6 +198,9 @@ def keyed_scan(
         prv = F.flatten(F.array(*[F.coalesce(F.lag("_scan_tails", j).over(ws), empty) for j in range(1, n_lag + 1)]))
         scols.append(F.slice(prv, 1, n_lag).alias("_scan_prev"))
     carried = summary.select(*scols)
+    if not keys:
+        # one row per range: at most ``buckets.count`` rows, small by construction
+        carried = F.broadcast(carried)
 
     joined = d2.join(carried, [_KEY, _BUCKET], "inner")
     out = [F.col(c) for c in base_cols]
