@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tributary.functions.timefn import event_time
 from tributary.operators.alerts import event_timers, processing_timers
 from tributary.operators.lateness import arrival_watermark, collapse_copies, is_late, late_share_per_window, watermark_by_seq
-from tributary.operators.ordered import keyed_scan, order_buckets
+from tributary.operators.ordered import Running, keyed_scan, order_buckets
 from tributary.operators.sketches import approx_item_counts
 from tributary.operators.windows import top_n_per_group, top_n_report, windowed_counts
 from tributary.sources.tables import read_table
@@ -149,6 +149,30 @@ def running_url_views(spark: SparkSession, base_dir: str) -> DataFrame:
     return keyed_scan(clicks, ["url"], ["seq"], "seq", position="count").select("seq", "url", "count")
 
 
+SESSION_GAP_MS = 30 * 60 * 1000  # inactivity that ends a user's session
+
+
+def click_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user (null its own user), sessions of clicks split by more than 30 minutes without a click.
+
+    Clicks are ordered by (ts_ms, seq); copies count as clicks. One row per
+    session: user, session_start_ms, session_end_ms (its last click), clicks.
+    """
+    timed = _clicks(spark, base_dir).filter(F.col("ts_ms").isNotNull()).select("seq", "user", "ts_ms")
+    prev = keyed_scan(timed, ["user"], ["ts_ms", "seq"], "ts_ms", lag=F.col("ts_ms"))
+    starts = prev.withColumn(
+        "_new", F.when(F.col("lag_1").isNull() | (F.col("ts_ms") - F.col("lag_1") > SESSION_GAP_MS), 1).otherwise(0)
+    ).drop("lag_1")
+    numbered = keyed_scan(
+        starts, ["user"], ["ts_ms", "seq"], "ts_ms", running={"_session": Running(F.col("_new").cast("long"))}
+    )
+    return numbered.groupBy("user", "_session").agg(
+        F.min("ts_ms").alias("session_start_ms"),
+        F.max("ts_ms").alias("session_end_ms"),
+        F.count(F.lit(1)).alias("clicks"),
+    ).select("user", "session_start_ms", "session_end_ms", "clicks")
+
+
 def url_view_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks per URL over all rows (the result a resumable count converges to)."""
     return _clicks(spark, base_dir).groupBy("url").agg(F.count(F.lit(1)).alias("count"))
@@ -283,3 +307,12 @@ SELECT seq, url, row_number() OVER (PARTITION BY url ORDER BY seq) AS count FROM
 """
 
 URL_VIEW_TOTALS_SQL = "SELECT url, count(*) AS count FROM page_views GROUP BY url"
+
+CLICK_SESSIONS_SQL = """
+WITH timed AS (SELECT seq, "user", ts_ms FROM page_views WHERE ts_ms IS NOT NULL),
+  prev AS (SELECT *, lag(ts_ms) OVER (PARTITION BY "user" ORDER BY ts_ms, seq) AS p FROM timed),
+  numbered AS (SELECT *, sum(CASE WHEN p IS NULL OR ts_ms - p > 1800000 THEN 1 ELSE 0 END)
+                         OVER (PARTITION BY "user" ORDER BY ts_ms, seq ROWS UNBOUNDED PRECEDING) AS s FROM prev)
+SELECT "user", min(ts_ms) AS session_start_ms, max(ts_ms) AS session_end_ms, count(*) AS clicks
+FROM numbered GROUP BY "user", s
+"""
