@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Running, keyed_scan, null_safe_key
+from tributary.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Running, keyed_scan, null_safe_key, order_buckets
 
 INT_MIN = -(2**31)
 
@@ -55,19 +55,20 @@ def rising_alerts(
 
     Returns key, ``start_seq`` (the run's first reading) and ``alert_ts``.
     """
-    prev = keyed_scan(readings, [key], [seq], seq, lag=F.col(value), steps=1, rows_per_bucket=rows_per_bucket)
+    ranges = order_buckets(readings, seq, rows_per_bucket)
+    prev = keyed_scan(readings, [key], [seq], seq, lag=F.col(value), steps=1, buckets=ranges)
     rise = F.col(value) > F.coalesce(F.col("lag_1"), F.lit(INT_MIN))
-    flagged = prev.withColumn("_rise", rise).drop("lag_1")
+    flagged = prev.withColumn("_rise", rise).withColumn("_flat", F.when(rise, 0).otherwise(1)).drop("lag_1")
     # run number: non-rising readings seen so far; a run's rises share it and
-    # its ending reading is the one non-rise with the next number
-    # copies share a seq and only the first of them can rise: order it first
+    # its ending reading is the one non-rise with the next number. Copies
+    # share a seq and only the first of them can rise: order it first.
     grouped = keyed_scan(
         flagged,
         [key],
-        [F.col(seq), F.col("_rise").desc()],
+        [seq, "_flat"],
         seq,
-        running={"_grp": Running(F.when(F.col("_rise"), 0).otherwise(1).cast("long"))},
-        rows_per_bucket=rows_per_bucket,
+        running={"_grp": Running(F.col("_flat").cast("long"))},
+        buckets=ranges,
     ).withColumn("_k", null_safe_key(flagged, [key]))
     runs = (
         grouped.filter("_rise")

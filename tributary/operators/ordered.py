@@ -87,17 +87,20 @@ def order_buckets(
     col: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     min_buckets: int | None = None,
+    weight: Column | None = None,
 ) -> Buckets:
     """Cut ``col`` into ranges of about ``rows_per_bucket`` rows each.
 
     At least ``min_buckets`` ranges (default: four per task slot of the
     cluster), so small inputs still spread over every core. One small
-    aggregate job reads only ``col``; the number of ranges is bounded by
-    rows / rows_per_bucket + min_buckets + 2.
+    aggregate job reads only ``col`` (and ``weight``, the number of scanned
+    rows each input row stands for, e.g. its words); the number of ranges is
+    bounded by rows / rows_per_bucket + min_buckets + 2.
     """
     if min_buckets is None:
         min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")).first()
+    n_expr = F.count(col) if weight is None else F.sum(F.when(F.col(col).isNotNull(), weight))
+    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), n_expr.alias("n")).first()
     lo, hi, n = row["lo"], row["hi"], row["n"]
     if not n:
         return Buckets(1, 1)

@@ -159,12 +159,14 @@ def click_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     session: user, session_start_ms, session_end_ms (its last click), clicks.
     """
     timed = _clicks(spark, base_dir).filter(F.col("ts_ms").isNotNull()).select("seq", "user", "ts_ms")
-    prev = keyed_scan(timed, ["user"], ["ts_ms", "seq"], "ts_ms", lag=F.col("ts_ms"))
+    ranges = order_buckets(timed, "ts_ms")
+    prev = keyed_scan(timed, ["user"], ["ts_ms", "seq"], "ts_ms", lag=F.col("ts_ms"), buckets=ranges)
     starts = prev.withColumn(
         "_new", F.when(F.col("lag_1").isNull() | (F.col("ts_ms") - F.col("lag_1") > SESSION_GAP_MS), 1).otherwise(0)
     ).drop("lag_1")
     numbered = keyed_scan(
-        starts, ["user"], ["ts_ms", "seq"], "ts_ms", running={"_session": Running(F.col("_new").cast("long"))}
+        starts, ["user"], ["ts_ms", "seq"], "ts_ms", running={"_session": Running(F.col("_new").cast("long"))},
+        buckets=ranges,
     )
     return numbered.groupBy("user", "_session").agg(
         F.min("ts_ms").alias("session_start_ms"),
