@@ -4,7 +4,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tributary.operators.ordered import Running, keyed_scan, order_buckets
+import dataclasses
+
+from tributary.operators.ordered import Running, keyed_scan, order_buckets, scan_layout
 
 KEYS = st.sampled_from([None, "a", "b", "hot"])
 
@@ -46,12 +48,15 @@ def test_scan_matches_brute_force(spark, data):
     rows = _rows(keys, values)
     df = spark.createDataFrame(rows, "k string, o long, v long")
     per_bucket = data.draw(st.sampled_from([1, 3, 1000]))
-    buckets = order_buckets(df, "o", per_bucket, min_buckets=data.draw(st.sampled_from([1, 5])))
+    layout = scan_layout(df, ["k"], "o", per_bucket)
+    layout = dataclasses.replace(
+        layout, buckets=order_buckets(df, "o", per_bucket, min_buckets=data.draw(st.sampled_from([1, 5])))
+    )
     one = keyed_scan(
-        df, ["k"], ["o"], "o", buckets=buckets, position="pos", lead=F.col("v"), lag=F.col("v"),
+        df, ["k"], ["o"], "o", layout=layout, position="pos", lead=F.col("v"), lag=F.col("v"),
         running={"total": Running(F.col("v")), "before_max": Running(F.col("v"), "max", inclusive=False)},
     )
-    two = keyed_scan(df, ["k"], ["o"], "o", buckets=buckets, lead=F.col("v"), lag=F.col("v"), steps=2)
+    two = keyed_scan(df, ["k"], ["o"], "o", layout=layout, lead=F.col("v"), lag=F.col("v"), steps=2)
     want = _brute(rows)
     for r in one.collect():
         w = want[r["o"]]
@@ -67,8 +72,8 @@ def test_hot_key_spreads_over_buckets(spark):
     # one key holding most rows is cut into many (key, bucket) partitions
     rows = [("hot", i, 1) for i in range(200)] + [("cold", 1000 + i, 1) for i in range(5)]
     df = spark.createDataFrame(rows, "k string, o long, v long")
-    b = order_buckets(df, "o", rows_per_bucket=20, min_buckets=1)
-    assert b.count >= 10
-    out = keyed_scan(df, ["k"], ["o"], "o", buckets=b, position="pos")
+    layout = scan_layout(df, ["k"], "o", rows_per_bucket=20)
+    assert layout.buckets.count >= 10 and [k["v0"] for k in layout.hot] == ["hot"]
+    out = keyed_scan(df, ["k"], ["o"], "o", layout=layout, position="pos")
     got = {(r["k"], r["o"]): r["pos"] for r in out.collect()}
     assert got[("hot", 199)] == 200 and got[("cold", 1004)] == 5

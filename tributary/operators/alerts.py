@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Running, keyed_scan, null_safe_key, order_buckets
+from tributary.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Running, keyed_scan, null_safe_key, scan_layout
 
 INT_MIN = -(2**31)
 
@@ -55,8 +55,8 @@ def rising_alerts(
 
     Returns key, ``start_seq`` (the run's first reading) and ``alert_ts``.
     """
-    ranges = order_buckets(readings, seq, rows_per_bucket)
-    prev = keyed_scan(readings, [key], [seq], seq, lag=F.col(value), steps=1, buckets=ranges)
+    layout = scan_layout(readings, [key], seq, rows_per_bucket)
+    prev = keyed_scan(readings, [key], [seq], seq, lag=F.col(value), steps=1, layout=layout)
     rise = F.col(value) > F.coalesce(F.col("lag_1"), F.lit(INT_MIN))
     flagged = prev.withColumn("_rise", rise).withColumn("_flat", F.when(rise, 0).otherwise(1)).drop("lag_1")
     # run number: non-rising readings seen so far; a run's rises share it and
@@ -68,7 +68,7 @@ def rising_alerts(
         [seq, "_flat"],
         seq,
         running={"_grp": Running(F.col("_flat").cast("long"))},
-        buckets=ranges,
+        layout=layout,
     ).withColumn("_k", null_safe_key(flagged, [key]))
     runs = (
         grouped.filter("_rise")

@@ -31,6 +31,7 @@ _KEY = "_scan_key"
 _BUCKET = "_scan_bucket"
 _RN = "_scan_rn"
 _CNT = "_scan_cnt"
+_HOT = "_scan_hot"
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,9 @@ def order_buckets(
     """Cut ``col`` into ranges of about ``rows_per_bucket`` rows each.
 
     At least ``min_buckets`` ranges (default: four per task slot of the
-    cluster), so small inputs still spread over every core. One small
+    cluster), so a scan with no key still spreads over every core; keyed
+    scans pass 1, since their keys already spread the work and each
+    (key, range) pair costs a row in the summary. One small
     aggregate job reads only ``col`` (and ``weight``, the number of scanned
     rows each input row stands for, e.g. its words); the number of ranges is
     bounded by rows / rows_per_bucket + min_buckets + 2.
@@ -101,15 +104,62 @@ def order_buckets(
         min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
     n_expr = F.count(col) if weight is None else F.sum(F.when(F.col(col).isNotNull(), weight))
     row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), n_expr.alias("n")).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
-    if not n:
+    return _ranges(row["lo"], row["hi"], row["n"], rows_per_bucket, min_buckets)
+
+
+def _ranges(lo, hi, n, rows_per_bucket: int, min_buckets: int) -> Buckets:
+    if not n or lo is None:
         return Buckets(1, 1)
-    n_buckets = max(1, min_buckets, -(-n // max(1, rows_per_bucket)))
+    n_buckets = max(1, min_buckets, -(-int(n) // max(1, rows_per_bucket)))
     span = int(hi) - int(lo) + 1
     width = max(1, -(-span // n_buckets))
     return Buckets(width, n_buckets + 2)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a keyed scan splits its rows: order-column ranges, and the keys hot enough to split.
+
+    ``hot`` holds the null-safe key values (see :func:`null_safe_key`) of keys
+    with more than ``rows_per_bucket`` rows: at most rows / rows_per_bucket
+    of them. Other keys are scanned whole, one task per key.
+    """
+
+    buckets: Buckets
+    hot: tuple = ()
+    key_type: T.DataType | None = None
+
+
+def scan_layout(
+    df: DataFrame,
+    keys: Sequence[str],
+    bucket_col: str,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    weight: Column | None = None,
+) -> Layout:
+    """Ranges of ``bucket_col`` and the hot keys of ``df`` (two small aggregate jobs).
+
+    Compute it on the raw input and pass it to every :func:`keyed_scan` over
+    data derived from that input, so the jobs do not recompute the derivation.
+    """
+    if not keys:
+        return Layout(order_buckets(df, bucket_col, rows_per_bucket, weight=weight))
+    key = null_safe_key(df, keys)
+    col = F.col(bucket_col)
+    n = F.count(col) if weight is None else F.sum(F.when(col.isNotNull(), weight))
+    per_key = df.groupBy(key.alias(_KEY)).agg(n.alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi"))
+    # one job: global range and size, and the keys with more rows than a task
+    # should sort (at most rows / rows_per_bucket of them)
+    row = per_key.agg(
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
+        F.sum("n").alias("n"),
+        F.collect_list(F.when(F.col("n") > rows_per_bucket, F.col(_KEY))).alias("hot"),
+    ).first()
+    key_type = per_key.schema[_KEY].dataType
+    return Layout(_ranges(row["lo"], row["hi"], row["n"], rows_per_bucket, 1), tuple(row["hot"]), key_type)
+
+
 def keyed_scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -123,13 +173,16 @@ def keyed_scan(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     position: str | None = None,
     buckets: Buckets | None = None,
+    layout: Layout | None = None,
 ) -> DataFrame:
-    """Window scan per key in ``order``, split into ranges of ``bucket_col``.
+    """Window scan per key in ``order``; keys too large for one task are split into ranges of ``bucket_col``.
 
     ``bucket_col`` must be numeric and non-decreasing along ``order`` (usually
-    its first column). Ties in ``order`` are broken arbitrarily. ``buckets``
-    gives the ranges of ``bucket_col`` (see :func:`order_buckets`); compute them
-    on the raw input when ``df`` is itself expensive to produce.
+    its first column). Ties in ``order`` are broken arbitrarily. ``layout``
+    (see :func:`scan_layout`) says which keys are split and where; compute it
+    on the raw input when ``df`` is itself expensive to produce. With no key,
+    the whole input is split into ranges (``buckets``, default
+    :func:`order_buckets`).
 
     Adds, for every row:
       * one column per ``running`` entry: the running sum or maximum within the key;
@@ -145,10 +198,26 @@ def keyed_scan(
     n_lag = steps if lag is not None else 0
     edge = max(n_lead, n_lag, 1)
 
-    if buckets is None:
-        buckets = order_buckets(df, bucket_col, rows_per_bucket)
     base_cols = df.columns
-    d = df.withColumn(_KEY, null_safe_key(df, keys)).withColumn(_BUCKET, buckets.expr(bucket_col))
+    d = df.withColumn(_KEY, null_safe_key(df, keys))
+    if not keys:
+        if buckets is None:
+            buckets = layout.buckets if layout is not None else order_buckets(df, bucket_col, rows_per_bucket)
+        d = d.withColumn(_HOT, F.lit(True))
+    else:
+        if layout is None:
+            layout = scan_layout(df, keys, bucket_col, rows_per_bucket)
+        buckets = layout.buckets
+        if layout.hot:
+            hot = df.sparkSession.createDataFrame(
+                [(k, True) for k in layout.hot], T.StructType([T.StructField(_KEY, layout.key_type), T.StructField(_HOT, T.BooleanType())])
+            )
+            # at most rows / rows_per_bucket keys: small by construction
+            d = d.join(F.broadcast(hot), _KEY, "left").withColumn(_HOT, F.coalesce(F.col(_HOT), F.lit(False)))
+        else:
+            d = d.withColumn(_HOT, F.lit(False))
+    split = not keys or bool(layout.hot)
+    d = d.withColumn(_BUCKET, F.when(F.col(_HOT), buckets.expr(bucket_col)).otherwise(F.lit(0).cast("long")))
     names = list(running)
     for i, name in enumerate(names):
         d = d.withColumn(f"_scan_x{i}", running[name].expr)
@@ -160,7 +229,7 @@ def keyed_scan(
     # With plain column ordering and one-step neighbours, the per-bucket
     # summary is a partial aggregate of the rows; otherwise it is taken from
     # the edge rows of the window pass.
-    by_aggregate = all(isinstance(o, str) for o in order) and edge == 1
+    by_aggregate = (all(isinstance(o, str) for o in order) and edge == 1) or not split
     w = Window.partitionBy(_KEY, _BUCKET).orderBy(*order)
     whole = Window.partitionBy(_KEY, _BUCKET)
     agg = {"sum": F.sum, "max": F.max}
@@ -182,10 +251,14 @@ def keyed_scan(
         cols.append(F.lag("_scan_lag_v", j).over(w).alias(f"_scan_lag_in{j}"))
     d2 = d.select("*", *cols)
 
+    out = [F.col(c) for c in base_cols]
+    if not split:
+        # no key is large: every key is one window partition, nothing to carry
+        return _finish(d2, out, names, running, n_lead, n_lag, carried=False)
     if by_aggregate:
-        summary = _summary_by_aggregate(d, names, running, order, n_lead, n_lag)
+        summary = _summary_by_aggregate(d.filter(_HOT), names, running, order, n_lead, n_lag)
     else:
-        summary = _summary_from_window(d2, names, n_lead, n_lag, edge)
+        summary = _summary_from_window(d2.filter(_HOT), names, n_lead, n_lag, edge)
 
     ws = Window.partitionBy(_KEY).orderBy(_BUCKET)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
@@ -205,11 +278,17 @@ def keyed_scan(
         # one row per range: at most ``buckets.count`` rows, small by construction
         carried = F.broadcast(carried)
 
-    joined = d2.join(carried, [_KEY, _BUCKET], "inner")
-    out = [F.col(c) for c in base_cols]
+    joined = d2.join(carried, [_KEY, _BUCKET], "left")
+    return _finish(joined, out, names, running, n_lead, n_lag, carried=True)
+
+
+def _finish(joined: DataFrame, out: list, names, running, n_lead: int, n_lag: int, carried: bool) -> DataFrame:
+    """Combine in-range values with what the earlier and later ranges carry."""
+    none = F.lit(None)
     for i, name in enumerate(names):
         spec = running[name]
-        inner, carry = F.col(f"_scan_in{i}"), F.col(f"_scan_carry{i}")
+        inner = F.col(f"_scan_in{i}")
+        carry = F.col(f"_scan_carry{i}") if carried else none
         if spec.how == "sum":
             val = F.coalesce(inner, F.lit(0)) + F.coalesce(carry, F.lit(0))
         else:
@@ -220,13 +299,13 @@ def keyed_scan(
     for j in range(1, n_lead + 1):
         out.append(
             F.when(F.lit(j) <= after, F.col(f"_scan_lead_in{j}"))
-            .otherwise(F.get(F.col("_scan_next"), F.lit(j) - after - 1))
+            .otherwise(F.get(F.col("_scan_next"), F.lit(j) - after - 1) if carried else none)
             .alias(f"lead_{j}")
         )
     for j in range(1, n_lag + 1):
         out.append(
             F.when(F.lit(j) < rn, F.col(f"_scan_lag_in{j}"))
-            .otherwise(F.get(F.col("_scan_prev"), F.lit(j) - rn))
+            .otherwise(F.get(F.col("_scan_prev"), F.lit(j) - rn) if carried else none)
             .alias(f"lag_{j}")
         )
     return joined.select(*out)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import words
-from tributary.operators.ordered import DEFAULT_ROWS_PER_BUCKET, keyed_scan, order_buckets
+from tributary.operators.ordered import DEFAULT_ROWS_PER_BUCKET, keyed_scan
 from tributary.operators.windows import global_top_n
 
 
@@ -53,8 +53,7 @@ def running_word_count(
 ) -> DataFrame:
     """Every word occurrence with the running count of its word, in (line_id, pos) order."""
     toks = tokenize(df, text, (line_id,))
-    ranges = order_buckets(df, line_id, rows_per_bucket, weight=F.coalesce(F.size(words(text)), F.lit(0)))
-    return keyed_scan(toks, ["word"], [line_id, "pos"], line_id, position="count", buckets=ranges).select(
+    return keyed_scan(toks, ["word"], [line_id, "pos"], line_id, position="count", rows_per_bucket=rows_per_bucket).select(
         line_id, "pos", "word", "count"
     )
 

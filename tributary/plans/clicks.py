@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tributary.functions.timefn import event_time
 from tributary.operators.alerts import event_timers, processing_timers
 from tributary.operators.lateness import arrival_watermark, collapse_copies, is_late, late_share_per_window, watermark_by_seq
-from tributary.operators.ordered import Running, keyed_scan, order_buckets
+from tributary.operators.ordered import Running, keyed_scan, order_buckets, scan_layout
 from tributary.operators.sketches import approx_item_counts
 from tributary.operators.windows import top_n_per_group, top_n_report, windowed_counts
 from tributary.sources.tables import read_table
@@ -159,14 +159,14 @@ def click_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     session: user, session_start_ms, session_end_ms (its last click), clicks.
     """
     timed = _clicks(spark, base_dir).filter(F.col("ts_ms").isNotNull()).select("seq", "user", "ts_ms")
-    ranges = order_buckets(timed, "ts_ms")
-    prev = keyed_scan(timed, ["user"], ["ts_ms", "seq"], "ts_ms", lag=F.col("ts_ms"), buckets=ranges)
+    layout = scan_layout(timed, ["user"], "ts_ms")
+    prev = keyed_scan(timed, ["user"], ["ts_ms", "seq"], "ts_ms", lag=F.col("ts_ms"), layout=layout)
     starts = prev.withColumn(
         "_new", F.when(F.col("lag_1").isNull() | (F.col("ts_ms") - F.col("lag_1") > SESSION_GAP_MS), 1).otherwise(0)
     ).drop("lag_1")
     numbered = keyed_scan(
         starts, ["user"], ["ts_ms", "seq"], "ts_ms", running={"_session": Running(F.col("_new").cast("long"))},
-        buckets=ranges,
+        layout=layout,
     )
     return numbered.groupBy("user", "_session").agg(
         F.min("ts_ms").alias("session_start_ms"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators.lateness import arrival_watermark, is_late
-from tributary.operators.ordered import Buckets, order_buckets
+from tributary.operators.ordered import Layout, scan_layout
 from tributary.operators.sequences import (
     collect_last_step,
     consecutive_matches,
@@ -50,25 +50,25 @@ def on_time_logins(df: DataFrame) -> DataFrame:
     return t.filter(~is_late("ts_ms", "watermark_ms")).drop("watermark_ms")
 
 
-def fail_runs(df: DataFrame, ranges: Buckets | None = None) -> DataFrame:
+def fail_runs(df: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Every run of three consecutive failures of a user (overlapping runs included).
 
-    ``ranges`` cut event time for the ordered scan; pass ranges computed on
-    the raw table when ``df`` is derived from it.
+    ``layout`` splits the ordered scan (see :func:`scan_layout`); pass one
+    computed on the raw table when ``df`` is derived from it.
     """
-    return consecutive_matches(df, ["user_id"], [is_fail()] * RUN, count_where=is_fail(), buckets=ranges)
+    return consecutive_matches(df, ["user_id"], [is_fail()] * RUN, count_where=is_fail(), layout=layout)
 
 
-def repeated_fail_runs(df: DataFrame, within_ms: int | None = None, ranges: Buckets | None = None) -> DataFrame:
+def repeated_fail_runs(df: DataFrame, within_ms: int | None = None, layout: Layout | None = None) -> DataFrame:
     """Runs of three failures whose last step repeats 2+ times, other events allowed between repeats.
 
     For a run whose third failure is the user's failure number t, there is one
     match for every later failure j >= t + 1; ``repeats = j - t + 1``.
     """
-    if ranges is None:
-        ranges = order_buckets(df, "ts_ms")
-    runs = fail_runs(df, ranges)
-    fails = numbered_events(df, ["user_id"], is_fail(), buckets=ranges)
+    if layout is None:
+        layout = scan_layout(df, ["user_id"], "ts_ms")
+    runs = fail_runs(df, layout)
+    fails = numbered_events(df, ["user_id"], is_fail(), layout=layout)
     return extend_last_step(runs, fails, ["user_id"], MIN_REPEATS, within_ms)
 
 
@@ -89,7 +89,7 @@ def sequence_match(spark: SparkSession, base_dir: str) -> DataFrame:
 def sequence_match_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three consecutive failures per user among the rows an in-order stream keeps."""
     raw = _logins(spark, base_dir)
-    m = fail_runs(on_time_logins(raw), order_buckets(raw, "ts_ms"))
+    m = fail_runs(on_time_logins(raw), scan_layout(raw, ["user_id"], "ts_ms"))
     return m.select(
         "user_id", "first_seq", F.col("step1_ts").alias("first_ts_ms"),
         F.col("step2_ts").alias("second_ts_ms"), F.col("step3_ts").alias("third_ts_ms"),
@@ -130,7 +130,7 @@ def sequence_repeat_full(spark: SparkSession, base_dir: str) -> DataFrame:
 def login_fail_warnings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The failed-login job as written: late rows dropped, repeated three-failure pattern, one warning per match."""
     raw = _logins(spark, base_dir)
-    p = repeated_fail_runs(on_time_logins(raw), ranges=order_buckets(raw, "ts_ms"))
+    p = repeated_fail_runs(on_time_logins(raw), layout=scan_layout(raw, ["user_id"], "ts_ms"))
     return p.select(
         "user_id", F.col("step1_ts").alias("first_ts_ms"), F.col("step2_ts").alias("second_ts_ms"),
         F.col("step3_ts").alias("third_ts_ms"),
