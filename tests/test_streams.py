@@ -183,3 +183,25 @@ def test_sensor_stream_equals_table(spark, scratch):
     assert got == want
     quarantined = spark.read.parquet(f"{scratch}/out/quarantine").count()
     assert quarantined == len(SENSOR_LINES) - 15
+
+
+def test_stream_event_timers_equal_table(spark, scratch):
+    from tributary.streaming.jobs import land, stream_event_timers
+
+    src = f"{scratch}/clicks"
+    schema = SCHEMAS["page_views"]
+    base = 1_800_000_000_000  # away from the epoch: event time 0 is behind Spark's first watermark
+    # Spark drops rows behind the watermark before keyed state sees them, so
+    # the only late row here repeats a deadline Mary already registered
+    rows = [(0, "Mary", 1000), (1, "Mary", 11000), (2, "Alice", 11001), (3, "Mary", 1000), (4, None, 12000),
+            (5, "Alice", 11001), (6, "Mary", 30000)]
+    rows = [(s, u, t + base) for s, u, t in rows]
+    for seq, user, ts in rows + [(len(rows), "end", base + 10**9)]:
+        spark.createDataFrame([(seq, user, "/", ts)], schema).coalesce(1).write.parquet(f"{src}/f{seq:04d}")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+    out = f"{scratch}/out"
+    wait(land(stream_event_timers(stream), f"{out}/table", f"{out}/checkpoint", {"availableNow": True}))
+    got = rows_of(spark.read.parquet(f"{out}/table").filter(~F.col("user").eqNullSafe("end")), "user", "fire_ts_ms")
+    table = write_table(spark, f"{scratch}/t", "page_views", [(s, u, "/", t) for s, u, t in rows])
+    want = rows_of(clicks.event_timer(spark, table), "user", "fire_ts_ms")
+    assert got == want

@@ -23,7 +23,7 @@ from tributary.functions.text import render_pair, words
 from tributary.functions.timefn import event_time
 from tributary.operators.windows import top_n_per_group
 from tributary.sinks.files import part_folders
-from tributary.streaming.state import count_occurrences
+from tributary.streaming.state import count_occurrences, follow_up_timers
 from tributary.sinks.records import LOAD_COLUMN_SEP, LOAD_NULL, LOAD_ROW_SEP, delimited_record
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -227,3 +227,28 @@ def stream_top_n(counts: DataFrame, path: str, checkpoint: str, n: int = 2, key:
         top.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
     return write_batches(counts, checkpoint, write, trigger)
+
+
+def stream_event_timers(clicks: DataFrame, key: str = "user", ts_ms: str = "ts_ms", delay_ms: int = 10_000,
+                        delay: str = "1 millisecond") -> DataFrame:
+    """Follow-ups ``delay_ms`` of event time after each click, per key, fired as the watermark reaches them.
+
+    Output rows (key, fire_ts_ms) in append mode; equal deadlines of a key
+    fire once. ``delay`` is the watermark's disorder tolerance (1 ms: in order).
+    Deadlines still ahead of the watermark when a finite input ends stay pending.
+    """
+    timed = clicks.filter(F.col(ts_ms).isNotNull()).select(
+        F.col(key).alias("key"), F.col(ts_ms).alias("ts_ms"), event_time(ts_ms).alias("event_time")
+    )
+    return (
+        timed.withWatermark("event_time", delay)
+        .groupBy("key")
+        .applyInPandasWithState(
+            follow_up_timers(delay_ms),
+            outputStructType="key string, fire_ts_ms long",
+            stateStructType="pending array<long>",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        )
+        .withColumnRenamed("key", key)
+    )

@@ -99,4 +99,31 @@ def _channel_rows(sid, readings, alerts, message):
     return pd.concat(parts, ignore_index=True)[cols]
 
 
+def follow_up_timers(delay_ms: int):
+    """Per-key state function: every event registers a follow-up at ts + delay_ms.
+
+    Pending deadlines are a set in the key's state (equal deadlines fire once);
+    the key times out at its earliest deadline, and every deadline the
+    event-time watermark has reached fires, as (key, fire_ts_ms).
+    """
+
+    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pending = set(state.get[0]) if state.exists else set()
+        if not state.hasTimedOut:
+            for pdf in batches:
+                pending.update(int(t) + delay_ms for t in pdf["ts_ms"])
+        wm = state.getCurrentWatermarkMs()
+        due = sorted(d for d in pending if d <= wm)
+        pending.difference_update(due)
+        if pending:
+            state.update((sorted(pending),))
+            # Spark times a key out once the watermark passes the timestamp
+            state.setTimeoutTimestamp(min(pending) - 1)
+        else:
+            state.remove()
+        yield pd.DataFrame({"key": [key[0]] * len(due), "fire_ts_ms": due})
+
+    return fn
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
