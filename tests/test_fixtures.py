@@ -1,8 +1,6 @@
 """Golden cases: small inputs with known results, including odd rows (nulls, copies, dirty values)."""
 
 import pytest
-from pyspark.sql import functions as F
-
 from tests.helpers import rows_of, write_table
 from tributary.functions.records import parse_sensor_line
 from tributary.operators.lists import list_check, list_duplicates

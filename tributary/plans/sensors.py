@@ -23,7 +23,6 @@ from tributary.sources.tables import read_table
 
 ALERT_DELAY_S = 10  # a rise not ended within this many seconds alerts
 DISORDER_MS = 2_000  # tolerated disorder of sensor event time
-READING_COLUMNS = ["seq", "id", "ts_s", "vc"]
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:

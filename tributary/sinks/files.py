@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,19 +34,6 @@ def write_by_channel(df: DataFrame, path: str, channel: str = "channel") -> str:
     return path
 
 
-def part_files(spark: SparkSession, path: str) -> list[str]:
-    """The data files Spark wrote under ``path`` (hidden and marker files skipped)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isFile() and not name.startswith(("_", ".")):
-            names.append(os.path.join(path, name))
-    return sorted(names)
-
-
 def part_folders(spark: SparkSession, path: str) -> list[str]:
     """The sub-folders of ``path`` that hold committed output (none if ``path`` does not exist)."""
     jvm = spark.sparkContext._jvm
