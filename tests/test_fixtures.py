@@ -31,7 +31,7 @@ def test_running_line_count_whole_lines(spark):
 
 
 LOGINS = [
-    # (user, type, ts) in time order; seq follows
+    # made up for the test: (user, type, ts) in time order; seq follows
     ("user_1", "fail", 2000), ("user_1", "fail", 3000), ("user_1", "fail", 4000), ("user_1", "fail", 5000),
     ("user_2", "success", 6000), ("user_2", "fail", 7000), ("user_2", "fail", 8000), ("user_2", "fail", 9000),
     ("u3", "fail", 1), ("u3", "fail", 2), ("u3", "fail", 3), ("u3", "success", 4), ("u3", "fail", 5), ("u3", "fail", 6),
