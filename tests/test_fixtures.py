@@ -157,9 +157,13 @@ def test_parse_rules(spark):
     assert [g[0] for g in got[2:8]] == [False] * 6
 
 
-def test_strict_parse_fails(spark, sensor_dir):
+def test_strict_parse_fails(spark, sensor_dir, scratch):
     with pytest.raises(Exception, match="malformed sensor line"):
         sensors.parse_records(spark, sensor_dir).collect()
+    with pytest.raises(Exception, match="malformed sensor line"):
+        sensors.parse_records(spark, sensor_dir).count()
+    clean = write_table(spark, f"{scratch}/clean", "sensor_lines", [(0, "s1,1,2,extra"), (1, "s2,+3,-4")])
+    assert rows_of(sensors.parse_records(spark, clean)) == [(0, "s1", 1, 2), (1, "s2", 3, -4)]
 
 
 def test_lists(spark):

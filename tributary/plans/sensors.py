@@ -48,12 +48,9 @@ def parse_strict(lines: DataFrame) -> DataFrame:
         F.concat(F.lit("malformed sensor line at seq "), F.col("seq").cast("string"), F.lit(": "),
                  F.coalesce(F.col("line"), F.lit("null")))
     )
-    return parsed.select(
-        "seq",
-        F.when(F.col("p.valid"), F.col("p.id")).otherwise(bad).alias("id"),
-        F.col("p.ts_s").alias("ts_s"),
-        F.col("p.vc").alias("vc"),
-    )
+    # a filter, so the check runs whatever columns the consumer reads
+    checked = parsed.filter(F.when(F.col("p.valid"), F.lit(True)).otherwise(bad.cast("boolean")))
+    return checked.select("seq", F.col("p.id").alias("id"), F.col("p.ts_s").alias("ts_s"), F.col("p.vc").alias("vc"))
 
 
 def ingest(lines: DataFrame, readings_path: str, quarantine_path: str) -> None:
