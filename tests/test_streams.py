@@ -205,3 +205,27 @@ def test_stream_event_timers_equal_table(spark, scratch):
     table = write_table(spark, f"{scratch}/t", "page_views", [(s, u, "/", t) for s, u, t in rows])
     want = rows_of(clicks.event_timer(spark, table), "user", "fire_ts_ms")
     assert got == want
+
+
+def test_stream_fail_runs_equal_table(spark, scratch):
+    from tributary.plans import logins
+    from tributary.streaming.jobs import land, stream_fail_runs
+
+    base = 1_800_000_000_000  # away from the epoch: event time 0 is behind Spark's first watermark
+    # made up for the test: (user, type, ts) in arrival order; the failure at
+    # 2500 arrives two batches after a later time, so both rules drop it
+    events = [("u1", "fail", 1000), ("u2", "fail", 1500), ("u1", "fail", 2000), ("u1", "fail", 3000),
+              ("u2", "fail", 3500), ("u2", "success", 3600), ("u1", "fail", 4000), ("u1", "fail", 2500),
+              (None, "fail", 5000), (None, "fail", 5001), (None, "fail", 5002), ("u2", "fail", 6000),
+              ("u2", "FAIL", 7000), ("u2", "fail", 8000)]
+    rows = [(i, u, "192.0.2.1", t, ts + base) for i, (u, t, ts) in enumerate(events)]
+    src = f"{scratch}/logins"
+    for row in rows:
+        spark.createDataFrame([row], SCHEMAS["login_events"]).coalesce(1).write.parquet(f"{src}/f{row[0]:04d}")
+    stream = spark.readStream.schema(SCHEMAS["login_events"]).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+    out = f"{scratch}/out"
+    wait(land(stream_fail_runs(stream), f"{out}/table", f"{out}/checkpoint", {"availableNow": True}))
+    got = rows_of(spark.read.parquet(f"{out}/table"), "user_id", "first_seq", "step1_ts", "step2_ts", "step3_ts")
+    table = write_table(spark, f"{scratch}/t", "login_events", rows)
+    want = rows_of(logins.sequence_match_stream(spark, table), "user_id", "first_seq", "first_ts_ms", "second_ts_ms", "third_ts_ms")
+    assert got == want and len(want) == 3

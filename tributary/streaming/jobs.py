@@ -23,7 +23,7 @@ from tributary.functions.text import render_pair, words
 from tributary.functions.timefn import event_time
 from tributary.operators.windows import top_n_per_group
 from tributary.sinks.files import part_folders
-from tributary.streaming.state import count_occurrences, follow_up_timers
+from tributary.streaming.state import consecutive_failures, count_occurrences, follow_up_timers
 from tributary.sinks.records import LOAD_COLUMN_SEP, LOAD_NULL, LOAD_ROW_SEP, delimited_record
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -252,3 +252,26 @@ def stream_event_timers(clicks: DataFrame, key: str = "user", ts_ms: str = "ts_m
         )
         .withColumnRenamed("key", key)
     )
+
+
+def stream_fail_runs(logins: DataFrame, run: int = 3, fail: str = "fail", delay: str = "1 millisecond") -> DataFrame:
+    """Every ``run`` consecutive login events of a user that are all failures, on a stream.
+
+    Rows behind the in-order watermark are dropped; keyed state holds each
+    user's last ``run - 1`` events. Output: user_id, first_seq and the step times.
+    """
+    timed = logins.filter(F.col("ts_ms").isNotNull()).select(
+        "user_id", "seq", "event_type", "ts_ms", event_time("ts_ms").alias("event_time")
+    )
+    steps = ", ".join(f"step{i + 1}_ts long" for i in range(run))
+    return (
+        timed.withWatermark("event_time", delay)
+        .groupBy("user_id")
+        .applyInPandasWithState(
+            consecutive_failures(run, fail),
+            outputStructType=f"user_id string, first_seq long, {steps}",
+            stateStructType="last array<array<long>>",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )

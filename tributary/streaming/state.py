@@ -126,4 +126,35 @@ def follow_up_timers(delay_ms: int):
     return fn
 
 
+def consecutive_failures(run: int, fail: str):
+    """Per-user state function: emit every ``run`` consecutive events whose type is exactly ``fail``.
+
+    State keeps the user's last ``run - 1`` events (ts, seq, is_fail). Each
+    batch's rows are taken in (ts, seq) order; a row at or before the last
+    event already processed is out of order for the user, hence behind the
+    in-order watermark, and is dropped.
+    """
+
+    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        last = [tuple(e) for e in state.get[0]] if state.exists else []
+        out = []
+        for pdf in batches:
+            pdf = pdf.sort_values(["ts_ms", "seq"], kind="stable")
+            for ts, seq, et in zip(pdf["ts_ms"], pdf["seq"], pdf["event_type"]):
+                ev = (int(ts), int(seq), et == fail)
+                if last and (ev[0], ev[1]) < (last[-1][0], last[-1][1]):
+                    continue
+                window = last + [ev]
+                if len(window) == run and all(e[2] for e in window):
+                    out.append((window[0][1],) + tuple(e[0] for e in window))
+                last = window[-(run - 1):] if run > 1 else []
+        state.update(([[e[0], e[1], int(e[2])] for e in last],))
+        cols = {"user_id": [key[0]] * len(out), "first_seq": [o[0] for o in out]}
+        for i in range(run):
+            cols[f"step{i + 1}_ts"] = [o[i + 1] for o in out]
+        yield pd.DataFrame(cols)
+
+    return fn
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
