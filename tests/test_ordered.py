@@ -4,8 +4,6 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-import dataclasses
-
 from tributary.operators.ordered import Running, keyed_scan, order_buckets, scan_layout
 
 KEYS = st.sampled_from([None, "a", "b", "hot"])
@@ -49,9 +47,6 @@ def test_scan_matches_brute_force(spark, data):
     df = spark.createDataFrame(rows, "k string, o long, v long")
     per_bucket = data.draw(st.sampled_from([1, 3, 1000]))
     layout = scan_layout(df, ["k"], "o", per_bucket)
-    layout = dataclasses.replace(
-        layout, buckets=order_buckets(df, "o", per_bucket, min_buckets=data.draw(st.sampled_from([1, 5])))
-    )
     one = keyed_scan(
         df, ["k"], ["o"], "o", layout=layout, position="pos", lead=F.col("v"), lag=F.col("v"),
         running={"total": Running(F.col("v")), "before_max": Running(F.col("v"), "max", inclusive=False)},
@@ -73,7 +68,18 @@ def test_hot_key_spreads_over_buckets(spark):
     rows = [("hot", i, 1) for i in range(200)] + [("cold", 1000 + i, 1) for i in range(5)]
     df = spark.createDataFrame(rows, "k string, o long, v long")
     layout = scan_layout(df, ["k"], "o", rows_per_bucket=20)
-    assert layout.buckets.count >= 10 and [k["v0"] for k in layout.hot] == ["hot"]
+    assert [k["v0"] for k, _ in layout.hot] == ["hot"]
+    width = layout.hot[0][1]
+    assert len({o // width for o in range(200)}) >= 10
     out = keyed_scan(df, ["k"], ["o"], "o", layout=layout, position="pos")
     got = {(r["k"], r["o"]): r["pos"] for r in out.collect()}
     assert got[("hot", 199)] == 200 and got[("cold", 1004)] == 5
+
+
+def test_keyless_scan_uses_global_ranges(spark):
+    rows = [(None, i, i % 7) for i in range(50)]
+    df = spark.createDataFrame(rows, "k string, o long, v long")
+    b = order_buckets(df, "o", rows_per_bucket=5, min_buckets=1)
+    out = keyed_scan(df, [], ["o"], "o", buckets=b, running={"m": Running(F.col("v"), "max", inclusive=False)})
+    got = {r["o"]: r["m"] for r in out.collect()}
+    assert got[0] is None and got[1] == 0 and all(got[i] == 6 for i in range(7, 50))

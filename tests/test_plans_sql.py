@@ -55,3 +55,20 @@ def test_matches_sql(spark, tables, fn, sql):
     want = con.execute(sql)
     assert got.columns == [d[0] for d in want.description]
     assert _rows(got.collect()) == _rows(want.fetchall())
+
+
+SPLIT_CASES = ["running_url_views", "click_sessions", "sequence_repeat", "sequence_repeat_full",
+               "login_fail_warnings", "rising_alert", "running_word_count", "running_reduce", "watermark_trace"]
+
+
+@pytest.mark.parametrize("fn, sql", [c for c in _cases() if c.id.split(".")[1] in SPLIT_CASES])
+def test_matches_sql_with_hot_keys_split(spark, tables, fn, sql, monkeypatch):
+    # a tiny split threshold makes the crawler user, the busiest URLs and
+    # words, and every sensor "hot", so their scans run over carried ranges
+    import tributary.operators.ordered as ordered
+
+    monkeypatch.setattr(ordered, "DEFAULT_ROWS_PER_BUCKET", 97)
+    folder, con = tables
+    got = fn(spark, folder)
+    want = con.execute(sql)
+    assert _rows(got.collect()) == _rows(want.fetchall())

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Running, keyed_scan, null_safe_key, scan_layout
+from tributary.operators.ordered import Running, keyed_scan, null_safe_key, scan_layout
 
 INT_MIN = -(2**31)
 
@@ -42,7 +42,7 @@ def rising_alerts(
     clock: str = "ts_s",
     seq: str = "seq",
     delay: int = 10,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Per key, in ``seq`` order, alert when a run of rising values is not ended in time.
 

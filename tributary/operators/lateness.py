@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Buckets, Running, keyed_scan, order_buckets
+from tributary.operators.ordered import Buckets, Running, keyed_scan, order_buckets
 
 
 def collapse_copies(df: DataFrame, weight: str = "copies") -> DataFrame:
@@ -28,7 +28,7 @@ def watermark_by_seq(
     ts: str = "ts_ms",
     tolerance_ms: int = 0,
     out: str = "watermark_ms",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     buckets: Buckets | None = None,
 ) -> DataFrame:
     """Add ``out`` to a table holding one row per ``seq``; null where no earlier row has a time.
@@ -53,7 +53,7 @@ def arrival_watermark(
     ts: str = "ts_ms",
     tolerance_ms: int = 0,
     out: str = "watermark_ms",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Every row with a time, with the watermark it met on arrival in ``out``.
 
@@ -79,7 +79,7 @@ def late_share_per_window(
     ts: str = "ts_ms",
     window_ms: int = 60_000,
     tolerance_ms: int = 0,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Rows and late rows per tumbling window of event time (copies count)."""
     timed = df.filter(F.col(ts).isNotNull()).select(seq, ts)

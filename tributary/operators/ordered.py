@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Rows per range of the order column. Each (key, range) pair is sorted by one task.
+# Rows per range of the order column, and the most rows a key may have before
+# it is split: each (key, range) pair is sorted by one task. Read at call time.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
 _KEY = "_scan_key"
@@ -32,6 +33,7 @@ _BUCKET = "_scan_bucket"
 _RN = "_scan_rn"
 _CNT = "_scan_cnt"
 _HOT = "_scan_hot"
+_WIDTH = "_scan_width"
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,7 @@ class Buckets:
 def order_buckets(
     df: DataFrame,
     col: str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     min_buckets: int | None = None,
     weight: Column | None = None,
 ) -> Buckets:
@@ -100,6 +102,7 @@ def order_buckets(
     rows each input row stands for, e.g. its words); the number of ranges is
     bounded by rows / rows_per_bucket + min_buckets + 2.
     """
+    rows_per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
     if min_buckets is None:
         min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
     n_expr = F.count(col) if weight is None else F.sum(F.when(F.col(col).isNotNull(), weight))
@@ -120,9 +123,12 @@ def _ranges(lo, hi, n, rows_per_bucket: int, min_buckets: int) -> Buckets:
 class Layout:
     """How a keyed scan splits its rows: order-column ranges, and the keys hot enough to split.
 
-    ``hot`` holds the null-safe key values (see :func:`null_safe_key`) of keys
-    with more than ``rows_per_bucket`` rows: at most rows / rows_per_bucket
-    of them. Other keys are scanned whole, one task per key.
+    ``hot`` holds (key, width) for keys with more than ``rows_per_bucket``
+    rows (null-safe key values, see :func:`null_safe_key`): at most
+    rows / rows_per_bucket of them. Each is cut into ranges of ``width`` of the
+    order column, sized from its own rows and span to hold about
+    ``rows_per_bucket`` rows, so all hot keys together have about
+    rows / rows_per_bucket ranges. Other keys are scanned whole, one task per key.
     """
 
     buckets: Buckets
@@ -134,7 +140,7 @@ def scan_layout(
     df: DataFrame,
     keys: Sequence[str],
     bucket_col: str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     weight: Column | None = None,
 ) -> Layout:
     """Ranges of ``bucket_col`` and the hot keys of ``df`` (two small aggregate jobs).
@@ -142,6 +148,7 @@ def scan_layout(
     Compute it on the raw input and pass it to every :func:`keyed_scan` over
     data derived from that input, so the jobs do not recompute the derivation.
     """
+    rows_per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
     if not keys:
         return Layout(order_buckets(df, bucket_col, rows_per_bucket, weight=weight))
     key = null_safe_key(df, keys)
@@ -154,10 +161,11 @@ def scan_layout(
         F.min("lo").alias("lo"),
         F.max("hi").alias("hi"),
         F.sum("n").alias("n"),
-        F.collect_list(F.when(F.col("n") > rows_per_bucket, F.col(_KEY))).alias("hot"),
+        F.collect_list(F.when(F.col("n") > rows_per_bucket, F.struct(_KEY, "lo", "hi", "n"))).alias("hot"),
     ).first()
     key_type = per_key.schema[_KEY].dataType
-    return Layout(_ranges(row["lo"], row["hi"], row["n"], rows_per_bucket, 1), tuple(row["hot"]), key_type)
+    hot = tuple((h[_KEY], _ranges(h["lo"], h["hi"], h["n"], rows_per_bucket, 1).width) for h in row["hot"])
+    return Layout(_ranges(row["lo"], row["hi"], row["n"], rows_per_bucket, 1), hot, key_type)
 
 
 def keyed_scan(
@@ -170,7 +178,7 @@ def keyed_scan(
     lead: Column | None = None,
     lag: Column | None = None,
     steps: int = 1,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     position: str | None = None,
     buckets: Buckets | None = None,
     layout: Layout | None = None,
@@ -191,6 +199,7 @@ def keyed_scan(
       * ``position`` (if named): the 1-based position of the row within its key.
     Columns that do not exist (past the ends of the key) are null.
     """
+    rows_per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
     running = dict(running or {})
     if position:
         running[position] = Running(F.lit(1).cast("long"), "sum", True)
@@ -210,14 +219,25 @@ def keyed_scan(
         buckets = layout.buckets
         if layout.hot:
             hot = df.sparkSession.createDataFrame(
-                [(k, True) for k in layout.hot], T.StructType([T.StructField(_KEY, layout.key_type), T.StructField(_HOT, T.BooleanType())])
+                [(k, True, w) for k, w in layout.hot],
+                T.StructType(
+                    [
+                        T.StructField(_KEY, layout.key_type),
+                        T.StructField(_HOT, T.BooleanType()),
+                        T.StructField(_WIDTH, T.LongType()),
+                    ]
+                ),
             )
             # at most rows / rows_per_bucket keys: small by construction
             d = d.join(F.broadcast(hot), _KEY, "left").withColumn(_HOT, F.coalesce(F.col(_HOT), F.lit(False)))
         else:
-            d = d.withColumn(_HOT, F.lit(False))
+            d = d.withColumn(_HOT, F.lit(False)).withColumn(_WIDTH, F.lit(None).cast("long"))
     split = not keys or bool(layout.hot)
-    d = d.withColumn(_BUCKET, F.when(F.col(_HOT), buckets.expr(bucket_col)).otherwise(F.lit(0).cast("long")))
+    if keys:
+        ranged = F.expr(f"`{bucket_col}` div `{_WIDTH}`").cast("long")
+    else:
+        ranged = buckets.expr(bucket_col)
+    d = d.withColumn(_BUCKET, F.when(F.col(_HOT), ranged).otherwise(F.lit(0).cast("long")))
     names = list(running)
     for i, name in enumerate(names):
         d = d.withColumn(f"_scan_x{i}", running[name].expr)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import words
-from tributary.operators.ordered import DEFAULT_ROWS_PER_BUCKET, keyed_scan
+from tributary.operators.ordered import keyed_scan
 from tributary.operators.windows import global_top_n
 
 
@@ -49,7 +49,7 @@ def running_word_count(
     df: DataFrame,
     text: str = "value",
     line_id: str = "line_id",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Every word occurrence with the running count of its word, in (line_id, pos) order."""
     toks = tokenize(df, text, (line_id,))
@@ -62,7 +62,7 @@ def running_line_count(
     df: DataFrame,
     value: str = "value",
     order: str = "line_id",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Key each non-null whole line by itself and count it so far, in ``order``.
 
