@@ -48,7 +48,7 @@ def watch_word_counts(spark: SparkSession, folder: str, out: str, trigger: dict
 def watch_line_counts(spark: SparkSession, folder: str, out: str, trigger: dict | None = None, max_files: int | None = None) -> DataFrame:
     """Running count of every whole line of the watched files, resumable, exactly-once output.
 
-    The contracted cadence saves state every second (``{"processingTime": "1 second"}``).
+    To save state every second, pass ``{"processingTime": "1 second"}`` as the trigger.
     """
     counts = running_line_counts(_lines(spark, folder, max_files))
     wait(land(counts, f"{out}/table", f"{out}/checkpoint", trigger or ONCE))
