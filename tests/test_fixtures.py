@@ -183,3 +183,12 @@ def test_load_record_bytes(spark):
     df = spark.createDataFrame([("a", 1), ("b c", 2), (None, 3)], "name string, n int")
     got = "".join(r[0] for r in df.select(load_record(["name", "n"])).collect())
     assert got == "a\x011\x02b c\x012\x02\\N\x013\x02"
+
+
+def test_csv_sink_writes_one_file(spark, sensor_dir):
+    from pyspark.sql import functions as F
+
+    lines = sensors.csv_sink(spark, sensor_dir)
+    assert lines.select(F.input_file_name()).distinct().count() == 1
+    got = sorted(r["line"] for r in lines.collect())
+    assert "s1 0 1" in got and " s1 1 2" not in got and len(got) == 15

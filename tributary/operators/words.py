@@ -40,9 +40,15 @@ def distinct_words(df: DataFrame, text: str = "value") -> DataFrame:
     )
 
 
-def approx_distinct_words(df: DataFrame, text: str = "value", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct words (relative standard deviation ``rsd``)."""
-    return word_tokens(df, text).agg(F.approx_count_distinct("word", rsd).cast("double").alias("n_distinct_est"))
+def approx_distinct_words(df: DataFrame, text: str = "value", lg_k: int = 14) -> DataFrame:
+    """HLL-sketch estimate of the number of distinct words.
+
+    Each task builds a sketch of at most 2^lg_k registers (exact hash coupons
+    while small), sketches merge in one final step; relative standard error
+    about 1.04 / sqrt(2^lg_k), 0.8% for lg_k = 14.
+    """
+    est = F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k))
+    return word_tokens(df, text).agg(F.coalesce(est, F.lit(0)).cast("double").alias("n_distinct_est"))
 
 
 def running_word_count(

@@ -60,7 +60,7 @@ def distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct words (1% standard error)."""
+    """HLL-sketch estimate of the distinct words (0.8% standard error)."""
     return _approx_distinct_words(_text(spark, base_dir))
 
 
