@@ -17,6 +17,7 @@ from tributary.session import run_dir
 from tributary.sources.kafka import decode_records, utf8_text
 from tributary.sources.tables import stream_table
 from tributary.streaming.jobs import (
+    disk_state,
     land,
     load_batches,
     merge_new_rows,
@@ -24,7 +25,6 @@ from tributary.streaming.jobs import (
     read_loaded,
     running_line_counts,
     upsert_changes,
-    use_disk_state,
     wait,
 )
 
@@ -54,11 +54,12 @@ def topic_exactly_once_landing(spark: SparkSession, base_dir: str, trigger: dict
 def kafka_resumable_line_count(spark: SparkSession, base_dir: str, trigger: dict | None = None) -> DataFrame:
     """Running count of each whole value of the raw-lines topic, state on disk, resumable."""
     out = run_dir(spark, "kafka_resumable_line_count")
-    use_disk_state(spark)
     recs = stream_table(spark, base_dir, "topic_records")
     values = recs.filter(F.col("topic") == RAW_LINES_TOPIC).select(utf8_text("value").alias("value"))
     counts = running_line_counts(values)
-    wait(land(counts, f"{out}/table", f"{out}/checkpoint", trigger or ONCE))
+    with disk_state(spark):
+        query = land(counts, f"{out}/table", f"{out}/checkpoint", trigger or ONCE)
+    wait(query)
     return spark.read.parquet(f"{out}/table")
 
 

@@ -13,6 +13,7 @@ batch id, so a replayed batch overwrites its own output instead of adding to it.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,10 +43,35 @@ def wait(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {err}")
 
 
+_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def use_disk_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB on local disk (spills past memory), checkpointed incrementally."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    for k, v in _DISK_STATE.items():
+        spark.conf.set(k, v)
+
+
+@contextmanager
+def disk_state(spark: SparkSession):
+    """RocksDB state for the queries started inside the block; the session's settings are restored after.
+
+    A query takes its settings when it starts, so the block only needs to
+    cover the ``start``.
+    """
+    before = {k: spark.conf.get(k, None) for k in _DISK_STATE}
+    use_disk_state(spark)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 # --- landing ---------------------------------------------------------------------------------
