@@ -192,3 +192,15 @@ def test_csv_sink_writes_one_file(spark, sensor_dir):
     assert lines.select(F.input_file_name()).distinct().count() == 1
     got = sorted(r["line"] for r in lines.collect())
     assert "s1 0 1" in got and " s1 1 2" not in got and len(got) == 15
+
+
+def test_running_views_with_a_large_copy_group(spark, scratch, monkeypatch):
+    import tributary.operators.lateness as lateness
+
+    # one seq delivered 25 times, cut into chunks of 4 numbers
+    monkeypatch.setattr(lateness, "COPIES_PER_TASK", 4)
+    rows = [(0, "u", "/a", 1)] * 25 + [(1, "u", "/b", 2), (2, "u", "/a", 3), (3, "u", None, 4), (4, "u", None, 5)]
+    d = write_table(spark, scratch, "page_views", rows)
+    got = rows_of(clicks.running_url_views(spark, d))
+    want = [(0, "/a", i) for i in range(1, 26)] + [(1, "/b", 1), (2, "/a", 26), (3, None, 1), (4, None, 2)]
+    assert got == sorted(want, key=repr)

@@ -95,3 +95,25 @@ def late_share_per_window(
         )
         .withColumn("late_share", F.col("late_rows") / F.col("rows"))
     )
+
+
+# Copies numbered by one task at most; larger groups are cut into chunks spread over tasks.
+COPIES_PER_TASK = 1_000_000
+
+
+def expand_copies(df: DataFrame, first: str, last: str, out: str, keep: list[str], chunk: int | None = None) -> DataFrame:
+    """One row per number in [first, last] of each row, in ``out``, with the ``keep`` columns.
+
+    A row standing for more than ``chunk`` copies is first cut into chunks of
+    ``chunk`` numbers, and the chunks are spread over tasks before they are
+    expanded, so no task writes a whole large group.
+    """
+    chunk = chunk or COPIES_PER_TASK
+    biggest = df.agg(F.max(F.col(last) - F.col(first) + 1).alias("m")).first()["m"] or 0
+    if biggest <= chunk:
+        return df.select(*keep, F.explode(F.sequence(F.col(first), F.col(last))).alias(out))
+    starts = F.sequence(F.col(first), F.col(last), F.lit(chunk).cast("long"))
+    pieces = df.select(*keep, F.col(last).alias("_last"), F.explode(starts).alias("_from"))
+    spread = pieces.repartition(*keep, "_from")
+    upto = F.least(F.col("_from") + F.lit(chunk - 1), F.col("_last"))
+    return spread.select(*keep, F.explode(F.sequence(F.col("_from"), upto)).alias(out))

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from tributary.functions.timefn import event_time
 from tributary.operators.alerts import event_timers, processing_timers
-from tributary.operators.lateness import arrival_watermark, collapse_copies, is_late, late_share_per_window, watermark_by_seq
+from tributary.operators.lateness import (
+    arrival_watermark,
+    collapse_copies,
+    expand_copies,
+    is_late,
+    late_share_per_window,
+    watermark_by_seq,
+)
 from tributary.operators.ordered import Running, keyed_scan, order_buckets, scan_layout
 from tributary.operators.sketches import approx_item_counts
 from tributary.operators.windows import top_n_per_group, top_n_report, windowed_counts
@@ -144,9 +151,18 @@ def click_processing_timers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def running_url_views(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every click with the running number of views of its URL, in arrival order."""
+    """Every click with the running number of views of its URL, in arrival order.
+
+    Copies (rows sharing a seq) are collapsed first and counted as a weight,
+    so a large block of copies is one row in the ordered scan; each collapsed
+    row then expands into its consecutive counts.
+    """
     clicks = _clicks(spark, base_dir).select("seq", "url")
-    return keyed_scan(clicks, ["url"], ["seq"], "seq", position="count").select("seq", "url", "count")
+    per_seq = collapse_copies(clicks)
+    layout = scan_layout(clicks, ["url"], "seq")
+    scanned = keyed_scan(per_seq, ["url"], ["seq"], "seq", running={"_last": Running(F.col("copies"))}, layout=layout)
+    bounds = scanned.withColumn("_first", F.col("_last") - F.col("copies") + 1)
+    return expand_copies(bounds, "_first", "_last", "count", ["seq", "url"])
 
 
 SESSION_GAP_MS = 30 * 60 * 1000  # inactivity that ends a user's session
