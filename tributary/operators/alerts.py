@@ -53,29 +53,37 @@ def rising_alerts(
     deadline, unless the ending reading's clock is at or before the deadline
     (a cancel at the deadline wins). Runs never ended alert.
 
+    Copies (rows sharing a ``seq``) are collapsed first: c copies act as one
+    reading followed by c - 1 equal, non-rising readings at the same time, so a
+    large block of copies is one row in the ordered scans.
+
     Returns key, ``start_seq`` (the run's first reading) and ``alert_ts``.
     """
-    layout = scan_layout(readings, [key], seq, rows_per_bucket)
-    prev = keyed_scan(readings, [key], [seq], seq, lag=F.col(value), steps=1, layout=layout)
+    rows = readings.select(key, value, clock, seq)
+    layout = scan_layout(rows, [key], seq, rows_per_bucket)
+    per_seq = rows.groupBy(key, value, clock, seq).agg(F.count(F.lit(1)).alias("_copies"))
+    prev = keyed_scan(per_seq, [key], [seq], seq, lag=F.col(value), steps=1, layout=layout)
     rise = F.col(value) > F.coalesce(F.col("lag_1"), F.lit(INT_MIN))
-    flagged = prev.withColumn("_rise", rise).withColumn("_flat", F.when(rise, 0).otherwise(1)).drop("lag_1")
-    # run number: non-rising readings seen so far; a run's rises share it and
-    # its ending reading is the one non-rise with the next number. Copies
-    # share a seq and only the first of them can rise: order it first.
-    grouped = keyed_scan(
-        flagged,
-        [key],
-        [seq, "_flat"],
-        seq,
-        running={"_grp": Running(F.col("_flat").cast("long"))},
-        layout=layout,
-    ).withColumn("_k", null_safe_key(flagged, [key]))
+    # non-rising readings a collapsed row stands for: its first copy unless it
+    # rises, and every further copy
+    flat = F.when(rise, 0).otherwise(1) + F.col("_copies") - 1
+    flagged = prev.withColumn("_rise", rise).withColumn("_flat", flat.cast("long")).drop("lag_1")
+    # run number: non-rising readings seen so far, up to the row's first copy;
+    # a run's rises share it and its ending reading has the next number
+    counted = keyed_scan(flagged, [key], [seq], seq, running={"_seen": Running(F.col("_flat"))}, layout=layout)
+    grouped = counted.withColumn("_grp", F.col("_seen") - F.col("_copies") + 1).withColumn(
+        "_k", null_safe_key(flagged, [key])
+    )
     runs = (
         grouped.filter("_rise")
         .groupBy("_k", "_grp")
         .agg(F.first(key).alias(key), F.min(F.struct(F.col(seq).alias("seq"), F.col(clock).alias("clock"))).alias("_start"))
     )
-    ends = grouped.filter(~F.col("_rise")).select("_k", (F.col("_grp") - 1).alias("_grp"), F.col(clock).alias("_end"))
+    # a run ends at the next row's first copy when it does not rise, or at
+    # the second copy of its own last reading
+    ends_next = grouped.filter(~F.col("_rise")).select("_k", (F.col("_grp") - 1).alias("_grp"), F.col(clock).alias("_end"))
+    ends_copy = grouped.filter(F.col("_rise") & (F.col("_copies") > 1)).select("_k", "_grp", F.col(clock).alias("_end"))
+    ends = ends_next.unionByName(ends_copy)
     deadline = F.col("_start.clock") + F.lit(delay)
     return (
         runs.join(ends, ["_k", "_grp"], "left")
