@@ -134,6 +134,7 @@ class Layout:
     buckets: Buckets
     hot: tuple = ()
     key_type: T.DataType | None = None
+    max_weight: int | None = None
 
 
 def scan_layout(
@@ -147,6 +148,8 @@ def scan_layout(
 
     Compute it on the raw input and pass it to every :func:`keyed_scan` over
     data derived from that input, so the jobs do not recompute the derivation.
+    ``weight`` is the number of rows each input row stands for (e.g. its
+    copies); the layout also records its largest value.
     """
     rows_per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
     if not keys:
@@ -154,7 +157,10 @@ def scan_layout(
     key = null_safe_key(df, keys)
     col = F.col(bucket_col)
     n = F.count(col) if weight is None else F.sum(F.when(col.isNotNull(), weight))
-    per_key = df.groupBy(key.alias(_KEY)).agg(n.alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi"))
+    w = F.lit(1) if weight is None else weight
+    per_key = df.groupBy(key.alias(_KEY)).agg(
+        n.alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi"), F.max(w).alias("w")
+    )
     # one job: global range and size, and the keys with more rows than a task
     # should sort (at most rows / rows_per_bucket of them)
     row = per_key.agg(
@@ -162,10 +168,12 @@ def scan_layout(
         F.max("hi").alias("hi"),
         F.sum("n").alias("n"),
         F.collect_list(F.when(F.col("n") > rows_per_bucket, F.struct(_KEY, "lo", "hi", "n"))).alias("hot"),
+        F.max("w").alias("w"),
     ).first()
     key_type = per_key.schema[_KEY].dataType
     hot = tuple((h[_KEY], _ranges(h["lo"], h["hi"], h["n"], rows_per_bucket, 1).width) for h in row["hot"])
-    return Layout(_ranges(row["lo"], row["hi"], row["n"], rows_per_bucket, 1), hot, key_type)
+    buckets = _ranges(row["lo"], row["hi"], row["n"], rows_per_bucket, 1)
+    return Layout(buckets, hot, key_type, row["w"])
 
 
 def keyed_scan(

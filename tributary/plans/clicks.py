@@ -159,10 +159,10 @@ def running_url_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     clicks = _clicks(spark, base_dir).select("seq", "url")
     per_seq = collapse_copies(clicks)
-    layout = scan_layout(clicks, ["url"], "seq")
+    layout = scan_layout(per_seq, ["url"], "seq", weight=F.col("copies"))
     scanned = keyed_scan(per_seq, ["url"], ["seq"], "seq", running={"_last": Running(F.col("copies"))}, layout=layout)
     bounds = scanned.withColumn("_first", F.col("_last") - F.col("copies") + 1)
-    return expand_copies(bounds, "_first", "_last", "count", ["seq", "url"])
+    return expand_copies(bounds, "_first", "_last", "count", ["seq", "url"], layout.max_weight or 0)
 
 
 SESSION_GAP_MS = 30 * 60 * 1000  # inactivity that ends a user's session
