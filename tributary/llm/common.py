@@ -47,19 +47,23 @@ def map_texts(
     text: str | Column,
     carry: Sequence[str] | None,
     fields: Sequence[StructField],
-    start: Callable[[], Callable[[list[str]], dict[str, list]]],
+    start: Callable[[], Callable[..., dict[str, list]]],
+    beside: Sequence[str] = (),
 ) -> DataFrame:
     """Run a Python function over whole texts, a bounded slice of rows at a time.
 
     Returns a column ``row``, a struct of the input columns named in ``carry`` (all if None, no ``row`` if
     empty), and the ``fields`` beside it, so no input column can clash with a result. ``start`` is called
-    once for each task and returns the function. Null texts reach it as empty.
+    once for each task and returns the function, which gets a list of texts (null as empty) and a list for each
+    column in ``beside``.
     """
     kept = list(docs.columns if carry is None else carry)
     value = docs[text] if isinstance(text, str) else text
     row = [F.struct(*(docs[c] for c in kept)).alias("row")] if kept else []
-    rows = docs.select(F.coalesce(value, F.lit("")).alias("text"), *row)
-    schema = StructType([*rows.schema[1:], *fields])
+    others = [docs[c].alias(f"beside{i}") for i, c in enumerate(beside)]
+    rows = docs.select(F.coalesce(value, F.lit("")).alias("text"), *others, *row)
+    first = 1 + len(others)
+    schema = StructType([*rows.schema[first:], *fields])
     types = {f.name: to_arrow_type(f.dataType) for f in fields}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,8 +71,8 @@ def map_texts(
         for batch in batches:
             function = function or start()
             for part in slices(batch):
-                out = function(part.column("text").to_pylist())
+                out = function(*(c.to_pylist() for c in part.columns[:first]))
                 columns = [pa.array(out[name], kind) for name, kind in types.items()]
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], *columns], schema.names)
+                yield pa.RecordBatch.from_arrays([*part.columns[first:], *columns], schema.names)
 
     return rows.mapInArrow(run, schema)
