@@ -5,8 +5,8 @@ coordinates of two points bounds how many shingles the documents share, and the
 node bound it for all documents below. Pairs that pass are compared exactly.
 
 Three steps keep the work in proportion to the input. First, a link needs four fifths of a document's shingles
-to occur elsewhere, so a third of them, those with the smallest hashes, tell which documents can have one.
-Second, documents that share one of their smallest hashes form families; linked documents always do. Third,
+to occur elsewhere: a third of them, those with the smallest hashes, tell which documents can have one, and all
+shingles of those which still can. Second, documents that share one of their smallest hashes form families; linked documents always do. Third,
 each family is cut into leaves of bounded size, and every two leaves whose bounds allow a link meet in one task.
 
 Words are what white space separates, with A-Z lower-cased. Equal texts are one document in all three steps.
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.common import slices, table, written
+from tributary.llm.common import SLICE_BYTES, slices, table, written
 from tributary.llm.graph import components
 from tributary.llm.shingles import SHINGLE_WORDS, shingle_sets
 
@@ -30,7 +30,7 @@ PERCENT = 80
 #: Groups that shingles are hashed into: the dimensions of a point.
 GROUPS = 64
 #: Documents in a leaf that travels between tasks, and in a node of the tree within it.
-LEAF_DOCUMENTS = 500
+LEAF_DOCUMENTS = 2000
 NODE_DOCUMENTS = 16
 #: Documents whose hashes are compared in one task, about.
 BUCKET_DOCUMENTS = 4000
@@ -49,42 +49,20 @@ def _sizes(n: int, percent: int) -> tuple[int, int]:
     return lacking, min(n, lacking + 1 + n // 10)
 
 
-def shingle_counts_and_candidates(docs: DataFrame, percent: int, words: int) -> tuple[DataFrame, DataFrame]:
-    """(key, n_shingles) of every text, and the keys of texts that may be linked to another text."""
-    buckets = max(16, docs.count() // BUCKET_DOCUMENTS)
-    rows = docs.select("text", "key")
+def _dealt(hashes: np.ndarray, owners: np.ndarray, buckets: int) -> tuple[list, list, list]:
+    """Hashes and the keys of their texts, packed by bucket. A bucket is a remainder: small hashes are as even."""
+    bucket = (hashes % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1)).tolist()
+    spans = list(zip(cuts, [*cuts[1:], len(order)], strict=True))
+    packed = [[x[order[a:b]].tobytes() for a, b in spans] for x in (hashes, owners)]
+    return [int(bucket[order[a]]) for a, _ in spans], *packed
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            for part in slices(batch):
-                keys = part.column("key").to_pylist()
-                sets = list(shingle_sets(part.column("text"), words))
-                new = [i for i, k in enumerate(keys) if k not in seen and not seen.add(k)]
-                chosen = [sets[i][: _sizes(len(sets[i]), percent)[1]] for i in new]
-                lengths = [len(c) for c in chosen]
-                hashes = np.concatenate([np.zeros(0, np.uint64), *chosen])
-                owners = np.repeat(np.array([keys[i] for i in new], np.int64), lengths)
-                # Small hashes fill the first part of their range, so a bucket is a remainder.
-                bucket = (hashes % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1)).tolist()
-                spans = list(zip(cuts, [*cuts[1:], len(order)], strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([*[-1] * len(new), *(int(bucket[order[a]]) for a, _ in spans)], pa.int64()),
-                        pa.array([*(keys[i] for i in new), *[None] * len(spans)], pa.int64()),
-                        pa.array([*(len(sets[i]) for i in new), *[None] * len(spans)], pa.int64()),
-                        pa.array([*[None] * len(new), *(hashes[order[a:b]].tobytes() for a, b in spans)], pa.binary()),
-                        pa.array([*[None] * len(new), *(owners[order[a:b]].tobytes() for a, b in spans)], pa.binary()),
-                    ],
-                    ["bucket", "key", "n", "hashes", "owners"],
-                )
-
-    read_rows = written(rows.mapInArrow(read, "bucket long, key long, n long, hashes binary, owners binary"), "shingles")
-    counts = read_rows.where("bucket < 0").select("key", "n").distinct()
-
-    def shared(table_: pa.Table) -> pa.Table:
+
+def _shared(dealt: DataFrame) -> DataFrame:
+    """(key, shared): how many hashes of each text another text has too."""
+
+    def count(table_: pa.Table) -> pa.Table:
         hashes = np.frombuffer(b"".join(table_.column("hashes").to_pylist()), np.uint64)
         owners = np.frombuffer(b"".join(table_.column("owners").to_pylist()), np.int64)
         order = np.lexsort((owners, hashes))
@@ -97,12 +75,59 @@ def shingle_counts_and_candidates(docs: DataFrame, percent: int, words: int) ->
         keys, n = np.unique(owners[often], return_counts=True)
         return pa.table({"key": keys, "shared": n})
 
-    found = read_rows.where("bucket >= 0").groupBy("bucket").applyInArrow(shared, "key long, shared long")
+    found = dealt.select("bucket", "hashes", "owners").groupBy("bucket").applyInArrow(count, "key long, shared long")
+    return found.groupBy("key").agg(F.sum("shared").alias("shared"))
+
+
+def shingle_counts_and_candidates(docs: DataFrame, percent: int, words: int) -> tuple[DataFrame, DataFrame]:
+    """(key, n) of every text, and the keys of texts that may be linked to another text."""
+    buckets = max(16, docs.count() // BUCKET_DOCUMENTS)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for part in slices(batch):
+                keys = part.column("key").to_pylist()
+                sets = list(shingle_sets(part.column("text"), words))
+                new = [i for i, k in enumerate(keys) if k not in seen and not seen.add(k)]
+                chosen = [sets[i][: _sizes(len(sets[i]), percent)[1]] for i in new]
+                owners = np.repeat(np.array([keys[i] for i in new], np.int64), [len(c) for c in chosen])
+                bucket, hashes, owners = _dealt(np.concatenate([np.zeros(0, np.uint64), *chosen]), owners, buckets)
+                none = [None] * len(new)
+                columns = [
+                    pa.array([*none, *bucket], pa.int64()),
+                    pa.array([*(keys[i] for i in new), *[None] * len(bucket)], pa.int64()),
+                    pa.array([*(len(sets[i]) for i in new), *[None] * len(bucket)], pa.int64()),
+                    pa.array([*none, *hashes], pa.binary()),
+                    pa.array([*none, *owners], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "key", "n", "hashes", "owners"])
+
+    schema = "bucket long, key long, n long, hashes binary, owners binary"
+    found = written(docs.select("text", "key").mapInArrow(read, schema), "shingles")
+    counts = found.where("bucket is null").select("key", "n").distinct()
     # The k-th common hash of two texts is among the first (lacking + k) of both, and the smaller text looks at
     # a tenth of at least percent of n more than it may lack.
     least = 1 + F.floor(F.floor(F.col("n") * percent / 100) / 10)
-    enough = found.groupBy("key").agg(F.sum("shared").alias("shared")).join(counts, "key").where(F.col("shared") >= least)
-    return counts, written(enough.select("key"), "candidates")
+    shared = _shared(found.where("bucket is not null")).join(counts, "key")
+    return counts, written(shared.where(F.col("shared") >= least).select("key"), "candidates")
+
+
+def _mostly_shared(points: DataFrame, percent: int) -> DataFrame:
+    """Keys of candidates that have enough shingles in common with the other candidates, all taken together."""
+    buckets = max(16, points.count() // (BUCKET_DOCUMENTS // 2))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "shingles", 8 * SLICE_BYTES):
+                keys = part.column("key").to_numpy()
+                sets = part.column("shingles").to_pylist()
+                owners = np.repeat(keys, [len(x) // 8 for x in sets])
+                columns = _dealt(np.frombuffer(b"".join(sets), np.uint64), owners, buckets)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "hashes", "owners"])
+
+    shared = _shared(points.select("key", "shingles").mapInArrow(deal, "bucket long, hashes binary, owners binary"))
+    return shared.join(points.select("key", "n"), "key").where(100 * F.col("shared") >= percent * F.col("n")).select("key").distinct()
 
 
 def _points(docs: DataFrame, percent: int, words: int) -> DataFrame:
@@ -177,7 +202,8 @@ def similar_texts(docs: DataFrame, percent: int, words: int) -> tuple[DataFrame,
     """(key, n) of every text, and links (a, b) that connect the keys of alike texts."""
     counts, candidates = shingle_counts_and_candidates(docs, percent, words)
     wanted = F.broadcast(candidates) if candidates.count() <= BROADCAST_KEYS else candidates
-    points = written(_points(docs.join(wanted, "key", "left_semi"), percent, words), "points").dropDuplicates(["key"])
+    points = written(_points(docs.join(wanted, "key", "left_semi"), percent, words), "points")
+    points = written(points.join(_mostly_shared(points, percent), "key", "left_semi").dropDuplicates(["key"]), "points")
 
     # Families: texts that share one of their first hashes, by way of the smallest key that has it.
     hashes = points.select("key", F.explode("first").alias("hash"))
@@ -217,7 +243,7 @@ def near_duplicates(
     """
     keyed = docs.select(docs[doc_id].alias("doc_id"), text_key(docs[text]).alias("key"), F.coalesce(docs[text], F.lit("")).alias("text"))
     counts, links = similar_texts(keyed, percent, words)
-    groups = components(links).select(F.col("node").alias("key"), F.col("component").alias("text_group"))
+    groups = components(links, sparse=True).select(F.col("node").alias("key"), F.col("component").alias("text_group"))
     ids = keyed.select("doc_id", "key").join(counts, "key").join(groups, "key", "left")
     ids = ids.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("text_group", "key").alias("text_group"))
     least = ids.groupBy("text_group").agg(F.min("doc_id").alias("first_id"))
