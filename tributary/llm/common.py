@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from tributary.session import run_dir
 
 #: Bytes of text that a Python worker holds in derived form at once; a longer text is taken alone.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -44,14 +44,17 @@ def _links(parent: dict[int, int], root) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x for x, _ in pairs], pa.int64()), pa.array([r for _, r in pairs], pa.int64())], ["a", "b"])
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, sparse: bool = False) -> DataFrame:
     """Each linked node and the smallest node it can reach: (node, component). Links are longs (a, b).
 
+    ``sparse`` says that the links hold few cycles, so that thinning them first would not pay.
+
     Alternates two steps until nothing changes: every node links its larger neighbours, then its smaller ones,
     to the smallest node around it. Rounds grow with the logarithm of the nodes, and each is written to the
     shared folder.
     """
-    pairs = written(spanning_links(links).where("a != b").distinct(), "links")
+    pairs = links.select("a", "b") if sparse else spanning_links(links)
+    pairs = written(pairs.where("a != b").distinct(), "links")
     while True:
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
