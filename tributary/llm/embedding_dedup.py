@@ -107,7 +107,7 @@ def _best(edges: DataFrame, k: int) -> DataFrame:
     return edges.distinct().withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
 
 
-def _join_neighbours(graph: DataFrame, nodes: DataFrame, cosine: float, groups: int) -> DataFrame:
+def _join_neighbours(graph: DataFrame, nodes: DataFrame, cosine: float, groups: int, k: int) -> DataFrame:
     """New links between the neighbours of each vector, to and from which the graph has an edge."""
     around = graph.select("a", "b").union(graph.select("b", "a")).union(graph.select("a", "a")).distinct().toDF("centre", "node")
     rows = around.join(nodes.select("node", "vector"), "node").withColumn("task", F.pmod(F.xxhash64("centre"), F.lit(groups)))
@@ -128,8 +128,12 @@ def _join_neighbours(graph: DataFrame, nodes: DataFrame, cosine: float, groups:
         for own in np.split(order, np.flatnonzero(np.diff(centre[order])) + 1):
             x = units[lengths[own[0]]][place[own]]
             near = x @ x.T
-            i, j = np.nonzero(near >= cosine)
-            out.append((keys[own[i]][i != j], keys[own[j]][i != j], near[i, j][i != j]))
+            np.fill_diagonal(near, -2)
+            close = near >= cosine
+            if len(own) > k:  # no list holds more than the k nearest
+                close &= near >= -np.partition(-near, k - 1, axis=1)[:, k - 1 : k]
+            i, j = np.nonzero(close)
+            out.append((keys[own[i]], keys[own[j]], near[i, j]))
         return _edges(*(np.concatenate(c) for c in zip(*out, strict=True)))
 
     return rows.groupBy("task").applyInArrow(link, _EDGES)
@@ -225,7 +229,7 @@ def link_embeddings(
             if n <= known * 1.001:
                 break
             known = n
-            graph = written(_best(graph.union(_join_neighbours(graph, nodes, cosine, groups)), neighbours), "neighbours")
+            graph = written(_best(graph.union(_join_neighbours(graph, nodes, cosine, groups, neighbours)), neighbours), "neighbours")
         links = found if links is None else found.union(links).distinct()
         grouped = components(links.select("a", "b"))
         members = nodes.join(grouped, "node")
