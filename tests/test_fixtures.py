@@ -204,3 +204,16 @@ def test_running_views_with_a_large_copy_group(spark, scratch, monkeypatch):
     got = rows_of(clicks.running_url_views(spark, d))
     want = [(0, "/a", i) for i in range(1, 26)] + [(1, "/b", 1), (2, "/a", 26), (3, None, 1), (4, None, 2)]
     assert got == sorted(want, key=repr)
+
+
+def test_list_ending_in_a_line_break_keeps_its_empty_items(spark):
+    from tributary.functions.records import list_items
+
+    row = spark.createDataFrame([("1;2;\n", "1;2;;", ";")], "a string, b string, c string").select(*(list_items(c).alias(c) for c in "abc")).first()
+    assert (row.a, row.b, row.c) == (["1", "2", "\n"], ["1", "2"], [])
+
+
+def test_distinct_users_count_the_empty_name(spark, scratch):
+    rows = [(0, "", "/a", 1000), (1, "x", "/a", 1001), (2, None, "/a", 1002), (3, "", "/a", 1003)]
+    folder = write_table(spark, scratch, "page_views", rows)
+    assert [round(r.users_est) for r in clicks.approx_distinct_users_per_window(spark, folder).collect()] == [2]

@@ -181,8 +181,46 @@ def test_sensor_stream_equals_table(spark, scratch):
     table = write_table(spark, f"{scratch}/t", "sensor_lines", ordered[:-1])
     want = rows_of(sensors.water_level_alerts(spark, table), "id", "alert_ts_s")
     assert got == want
-    quarantined = spark.read.parquet(f"{scratch}/out/quarantine").count()
-    assert quarantined == len(SENSOR_LINES) - 15
+    written = spark.read.parquet(f"{scratch}/out/lines")
+    assert written.filter("channel = 'quarantine'").count() == len(SENSOR_LINES) - 15
+    # every valid reading is passed on, however late
+    readings = rows_of(written.filter("channel = 'main' and id != 'end'"), "seq", "id", "ts_s", "vc")
+    valid, _ = sensors.split_readings(spark.createDataFrame(ordered[:-1], schema))
+    assert readings == rows_of(valid, "seq", "id", "ts_s", "vc") and len(readings) == 15
+
+
+def test_late_readings_are_passed_on(spark, scratch):
+    from tributary.streaming import sensors as sensor_stream
+
+    base = 1_800_000_000
+    lines = [f"a,{base + 100},1", f"b,{base + 200},1", f"a,{base},2", f"a,{base + 1},3", f"c,{base - 50},4"]
+    schema = SCHEMAS["sensor_lines"]
+    for seq, line in enumerate(lines):
+        spark.createDataFrame([(seq, line)], schema).coalesce(1).write.parquet(f"{scratch}/lines/f{seq:04d}")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/lines/*")
+    sensor_stream.run(spark, stream, f"{scratch}/out")
+    assert rows_of(spark.read.parquet(f"{scratch}/out/lines"), "seq") == [(i,) for i in range(5)]
+
+
+def test_fail_runs_ignore_chunks_and_late_rows(spark, scratch):
+    from tributary.streaming.jobs import land, stream_fail_runs
+
+    base = 1_800_000_000_000
+    # made up for the test: one batch out of time order, then late failures of a user not seen before
+    first = [(i, "u1", "192.0.2.1", "fail", base + t) for i, t in enumerate([5000, 6000, 1000, 2000])]
+    late = [(10 + i, "u2", "192.0.2.2", "fail", base + t) for i, t in enumerate([1000, 2000, 3000])]
+    middle = [(9, "u3", "192.0.2.3", "success", base + 9000)]
+    for i, rows in enumerate([first, middle, late]):
+        spark.createDataFrame(rows, SCHEMAS["login_events"]).coalesce(1).write.parquet(f"{scratch}/logins/f{i:04d}")
+    name, results = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before = spark.conf.get(name)
+    for size in ("2", "10000"):
+        spark.conf.set(name, size)
+        stream = spark.readStream.schema(SCHEMAS["login_events"]).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/logins/*")
+        wait(land(stream_fail_runs(stream), f"{scratch}/t{size}", f"{scratch}/c{size}", {"availableNow": True}))
+        results.append(rows_of(spark.read.parquet(f"{scratch}/t{size}"), "user_id", "first_seq"))
+    spark.conf.set(name, before)
+    assert results == [[("u1", 2), ("u1", 3)]] * 2
 
 
 def test_stream_event_timers_equal_table(spark, scratch):

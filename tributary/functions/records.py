@@ -49,6 +49,6 @@ def list_items(items: Column | str, sep: str = ";") -> Column:
     """
     s = _col(items)
     esc = "\\" + sep if sep in ".$^|?*+()[]{}\\" else sep
-    trimmed = F.regexp_replace(s, f"(?:{esc})+$", "")
+    trimmed = F.regexp_replace(s, rf"(?:{esc})+\z", "")
     only_seps = (F.length(s) > 0) & (F.length(trimmed) == 0)
     return F.when(only_seps, F.array().cast("array<string>")).otherwise(F.split(trimmed, esc, -1))

@@ -202,12 +202,13 @@ def approx_distinct_users_per_window(spark: SparkSession, base_dir: str) -> Data
     The sketch (lgK = 14, at most ~16 KB per group, mergeable across tasks)
     keeps exact hash coupons while a group is small and switches to 2^14
     registers (0.8% standard error) when it grows, so small groups are not
-    thrown off by register collisions.
+    thrown off by register collisions. Users get a prefix, as a sketch skips
+    the empty string.
     """
     clicks = _clicks(spark, base_dir).filter(F.col("ts_ms").isNotNull())
     start = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(60_000))
     return clicks.groupBy(start.alias("window_start_ms"), "url").agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user", 14)), F.lit(0)).cast("double").alias("users_est")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), "user"), 14)), F.lit(0)).cast("double").alias("users_est")
     )
 
 

@@ -1,12 +1,11 @@
 """The streaming sensor job: parse raw lines, pass readings on, quarantine bad lines, alert on rising levels.
 
-Two queries read the same line stream. One is stateless and writes every
-rejected line (with its seq) to the quarantine. The other parses valid
-readings, assigns event time with a bounded-disorder watermark, and runs a
-per-sensor state machine that passes each reading to channel ``main`` and
-emits alerts on channel ``alert``; each micro-batch's rows are written to one
-folder per channel (``channel=main``, ``channel=alert``) under a folder per
-batch id, so a replayed batch replaces its own output.
+Two queries read the same line stream. One keeps no state, so that every valid
+reading is passed on however late it is: it writes each line once, readings to
+channel ``main`` and rejected lines to channel ``quarantine``. The other assigns
+event time with a bounded-disorder watermark and runs a per-sensor state
+machine that writes alerts. Each micro-batch writes a folder named by its id,
+so a replayed batch replaces its own output.
 """
 
 from __future__ import annotations
@@ -20,21 +19,33 @@ from tributary.functions.records import parse_sensor_line
 from tributary.streaming.jobs import batch_folder, wait, write_batches
 from tributary.streaming.state import rising_runs
 
-CHANNELS = "channel string, seq long, id string, ts_s long, vc int, message string"
+ALERTS = "id string, alert_ts_s long, message string"
 STATE = "last int, is_open boolean, start_seq long, start_ts long, fired boolean"
 
 
-def channel_rows(lines: DataFrame, delay_s: int = 10, disorder: str = "2 seconds",
-                 message: str = ": level has risen for 10 s without falling") -> DataFrame:
-    """Readings on channel ``main`` and rising-level alerts on channel ``alert``, from a stream of (seq, line)."""
-    parsed = lines.select("seq", parse_sensor_line("line").alias("p")).filter("p.valid")
-    readings = parsed.select("seq", "p.id", "p.ts_s", "p.vc").withColumn("event_time", F.timestamp_seconds("ts_s"))
+def line_rows(lines: DataFrame) -> DataFrame:
+    """Every line of a stream of (seq, line), on channel ``main`` as a reading or on ``quarantine`` as it came."""
+    parsed = lines.select("seq", "line", parse_sensor_line("line").alias("p"))
+    valid = F.coalesce(F.col("p.valid"), F.lit(False))
+    return parsed.select(
+        F.when(valid, "main").otherwise("quarantine").alias("channel"),
+        "seq",
+        *(F.when(valid, F.col(f"p.{c}")).alias(c) for c in ("id", "ts_s", "vc")),
+        F.when(~valid, F.col("line")).alias("line"),
+    )
+
+
+def alert_rows(lines: DataFrame, delay_s: int = 10, disorder: str = "2 seconds",
+               message: str = ": level has risen for 10 s without falling") -> DataFrame:
+    """Rising-level alerts from a stream of (seq, line)."""
+    readings = line_rows(lines).filter("channel = 'main'").select("seq", "id", "ts_s", "vc")
     return (
-        readings.withWatermark("event_time", disorder)
+        readings.withColumn("event_time", F.timestamp_seconds("ts_s"))
+        .withWatermark("event_time", disorder)
         .groupBy("id")
         .applyInPandasWithState(
             rising_runs(delay_s, message),
-            outputStructType=CHANNELS,
+            outputStructType=ALERTS,
             stateStructType=STATE,
             outputMode="append",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
@@ -42,27 +53,29 @@ def channel_rows(lines: DataFrame, delay_s: int = 10, disorder: str = "2 seconds
     )
 
 
-def quarantine_rows(lines: DataFrame) -> DataFrame:
-    """Every line that is not a valid reading, with its seq."""
-    return lines.select("seq", "line", parse_sensor_line("line").alias("p")).filter(~F.col("p.valid")).select("seq", "line")
-
-
 def start(lines: DataFrame, out: str, trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start both queries: channels under ``out/channels``, rejected lines under ``out/quarantine``."""
+    """Start both queries: readings and rejected lines under ``out/lines``, by channel, and alerts under ``out/alerts``."""
 
-    def write_channels(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("channel").parquet(batch_folder(f"{out}/channels", batch_id))
+    def write_lines(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("channel").parquet(batch_folder(f"{out}/lines", batch_id))
 
-    def write_quarantine(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(f"{out}/quarantine", batch_id))
+    def write_alerts(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(batch_folder(f"{out}/alerts", batch_id))
 
-    q1 = write_batches(channel_rows(lines), f"{out}/checkpoint/channels", write_channels, trigger)
-    q2 = write_batches(quarantine_rows(lines), f"{out}/checkpoint/quarantine", write_quarantine, trigger)
+    q1 = write_batches(line_rows(lines), f"{out}/checkpoint/lines", write_lines, trigger)
+    q2 = write_batches(alert_rows(lines), f"{out}/checkpoint/alerts", write_alerts, trigger)
     return q1, q2
 
 
 def run(spark: SparkSession, lines: DataFrame, out: str, trigger: dict | None = None) -> DataFrame:
-    """Run both queries to the end of the available input; returns the alerts written."""
-    for q in start(lines, out, trigger):
+    """Run both queries to the end of the available input; returns the alerts written. If one fails, both end."""
+    queries = start(lines, out, trigger)
+    while all(q.exception() is None for q in queries) and any(q.isActive for q in queries):
+        for q in queries:
+            q.awaitTermination(1)
+    if any(q.exception() for q in queries):
+        for q in queries:
+            q.stop()
+    for q in queries:
         wait(q)
-    return spark.read.parquet(f"{out}/channels").filter(F.col("channel") == "alert").select("id", F.col("ts_s").alias("alert_ts_s"))
+    return spark.read.parquet(f"{out}/alerts").select("id", "alert_ts_s")

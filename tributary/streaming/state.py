@@ -28,15 +28,22 @@ def count_occurrences(key: tuple, batches: Iterator[pd.DataFrame], state: GroupS
 INT_MIN = -(2**31)
 
 
+def in_order(batches: Iterator[pd.DataFrame], by: list[str]) -> pd.DataFrame:
+    """All of a key's rows in a micro-batch, sorted as a whole.
+
+    Spark hands them over in chunks of ``spark.sql.execution.arrow.maxRecordsPerBatch`` rows at most, in no order.
+    """
+    return pd.concat(list(batches), ignore_index=True).sort_values(by, kind="stable")
+
+
 def rising_runs(delay_s: int, message: str):
-    """Per-sensor state function: pass readings through and alert on rising runs.
+    """Per-sensor state function: alert on rising runs.
 
     State per sensor: last level, whether a rising run is open, its first
     reading (seq, ts_s) and whether it has alerted. A run opens on the first
     rise, ends on the next flat or falling reading (alerting then if that
     reading came after the deadline) and alerts when event time passes its
-    deadline; it alerts at most once. Rows come out on channel ``main``
-    (every reading) or ``alert``.
+    deadline; it alerts at most once. Output: (id, alert_ts_s, message).
     """
 
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -51,20 +58,18 @@ def rising_runs(delay_s: int, message: str):
                 alerts.append((start_seq, start_ts + delay_s))
                 fired = True
             state.update((last, is_open, start_seq, start_ts, fired))
-            yield _channel_rows(sid, None, alerts, message)
+            yield _alert_rows(sid, alerts, message)
             return
-        for pdf in batches:
-            pdf = pdf.sort_values("seq", kind="stable")
-            for seq, ts_s, vc in zip(pdf["seq"], pdf["ts_s"], pdf["vc"]):
-                rise = vc > (INT_MIN if last is None else last)
-                if rise and not is_open:
-                    is_open, start_seq, start_ts, fired = True, int(seq), int(ts_s), False
-                elif not rise and is_open:
-                    if not fired and ts_s > start_ts + delay_s:
-                        alerts.append((start_seq, start_ts + delay_s))
-                    is_open, fired = False, False
-                last = int(vc)
-            yield _channel_rows(sid, pdf, [], message)
+        pdf = in_order(batches, ["seq"])
+        for seq, ts_s, vc in zip(pdf["seq"], pdf["ts_s"], pdf["vc"]):
+            rise = vc > (INT_MIN if last is None else last)
+            if rise and not is_open:
+                is_open, start_seq, start_ts, fired = True, int(seq), int(ts_s), False
+            elif not rise and is_open:
+                if not fired and ts_s > start_ts + delay_s:
+                    alerts.append((start_seq, start_ts + delay_s))
+                is_open, fired = False, False
+            last = int(vc)
         if is_open and not fired:
             deadline_ms = (start_ts + delay_s) * 1000 + 1
             if deadline_ms > state.getCurrentWatermarkMs():
@@ -74,29 +79,13 @@ def rising_runs(delay_s: int, message: str):
                 alerts.append((start_seq, start_ts + delay_s))
                 fired = True
         state.update((last, is_open, start_seq, start_ts, fired))
-        yield _channel_rows(sid, None, alerts, message)
+        yield _alert_rows(sid, alerts, message)
 
     return fn
 
 
-def _channel_rows(sid, readings, alerts, message):
-    cols = ["channel", "seq", "id", "ts_s", "vc", "message"]
-    parts = []
-    if readings is not None and len(readings):
-        parts.append(
-            pd.DataFrame({"channel": "main", "seq": readings["seq"].astype("int64"), "id": sid,
-                          "ts_s": readings["ts_s"].astype("int64"), "vc": readings["vc"].astype("int32"),
-                          "message": None})
-        )
-    if alerts:
-        parts.append(
-            pd.DataFrame({"channel": "alert", "seq": pd.array([None] * len(alerts), dtype="Int64"), "id": sid,
-                          "ts_s": [a[1] for a in alerts], "vc": pd.array([None] * len(alerts), dtype="Int32"),
-                          "message": f"{sid}{message}"})
-        )
-    if not parts:
-        return pd.DataFrame({c: [] for c in cols})
-    return pd.concat(parts, ignore_index=True)[cols]
+def _alert_rows(sid, alerts, message):
+    return pd.DataFrame({"id": [sid] * len(alerts), "alert_ts_s": [a[1] for a in alerts], "message": f"{sid}{message}"})
 
 
 def follow_up_timers(delay_ms: int):
@@ -130,24 +119,24 @@ def consecutive_failures(run: int, fail: str):
     """Per-user state function: emit every ``run`` consecutive events whose type is exactly ``fail``.
 
     State keeps the user's last ``run - 1`` events (ts, seq, is_fail). Each
-    batch's rows are taken in (ts, seq) order; a row at or before the last
-    event already processed is out of order for the user, hence behind the
-    in-order watermark, and is dropped.
+    batch's rows are taken in (ts, seq) order. Rows behind the stream's
+    watermark are dropped, whether or not the user was seen before, and so are
+    rows before the user's last event.
     """
 
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         last = [tuple(e) for e in state.get[0]] if state.exists else []
         out = []
-        for pdf in batches:
-            pdf = pdf.sort_values(["ts_ms", "seq"], kind="stable")
-            for ts, seq, et in zip(pdf["ts_ms"], pdf["seq"], pdf["event_type"]):
-                ev = (int(ts), int(seq), et == fail)
-                if last and (ev[0], ev[1]) < (last[-1][0], last[-1][1]):
-                    continue
-                window = last + [ev]
-                if len(window) == run and all(e[2] for e in window):
-                    out.append((window[0][1],) + tuple(e[0] for e in window))
-                last = window[-(run - 1):] if run > 1 else []
+        late = state.getCurrentWatermarkMs()
+        pdf = in_order(batches, ["ts_ms", "seq"])
+        for ts, seq, et in zip(pdf["ts_ms"], pdf["seq"], pdf["event_type"]):
+            ev = (int(ts), int(seq), et == fail)
+            if ev[0] <= late or last and (ev[0], ev[1]) < (last[-1][0], last[-1][1]):
+                continue
+            window = last + [ev]
+            if len(window) == run and all(e[2] for e in window):
+                out.append((window[0][1],) + tuple(e[0] for e in window))
+            last = window[-(run - 1):] if run > 1 else []
         state.update(([[e[0], e[1], int(e[2])] for e in last],))
         cols = {"user_id": [key[0]] * len(out), "first_seq": [o[0] for o in out]}
         for i in range(run):
