@@ -32,8 +32,8 @@ def test_running_line_count_whole_lines(spark):
 
 LOGINS = [
     # made up for the test: (user, type, ts) in time order; seq follows
-    ("user_1", "fail", 2000), ("user_1", "fail", 3000), ("user_1", "fail", 4000), ("user_1", "fail", 5000),
-    ("user_2", "success", 6000), ("user_2", "fail", 7000), ("user_2", "fail", 8000), ("user_2", "fail", 9000),
+    ("noor", "fail", 2300), ("noor", "fail", 3400), ("noor", "fail", 4600), ("noor", "fail", 5900),
+    ("ivo", "success", 6100), ("ivo", "fail", 7200), ("ivo", "fail", 8500), ("ivo", "fail", 9800),
     ("u3", "fail", 1), ("u3", "fail", 2), ("u3", "fail", 3), ("u3", "success", 4), ("u3", "fail", 5), ("u3", "fail", 6),
     ("u4", "fail", 1), ("u4", "fail", 2), ("u4", "success", 3), ("u4", "fail", 4), ("u4", "fail", 5),
     # dirty types are not failures; a null time is left out
@@ -50,7 +50,7 @@ def login_dir(spark, scratch):
 def test_three_failures(spark, login_dir):
     got = rows_of(logins.sequence_match(spark, login_dir), "user_id", "first_ts_ms", "second_ts_ms", "third_ts_ms")
     assert got == sorted(
-        [("user_1", 2000, 3000, 4000), ("user_1", 3000, 4000, 5000), ("user_2", 7000, 8000, 9000), ("u3", 1, 2, 3)], key=repr
+        [("noor", 2300, 3400, 4600), ("noor", 3400, 4600, 5900), ("ivo", 7200, 8500, 9800), ("u3", 1, 2, 3)], key=repr
     )
 
 
@@ -58,21 +58,21 @@ def test_repeated_last_step(spark, login_dir):
     got = rows_of(logins.sequence_repeat(spark, login_dir))
     assert got == sorted(
         [
-            ("user_1", 2000, 3000, 4000, 2, 5000),
+            ("noor", 2300, 3400, 4600, 2, 5900),
             ("u3", 1, 2, 3, 2, 5),
             ("u3", 1, 2, 3, 3, 6),
         ],
         key=repr,
     )
     full = rows_of(logins.sequence_repeat_full(spark, login_dir))
-    assert ("u3", 1, 2, [3, 5, 6]) in full and ("user_1", 2000, 3000, [4000, 5000]) in full
+    assert ("u3", 1, 2, [3, 5, 6]) in full and ("noor", 2300, 3400, [4600, 5900]) in full
     within = rows_of(logins.login_fail_within(spark, login_dir))
     assert set(within) == set(got)
 
 
 def test_warning_text(spark, login_dir):
     got = rows_of(logins.match_alert(spark, login_dir), "warning")
-    assert ("user_1 failed to log in 3 times in a row at 2000, 3000, 4000",) in got
+    assert ("noor failed to log in 3 times in a row at 2300, 3400, 4600",) in got
 
 
 def test_guessed_password(spark, scratch):
@@ -111,7 +111,7 @@ def test_report_block(spark, click_dir):
 
 
 def test_timer_boundary(spark, scratch):
-    rows = [(0, "Mary", "./home", 1000), (1, "Mary", "./home", 11000), (2, "Alice", "./cart", 11001), (3, "Mary", "./home", 1000)]
+    rows = [(0, "pia", "./home", 1000), (1, "pia", "./home", 11000), (2, "olaf", "./cart", 11001), (3, "pia", "./home", 1000)]
     d = write_table(spark, scratch, "page_views", rows)
     got = rows_of(clicks.click_event_timers(spark, d), "kind", "seq", "ts_ms", "watermark_ms")
     assert ("event", 0, 1000, None) in got and ("event", 1, 11000, 999) in got
@@ -167,13 +167,13 @@ def test_strict_parse_fails(spark, sensor_dir, scratch):
 
 
 def test_lists(spark):
-    first = ";".join(str(i) for i in list(range(1, 131)) + list(range(624, 777))) + ";"
+    first = ";".join(str(i) for i in list(range(10, 95)) + list(range(300, 420))) + ";"
     df = spark.createDataFrame(
         [(1, first), (2, "1;2;1;1;2;"), (3, "1;;2;;"), (4, ";;"), (5, ""), (6, None), (7, " 1;1;01;1")],
         "list_id long, items string",
     )
     got = {r["list_id"]: (r["size"], r["duplicates"]) for r in list_check(df).collect()}
-    assert got == {1: (283, []), 2: (5, ["1", "1", "2"]), 3: (3, []), 4: (0, []), 5: (1, []), 6: (None, None),
+    assert got == {1: (205, []), 2: (5, ["1", "1", "2"]), 3: (3, []), 4: (0, []), 5: (1, []), 6: (None, None),
                    7: (4, ["1"])}
     dups = rows_of(list_duplicates(df), "list_id", "pos", "item")
     assert [d for d in dups if d[0] == 2] == [(2, 3, "1"), (2, 4, "1"), (2, 5, "2")]

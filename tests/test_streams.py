@@ -230,9 +230,9 @@ def test_stream_event_timers_equal_table(spark, scratch):
     schema = SCHEMAS["page_views"]
     base = 1_800_000_000_000  # away from the epoch: event time 0 is behind Spark's first watermark
     # Spark drops rows behind the watermark before keyed state sees them, so
-    # the only late row here repeats a deadline Mary already registered
-    rows = [(0, "Mary", 1000), (1, "Mary", 11000), (2, "Alice", 11001), (3, "Mary", 1000), (4, None, 12000),
-            (5, "Alice", 11001), (6, "Mary", 30000)]
+    # the only late row here repeats a deadline pia already registered
+    rows = [(0, "pia", 1000), (1, "pia", 11000), (2, "olaf", 11001), (3, "pia", 1000), (4, None, 12000),
+            (5, "olaf", 11001), (6, "pia", 30000)]
     rows = [(s, u, t + base) for s, u, t in rows]
     for seq, user, ts in rows + [(len(rows), "end", base + 10**9)]:
         spark.createDataFrame([(seq, user, "/", ts)], schema).coalesce(1).write.parquet(f"{src}/f{seq:04d}")
