@@ -50,3 +50,17 @@ def test_running_value_counts_run_one_to_n(spark, data_dir):
     assert per.filter("m != n or d != n").count() == 0
     values = topic_values(read_table(spark, sf, "topic_records"), "raw-lines").filter("value is not null")
     assert got.count() == values.count()
+
+
+def test_compaction_keeps_the_last_value_of_a_key(spark, scratch):
+    from datetime import datetime
+
+    from tests.helpers import write_table
+    from tributary.plans.topics import topic_compaction
+
+    at = datetime(2026, 11, 2, 8)
+    records = [(b"k", b"old", 0, 1), (b"k", b"new", 0, 5), (b"k", b"new", 0, 5), (b"k", b"other", 1, 2), (b"K", b"", 0, 3),
+               (b"gone", b"x", 0, 6), (b"gone", None, 0, 7), (None, b"no key", 0, 8), (b"\xff", b"\xfe!", 0, 9), (b"", b"e", 0, 4)]
+    folder = write_table(spark, scratch, "topic_records", [(k, v, "t", p, o, at, 0) for k, v, p, o in records])
+    got = {(r.partition, r.offset): (r.key, r.value) for r in topic_compaction(spark, folder).collect()}
+    assert got == {(0, 5): ("k", "new"), (1, 2): ("k", "other"), (0, 3): ("K", ""), (0, 9): ("\ufffd", "\ufffd!"), (0, 4): ("", "e")}

@@ -7,7 +7,7 @@ plain SQL over the raw tables (for DuckDB), used by the tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.timefn import event_time
@@ -191,6 +191,20 @@ def click_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select("user", "session_start_ms", "session_end_ms", "clicks")
 
 
+def page_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each URL leads directly to each other one within a visit, and its share of all moves from there.
+
+    A visit ends with more than 30 minutes without a click. Redelivered clicks
+    count once; clicks without a user are left out.
+    """
+    timed = _clicks(spark, base_dir).filter("ts_ms IS NOT NULL AND user IS NOT NULL").dropDuplicates(["seq"])
+    after = keyed_scan(timed, ["user"], ["ts_ms", "seq"], "ts_ms", lead=F.struct("ts_ms", "url"))
+    moves = after.filter(F.col("lead_1.ts_ms") - F.col("ts_ms") <= SESSION_GAP_MS).groupBy(
+        F.col("url").alias("from_url"), F.col("lead_1.url").alias("to_url")
+    ).agg(F.count(F.lit(1)).alias("moves"))
+    return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_url")))
+
+
 def url_view_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks per URL over all rows (the result a resumable count converges to)."""
     return _clicks(spark, base_dir).groupBy("url").agg(F.count(F.lit(1)).alias("count"))
@@ -327,6 +341,14 @@ SELECT seq, url, row_number() OVER (PARTITION BY url ORDER BY seq) AS count FROM
 
 URL_VIEW_TOTALS_SQL = "SELECT url, count(*) AS count FROM page_views GROUP BY url"
 
+PAGE_TRANSITIONS_SQL = """
+WITH views AS (SELECT DISTINCT ON (seq) * FROM page_views WHERE ts_ms IS NOT NULL AND "user" IS NOT NULL),
+  after AS (SELECT url AS from_url, ts_ms, lead(url) OVER w AS to_url, lead(ts_ms) OVER w AS next_ms
+            FROM views WINDOW w AS (PARTITION BY "user" ORDER BY ts_ms, seq))
+SELECT from_url, to_url, count(*) AS moves, count(*) / sum(count(*)) OVER (PARTITION BY from_url) AS share
+FROM after WHERE next_ms - ts_ms <= 1800000 GROUP BY from_url, to_url
+"""
+
 CLICK_SESSIONS_SQL = """
 WITH timed AS (SELECT seq, "user", ts_ms FROM page_views WHERE ts_ms IS NOT NULL),
   prev AS (SELECT *, lag(ts_ms) OVER (PARTITION BY "user" ORDER BY ts_ms, seq) AS p FROM timed),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators.lateness import arrival_watermark, is_late
-from tributary.operators.ordered import Layout, scan_layout
+from tributary.operators.ordered import Layout, keyed_scan, scan_layout
 from tributary.operators.sequences import (
     collect_last_step,
     consecutive_matches,
@@ -96,6 +96,27 @@ def sequence_match_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def login_lockouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account, the first three failures in a row within 60 s, and the addresses they came from.
+
+    Redelivered attempts count once; attempts without an account are left out.
+    """
+    tries = _logins(spark, base_dir).filter("ts_ms IS NOT NULL AND user_id IS NOT NULL").dropDuplicates(["seq"])
+    tries = tries.withColumn("failed", F.coalesce(is_fail(), F.lit(False)))
+    s = keyed_scan(
+        tries, ["user_id"], ["ts_ms", "seq"], "ts_ms", lag=F.struct("ts_ms", "failed", "ip"), steps=RUN - 1
+    )
+    before = [F.col(f"lag_{i}") for i in range(1, RUN)]
+    locks = F.col("failed") & (F.col("ts_ms") - before[-1]["ts_ms"] <= WITHIN_MS)
+    for b in before:
+        locks = locks & b["failed"]
+    ips = F.array_sort(F.array_distinct(F.array_compact(F.array("ip", *(b["ip"] for b in before)))))
+    first = F.min(F.struct(F.col("ts_ms"), F.col("seq"), before[-1]["ts_ms"].alias("first"), ips.alias("ips")))
+    return s.filter(locks).groupBy("user_id").agg(first.alias("lock")).select(
+        "user_id", F.col("lock.first").alias("first_ts_ms"), F.col("lock.ts_ms").alias("locked_ts_ms"), "lock.ips"
+    )
+
+
 def match_alert(spark: SparkSession, base_dir: str) -> DataFrame:
     """A warning per three-failure run naming the user and the time of each step."""
     m = fail_runs(_logins(spark, base_dir))
@@ -206,6 +227,17 @@ SEQUENCE_MATCH_SQL = (
     + "SELECT user_id, seq AS first_seq, a AS first_ts_ms, b AS second_ts_ms, c AS third_ts_ms FROM runs"
 )
 
+LOGIN_LOCKOUTS_SQL = """
+WITH tries AS (SELECT DISTINCT ON (seq) *, coalesce(event_type = 'fail', false) AS failed
+               FROM login_events WHERE ts_ms IS NOT NULL AND user_id IS NOT NULL),
+  runs AS (SELECT *, count(*) OVER w AS n, bool_and(failed) OVER w AS all_failed, min(ts_ms) OVER w AS first_ts_ms,
+                  list(ip) OVER w AS ips
+           FROM tries WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, seq ROWS 2 PRECEDING)),
+  locks AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts_ms, seq) AS k
+            FROM runs WHERE n = 3 AND all_failed AND ts_ms - first_ts_ms <= 60000)
+SELECT user_id, first_ts_ms, ts_ms AS locked_ts_ms, list_sort(list_distinct(ips)) AS ips FROM locks WHERE k = 1
+"""
+
 SEQUENCE_MATCH_STREAM_SQL = (
     "WITH " + _ON_TIME_SQL + _EVENTS_SQL.format(source="kept")
     + "SELECT user_id, seq AS first_seq, a AS first_ts_ms, b AS second_ts_ms, c AS third_ts_ms FROM runs"

@@ -28,6 +28,19 @@ def kafka_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return topic_values(_records(spark, base_dir), RAW_LINES_TOPIC)
 
 
+def topic_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last record of every key in each partition; keys whose last value is null are deleted.
+
+    Keys are compared as bytes and decoded afterwards.
+    """
+    last = F.max(F.struct("offset", "timestamp", "value")).alias("last")
+    kept = _records(spark, base_dir).filter("key IS NOT NULL").groupBy("topic", "partition", "key").agg(last)
+    return kept.filter("last.value IS NOT NULL").select(
+        "topic", "partition", "last.offset", "last.timestamp",
+        utf8_text("key").alias("key"), utf8_text("last.value").alias("value"),
+    )
+
+
 def relay_records(records: DataFrame, topic: str = RAW_LINES_TOPIC) -> DataFrame:
     """Records of ``topic`` as they are republished: source coordinates and the value as text."""
     return records.filter(F.col("topic") == topic).select(
