@@ -34,7 +34,7 @@ THRESHOLD = 0.7
 LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "*": "aeiou",
-}
+}
 SEPARATORS = " .-_*"
 
 #: Characters are folded into so many classes: 0 outside words, a to z, and others by remainder.
