@@ -4,7 +4,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tributary.operators.ordered import Running, keyed_scan, order_buckets, scan_layout
+from tributary.operators.ordered import Running, keyed_scan, null_safe_key, order_buckets, scan_layout
 
 KEYS = st.sampled_from([None, "a", "b", "hot"])
 
@@ -68,14 +68,28 @@ def test_hot_key_spreads_over_buckets(spark):
     rows = [("hot", i, 1) for i in range(200)] + [("cold", 1000 + i, 1) for i in range(5)]
     df = spark.createDataFrame(rows, "k string, o long, v long")
     layout = scan_layout(df, ["k"], "o", rows_per_bucket=20)
-    assert [k["v0"] for k, _ in layout.hot] == ["hot"]
-    width = layout.hot[0][1]
-    assert len({o // width for o in range(200)}) >= 10
+    assert len(layout.borders) >= 9 and len({b[0] for b in layout.borders}) == 1
     out = keyed_scan(df, ["k"], ["o"], "o", layout=layout, position="pos")
     got = {(r["k"], r["o"]): r["pos"] for r in out.collect()}
     assert got[("hot", 199)] == 200 and got[("cold", 1004)] == 5
 
 
+def test_ranges_hold_equal_rows_however_times_are_spread(spark):
+    # one user: a stray click at time 0, a slow day, a burst within 3 ms, and many clicks at one instant
+    times = [0] + [10**12 + i * 60_000 for i in range(300)] + [2 * 10**12 + i // 200 for i in range(600)] + [3 * 10**12] * 300
+    rows = [("hot", t, i) for i, t in enumerate(times)] + [(f"u{i}", i, 5000 + i) for i in range(50)]
+    df = spark.createDataFrame(rows, "k string, ts long, seq long")
+    layout = scan_layout(df, ["k"], ["ts", "seq"], rows_per_bucket=100)
+    key = null_safe_key(df, ["k"])
+    split = df.filter(layout.is_split(key))
+    assert {r["k"] for r in split.select("k").distinct().collect()} == {"hot"}
+    sizes = [r["count"] for r in split.groupBy(layout.bucket(key).alias("bucket")).count().collect()]
+    assert len(sizes) >= 12 and max(sizes) <= 200
+    out = keyed_scan(df, ["k"], ["ts", "seq"], ["ts", "seq"], layout=layout, position="pos", lag=F.col("seq"))
+    got = {r["seq"]: (r["pos"], r["lag_1"]) for r in out.filter("k = 'hot'").collect()}
+    assert got == {i: (i + 1, i - 1 if i else None) for i in range(len(times))}
+
+
 def test_keyless_scan_uses_global_ranges(spark):
     rows = [(None, i, i % 7) for i in range(50)]
     df = spark.createDataFrame(rows, "k string, o long, v long")

@@ -1,6 +1,7 @@
 """Streaming jobs: resume after a stop, replayed batches add nothing, streams equal tables."""
 
 import glob
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -60,6 +61,63 @@ def test_line_count_resumes_after_stop(spark, scratch):
     assert got == _expected_line_counts(FILES)
 
 
+def test_frequent_line_is_numbered_on_after_a_restart(spark, scratch):
+    from tributary.streaming.jobs import disk_state, land, running_line_counts
+
+    folder, out = f"{scratch}/in", f"{scratch}/out"
+    for part, n in enumerate((30_000, 12_345)):
+        _write_files(folder, [["hot"] * n + ["cold"]], start=part)
+        counts = running_line_counts(stream_lines(spark, folder).select("value"))
+        with disk_state(spark):
+            query = land(counts, f"{out}/table", f"{out}/checkpoint", {"availableNow": True})
+        wait(query)
+    got = spark.read.parquet(f"{out}/table").groupBy("line").agg(F.min("count"), F.max("count"), F.countDistinct("count"), F.count("*"))
+    assert rows_of(got) == [("cold", 1, 2, 2, 2), ("hot", 1, 42_345, 42_345, 42_345)]
+
+
+def test_a_task_sends_few_rows_for_a_frequent_key():
+    import pyarrow as pa
+
+    from tributary.streaming.state import count_keys
+
+    batches = [pa.record_batch({"key": ["hot"] * 1000 + [None, str(i % 3)]}) for i in range(50)]
+    rows = [r for b in count_keys(iter(batches)) for r in b.to_pylist()]
+    assert {r["key"]: r["n"] for r in rows} == {"hot": 50_000, None: 50, "0": 17, "1": 17, "2": 16} and len(rows) == 5
+
+
+def test_clock_timers_fire_once_after_their_delay(spark, scratch):
+    rows = [(i, f"u{i % 3}", "/", i) for i in range(40)] + [(2**60 + 1, None, None, None), (None, "u", "/", 5), (3, "u0", "/", 3)]
+    tables = write_table(spark, scratch, "page_views", rows)
+    got = clicks.processing_timer(spark, tables, delay_ms=1500).collect()
+    assert sorted((r["seq"] for r in got), key=repr) == sorted((r[0] for r in rows), key=repr)
+    assert all(1500 <= r["fire_ms"] - r["arrival_ms"] < 60_000 for r in got)
+
+
+def test_clock_alerts_for_levels_that_keep_rising(spark, scratch):
+    from tributary.plans import sensors
+
+    # made-up readings: only a's and d's last runs are open when the input ends
+    lines = ["a,1,5", "a,2,6", "b,1,5", "b,2,5", "bad", "c,1,-2147483648", "d,1,9", "d,2,1", "d,3,2"]
+    tables = write_table(spark, scratch, "sensor_lines", list(enumerate(lines)))
+    assert rows_of(sensors.rising_alert_wallclock(spark, tables, delay_s=1), "id") == [("a",), ("d",)]
+
+
+def test_sensor_job_writes_readings_alerts_and_rejected_lines(spark, scratch):
+    from tributary.plans import sensors
+
+    # made-up readings
+    lines = ["a,100,5", "a,105,6", "a,120,1", "b,100,5", "b,104,4", "oops", None, "b,90,7,extra"]
+    spark.createDataFrame(list(enumerate(lines)), SCHEMAS["sensor_lines"]).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(SCHEMAS["sensor_lines"]).parquet(f"{scratch}/in")
+    assert rows_of(sensors.run_sensor_job(stream, f"{scratch}/out")) == [("a", 110), ("b", 100)]
+    written = spark.read.parquet(f"{scratch}/out/lines")
+    assert rows_of(written.filter("channel = 'quarantine'"), "seq", "line") == [(5, "oops"), (6, None)]
+    assert rows_of(written.filter("channel = 'main'"), "seq", "id", "ts_s", "vc") == [
+        (0, "a", 100, 5), (1, "a", 105, 6), (2, "a", 120, 1), (3, "b", 100, 5), (4, "b", 104, 4), (7, "b", 90, 7)]
+    messages = {r["message"] for r in spark.read.parquet(f"{scratch}/out/alerts").collect()}
+    assert messages == {f"{i}: level has risen for 10 s without falling" for i in "ab"}
+
+
 def test_word_counts_replay_adds_nothing(spark, scratch):
     folder, out = f"{scratch}/in", f"{scratch}/out"
     _write_files(folder, FILES)
@@ -83,14 +141,16 @@ def test_upserted_counts_equal_batch_counts(spark, scratch):
 
 def test_load_batches_replay_adds_no_rows(spark, scratch):
     folder, out = f"{scratch}/in", f"{scratch}/out"
-    _write_files(folder, [["a", "s"], ["a", "s"], ["b c", "\\N"]])
+    _write_files(folder, [["a", "s"], ["a", "s"], ["b c", "\\N", "x\x01y"]])
     lines = stream_lines(spark, folder, max_files_per_trigger=1).select("value")
     wait(load_batches(lines, ["value"], f"{out}/loads", f"{out}/checkpoint", {"availableNow": True}))
     _forget_last_commit(f"{out}/checkpoint")
     lines = stream_lines(spark, folder, max_files_per_trigger=1).select("value")
     wait(load_batches(lines, ["value"], f"{out}/loads", f"{out}/checkpoint", {"availableNow": True}))
-    got = sorted(r["value"] for r in read_loaded(spark, f"{out}/loads", ["value"]).collect() if r["value"] is not None)
-    assert got == ["a", "a", "b c", "s", "s"]
+    assert rows_of(read_loaded(spark, f"{out}/loads", ["value"])) == [("a",), ("a",), ("b c",), ("s",), ("s",)]
+    # values that would read back as null or as two columns are set aside
+    aside = spark.read.option("lineSep", "\x02").text(f"{out}/loads").filter("part = 'rejected'")
+    assert {json.loads(r["value"])["value"] for r in aside.collect()} == {"\\N", "x\x01y"}
 
 
 def test_merge_lands_each_coordinate_once(spark, scratch):
@@ -114,7 +174,10 @@ def test_running_totals_upsert(spark, scratch):
     folder, out = f"{scratch}/in", f"{scratch}/out"
     _write_files(folder, FILES)
     counts = word_totals(stream_lines(spark, folder, max_files_per_trigger=1).select("value"))
-    wait(upsert_changes(counts, f"{out}/table", f"{out}/checkpoint", {"availableNow": True}))
+    wait(upsert_changes(counts, ["word"], f"{out}/table", f"{out}/checkpoint", {"availableNow": True}, snapshot_every=2))
+    assert len(glob.glob(f"{out}/table/snapshots/batch_id=*")) == 2
+    want = rows_of(word_totals(spark.read.text(folder)), "word", "count")
+    assert rows_of(read_current(spark, f"{out}/table", ["word"]), "word", "count") == want
     assert dict(rows_of(read_current(spark, f"{out}/table", ["word"]), "word", "count"))["a"] == 9
 
 

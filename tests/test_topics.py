@@ -1,66 +1,90 @@
-"""Topic jobs keep every landed record (or each coordinate once) and merge word counts additively."""
+"""Topic jobs keep every landed record (or each coordinate once), go on where they stopped, and add up word counts."""
 
-from pyspark.sql import functions as F
+from collections import Counter
+from datetime import datetime
+from pathlib import Path
 
+import pytest
+
+from tests.helpers import rows_of, write_table
 from tributary.operators.words import word_count
-from tributary.plans import text, topics
+from tributary.plans import streams, text, topics
 from tributary.sources.kafka import topic_values
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_table, stream_table
+from tributary.streaming.text import watch_mixed_word_counts, watch_union
 
+COORDINATES = ("topic", "partition", "offset")
 
-def test_landing_and_relay_keep_every_record(spark, data_dir):
-    sf = f"{data_dir}/odd"
-    recs = read_table(spark, sf, "topic_records")
-    assert topics.topic_landing(spark, sf).count() == recs.count()
-    raw = recs.filter(F.col("topic") == "raw-lines")
-    relay = topics.kafka_topic_relay(spark, sf)
-    assert relay.count() == raw.count()
-    assert relay.filter("value is null").count() == raw.filter("value is null").count()
 
+@pytest.fixture(scope="module")
+def odd(data_dir):
+    return f"{data_dir}/odd"
 
-def test_exactly_once_keeps_each_coordinate(spark, data_dir):
-    sf = f"{data_dir}/odd"
-    recs = read_table(spark, sf, "topic_records")
-    landed = topics.topic_exactly_once_landing(spark, sf)
-    coords = ["topic", "partition", "offset"]
-    assert landed.count() == recs.select(*coords).distinct().count()
-    assert landed.groupBy(*coords).count().filter("count > 1").count() == 0
 
+def _text(b):
+    return None if b is None else bytes(b).decode("utf-8", "replace")
 
-def test_mixed_counts_are_sums_of_each_input(spark, data_dir):
-    sf = f"{data_dir}/odd"
-    merged = dict(topics.mixed_source_word_count_table(spark, sf).collect())
-    lines = dict(word_count(read_table(spark, sf, "text_lines")).collect())
-    values = dict(word_count(topic_values(read_table(spark, sf, "topic_records"), "raw-lines")).collect())
-    assert merged == {w: lines.get(w, 0) + values.get(w, 0) for w in set(lines) | set(values)}
 
+def _records(spark, folder, topic=None):
+    rows = read_table(spark, folder, "topic_records").collect()
+    return [r for r in rows if topic is None or r.topic == topic]
 
-def test_union_keeps_every_row(spark, data_dir):
-    sf = f"{data_dir}/odd"
-    u = text.union_all(spark, sf)
-    n_lines = read_table(spark, sf, "text_lines").count()
-    n_values = read_table(spark, sf, "topic_records").filter(F.col("topic") == "raw-lines").count()
-    assert u.filter("source = 'file'").count() == n_lines and u.filter("source = 'topic'").count() == n_values
 
+def _raw_values(spark, folder):
+    return [_text(r.value) for r in _records(spark, folder, "raw-lines")]
 
-def test_running_value_counts_run_one_to_n(spark, data_dir):
-    sf = f"{data_dir}/odd"
-    got = topics.kafka_resumable_line_count(spark, sf)
-    per = got.groupBy("line").agg(F.max("count").alias("m"), F.count(F.lit(1)).alias("n"), F.countDistinct("count").alias("d"))
-    assert per.filter("m != n or d != n").count() == 0
-    values = topic_values(read_table(spark, sf, "topic_records"), "raw-lines").filter("value is not null")
-    assert got.count() == values.count()
 
+def test_landing_keeps_every_record_and_reruns_add_nothing(spark, odd, scratch):
+    want = Counter((r.topic, r.partition, r.offset, _text(r.key), _text(r.value)) for r in _records(spark, odd))
+    for _ in range(2):
+        assert Counter(map(tuple, streams.topic_landing(spark, odd, out=scratch).collect())) == want
+
+
+def test_exactly_once_keeps_each_coordinate_and_reruns_add_nothing(spark, odd, scratch):
+    want = {(r.topic, r.partition, r.offset): _text(r.value) for r in _records(spark, odd)}
+    for _ in range(2):
+        got = streams.topic_exactly_once_landing(spark, odd, out=scratch).collect()
+        assert len(got) == len(want) and {tuple(r[c] for c in COORDINATES): r.value for r in got} == want
+
+
+def test_values_relay_and_load_keep_every_value(spark, odd):
+    want = Counter(_raw_values(spark, odd))
+    assert Counter(r.value for r in topics.kafka_values(spark, odd).collect()) == want
+    assert Counter(r.value for r in topics.kafka_topic_relay(spark, odd).collect()) == want
+    assert Counter(r.value for r in streams.kafka_to_warehouse(spark, odd).collect()) == want
 
-def test_compaction_keeps_the_last_value_of_a_key(spark, scratch):
-    from datetime import datetime
 
-    from tests.helpers import write_table
-    from tributary.plans.topics import topic_compaction
+def test_running_value_counts_run_one_to_n(spark, odd):
+    totals = Counter(v for v in _raw_values(spark, odd) if v is not None)
+    got = Counter(map(tuple, streams.kafka_resumable_line_count(spark, odd).select("line", "count").collect()))
+    assert got == Counter((v, i + 1) for v, n in totals.items() for i in range(n))
 
+
+def test_merged_sources(spark, odd, scratch):
+    # made-up file contents
+    folder = Path(scratch) / "in"
+    folder.mkdir()
+    (folder / "a.txt").write_text("To be\n\nor not to be\n")
+    values = _raw_values(spark, odd)
+    union = watch_union(spark, str(folder), stream_table(spark, odd, "topic_records"), "raw-lines", f"{scratch}/union")
+    assert Counter(map(tuple, union.select("source", "value").collect())) == Counter(
+        [("file", "To be"), ("file", ""), ("file", "or not to be")] + [("topic", v) for v in values]
+    )
+    counts = watch_mixed_word_counts(spark, str(folder), stream_table(spark, odd, "topic_records"), "raw-lines", f"{scratch}/words")
+    want = Counter(dict(word_count(topic_values(read_table(spark, odd, "topic_records"), "raw-lines")).collect()))
+    assert dict(rows_of(counts, "word", "count")) == want + Counter({"to": 2, "be": 2, "or": 1, "not": 1})
+
+
+def test_union_keeps_every_row(spark, odd):
+    lines = [("file", r.value) for r in read_table(spark, odd, "text_lines").collect()]
+    got = Counter((r.source, r.value) for r in text.union_all(spark, odd).collect())
+    assert got == Counter(lines + [("topic", v) for v in _raw_values(spark, odd)])
+
+
+def test_compaction_keeps_the_last_value_of_a_key(spark, scratch):
     at = datetime(2026, 11, 2, 8)
     records = [(b"k", b"old", 0, 1), (b"k", b"new", 0, 5), (b"k", b"new", 0, 5), (b"k", b"other", 1, 2), (b"K", b"", 0, 3),
                (b"gone", b"x", 0, 6), (b"gone", None, 0, 7), (None, b"no key", 0, 8), (b"\xff", b"\xfe!", 0, 9), (b"", b"e", 0, 4)]
     folder = write_table(spark, scratch, "topic_records", [(k, v, "t", p, o, at, 0) for k, v, p, o in records])
-    got = {(r.partition, r.offset): (r.key, r.value) for r in topic_compaction(spark, folder).collect()}
+    got = {(r.partition, r.offset): (r.key, r.value) for r in topics.topic_compaction(spark, folder).collect()}
     assert got == {(0, 5): ("k", "new"), (1, 2): ("k", "other"), (0, 3): ("K", ""), (0, 9): ("\ufffd", "\ufffd!"), (0, 4): ("", "e")}

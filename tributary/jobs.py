@@ -60,6 +60,14 @@ def relay(args) -> None:
     wait(publish_stream(records, args.brokers, args.target, args.checkpoint, _trigger(args.every)))
 
 
+def publish(args) -> None:
+    from tributary.sinks.kafka import as_topic_records, publish as send
+    from tributary.sinks.records import delimited_record
+
+    table = _spark("publish").read.parquet(args.input)
+    send(as_topic_records(table, args.key, delimited_record(table.columns, ",", "")), args.brokers, args.topic)
+
+
 def warehouse_load(args) -> None:
     from tributary.sources.kafka import stream_topic, utf8_text
     from tributary.streaming.jobs import load_batches, wait
@@ -77,7 +85,7 @@ def land_topic(args) -> None:
     rows = decode_records(stream_topic(spark, args.brokers, args.topic))
     if args.merge:
         q = merge_new_rows(rows, ["topic", "partition", "offset"], f"{args.output}/table",
-                           f"{args.output}/checkpoint", _trigger(args.every))
+                           f"{args.output}/checkpoint", _trigger(args.every), growing="offset")
     else:
         q = land(rows.drop("timestamp"), f"{args.output}/table", f"{args.output}/checkpoint", _trigger(args.every))
     wait(q)
@@ -101,27 +109,28 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--output", required=True)
     s.set_defaults(run=word_count)
 
-    for name, fn, text in [
-        ("watch-word-count", watch_word_count, "running count per word occurrence of a watched folder"),
-        ("line-count", line_count, "resumable running count per whole line of a watched folder"),
-        ("sensor-alerts", sensor_alerts, "parse watched sensor lines (Parquet seq, line): channels and quarantine"),
+    every = "seconds between batches; 0 reads all there is, then stops (default: %(default)s)"
+    for name, fn, seconds, text in [
+        ("watch-word-count", watch_word_count, 0, "running count per word occurrence of a watched folder"),
+        ("line-count", line_count, 1, "resumable running count per whole line of a watched folder"),
+        ("sensor-alerts", sensor_alerts, 0, "parse watched sensor lines (Parquet seq, line): channels and quarantine"),
     ]:
         s = sub.add_parser(name, help=text)
         s.add_argument("--watch", required=True)
         s.add_argument("--output", required=True)
-        s.add_argument("--every", type=float, default=None, help="trigger interval in seconds (default: read all, stop)")
+        s.add_argument("--every", type=float, default=seconds, help=every)
         s.set_defaults(run=fn)
 
-    for name, fn, text in [
-        ("topic-line-count", topic_line_count, "resumable running count per record value, state on disk"),
-        ("warehouse-load", warehouse_load, "load record values in the 0x01/0x02 stream-load format per batch"),
-        ("land-topic", land_topic, "land records with coordinates and decoded key and value"),
+    for name, fn, seconds, text in [
+        ("topic-line-count", topic_line_count, 5, "resumable running count per record value, state on disk"),
+        ("warehouse-load", warehouse_load, 10, "load record values in the 0x01/0x02 stream-load format per batch"),
+        ("land-topic", land_topic, 0, "land records with coordinates and decoded key and value"),
     ]:
         s = sub.add_parser(name, help=text)
         s.add_argument("--brokers", required=True)
         s.add_argument("--topic", required=True)
         s.add_argument("--output", required=True)
-        s.add_argument("--every", type=float, default=None)
+        s.add_argument("--every", type=float, default=seconds, help=every)
         if name == "land-topic":
             s.add_argument("--merge", action="store_true", help="merge on (topic, partition, offset): each record once")
         s.set_defaults(run=fn)
@@ -131,9 +140,16 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--source", required=True)
     s.add_argument("--target", required=True)
     s.add_argument("--checkpoint", required=True)
-    s.add_argument("--every", type=float, default=None)
+    s.add_argument("--every", type=float, default=0, help=every)
     s.set_defaults(run=relay)
 
+    s = sub.add_parser("publish", help="send a table's rows to a topic, values joined by commas")
+    s.add_argument("--input", required=True, help="Parquet table")
+    s.add_argument("--key", help="column to use as the record key")
+    s.add_argument("--brokers", required=True)
+    s.add_argument("--topic", required=True)
+    s.set_defaults(run=publish)
+
     args = p.parse_args(argv)
     args.run(args)
 

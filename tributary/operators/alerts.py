@@ -25,16 +25,6 @@ def event_timers(df: DataFrame, keys: Sequence[str], ts: str = "ts_ms", delay_ms
     )
 
 
-def processing_timers(df: DataFrame, delay_ms: int = 10_000, keep: Sequence[str] = ("seq",)) -> DataFrame:
-    """Each row's arrival time by the machine clock and a follow-up ``delay_ms`` later.
-
-    On a table the arrival time is the query's processing time; on a stream it is
-    the micro-batch's processing time.
-    """
-    now = F.unix_millis(F.current_timestamp())
-    return df.select(*keep, now.alias("arrival_ms"), (now + F.lit(delay_ms)).alias("fire_ms"))
-
-
 def rising_alerts(
     readings: DataFrame,
     key: str = "id",

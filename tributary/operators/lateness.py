@@ -102,17 +102,17 @@ COPIES_PER_TASK = 1_000_000
 
 
 def expand_copies(
-    df: DataFrame, first: str, last: str, out: str, keep: list[str], biggest: int, chunk: int | None = None
+    df: DataFrame, first: str, last: str, out: str, keep: list[str], biggest: int | None = None, chunk: int | None = None
 ) -> DataFrame:
     """One row per number in [first, last] of each row, in ``out``, with the ``keep`` columns.
 
-    ``biggest`` is the largest last - first + 1 (measure it on the collapsed
-    input, not on ``df``). A row standing for more than ``chunk`` copies is
+    ``biggest`` is the largest last - first + 1, if known (measure it on the
+    collapsed input, not on ``df``). A row standing for more than ``chunk`` copies is
     first cut into chunks of ``chunk`` numbers, and the chunks are spread over
     tasks before they are expanded, so no task writes a whole large group.
     """
     chunk = chunk or COPIES_PER_TASK
-    if biggest <= chunk:
+    if biggest is not None and biggest <= chunk:
         return df.select(*keep, F.explode(F.sequence(F.col(first), F.col(last))).alias(out))
     starts = F.sequence(F.col(first), F.col(last), F.lit(chunk).cast("long"))
     pieces = df.select(*keep, F.col(last).alias("_last"), F.explode(starts).alias("_from"))

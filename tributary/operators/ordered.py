@@ -3,12 +3,13 @@
 Running totals, previous/next events and running maxima are window functions
 ordered within a key. A plain ``Window.partitionBy(key)`` sends every row of a
 key to one task, so a key holding a third of the rows would be sorted by one
-task. :func:`keyed_scan` instead cuts the order column into global ranges
-("buckets") of about ``rows_per_bucket`` rows and runs the window per
+task. :func:`keyed_scan` instead cuts such a key's rows, in their order, into
+ranges ("buckets") of about ``rows_per_bucket`` rows and runs the window per
 (key, bucket). A small summary per (key, bucket) -- the bucket's totals, its
 first and its last few events -- is scanned per key in bucket order and joined
 back, which carries totals and neighbours across bucket borders. A hot key is
-then spread over as many tasks as it has buckets.
+then spread over as many tasks as it has buckets, however its rows crowd or
+stray along the order columns.
 
 With no key, the same scan gives a global running aggregate in arrival order
 (for example the largest event time seen so far) without a single-partition
@@ -17,6 +18,7 @@ window over the raw rows.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -33,7 +35,9 @@ _BUCKET = "_scan_bucket"
 _RN = "_scan_rn"
 _CNT = "_scan_cnt"
 _HOT = "_scan_hot"
-_WIDTH = "_scan_width"
+
+# Rows looked at per range when a hot key's borders are chosen.
+SAMPLES_PER_BUCKET = 64
 
 
 @dataclass(frozen=True)
@@ -121,66 +125,84 @@ def _ranges(lo, hi, n, rows_per_bucket: int, min_buckets: int) -> Buckets:
 
 @dataclass(frozen=True)
 class Layout:
-    """How a keyed scan splits its rows: order-column ranges, and the keys hot enough to split.
-
-    ``hot`` holds (key, width) for keys with more than ``rows_per_bucket``
-    rows (null-safe key values, see :func:`null_safe_key`): at most
-    rows / rows_per_bucket of them. Each is cut into ranges of ``width`` of the
-    order column, sized from its own rows and span to hold about
-    ``rows_per_bucket`` rows, so all hot keys together have about
-    rows / rows_per_bucket ranges. Other keys are scanned whole, one task per key.
+    """How a keyed scan splits its rows: where the ranges of the keys too large for one task begin.
+
+    ``borders`` holds, sorted, one (hash of the key, values of ``columns``) per
+    range border: about rows / rows_per_bucket entries of a few integers. Keys
+    without a border are scanned whole, one task per key.
     """
 
-    buckets: Buckets
-    hot: tuple = ()
-    key_type: T.DataType | None = None
+    columns: tuple[str, ...]
+    borders: tuple[tuple, ...] = ()
     max_weight: int | None = None
 
+    def is_split(self, key: Column) -> Column:
+        """Whether the rows of ``key`` are cut into ranges."""
+        return F.xxhash64(key).isin(sorted({b[0] for b in self.borders}))
+
+    def bucket(self, key: Column) -> Column:
+        """The range a row of a split key lies in: the number of borders at or before it, by binary search."""
+        fields = ["h", *(f"c{i}" for i in range(len(self.columns)))]
+        schema = f"array<struct<{', '.join(f'{f}: bigint' for f in fields)}>>"
+        # parsed once: an expression over a literal is folded before the query runs
+        borders = F.from_json(F.lit(json.dumps([dict(zip(fields, b)) for b in self.borders])), schema)
+        row = F.struct(*(c.alias(f) for c, f in zip(_position(key, self.columns), fields)))
+        strides = F.array(*(F.lit(1 << i) for i in reversed(range(len(self.borders).bit_length()))))
+
+        def step(at: Column, stride: Column) -> Column:
+            return F.when(F.get(borders, at + stride - 1) <= row, at + stride).otherwise(at)
+
+        return F.aggregate(strides, F.lit(0), step).cast("long")
+
+
+def _position(key: Column, columns: Sequence[str]) -> list[Column]:
+    return [F.xxhash64(key), *(F.col(c).cast("long") for c in columns)]
+
 
 def scan_layout(
     df: DataFrame,
     keys: Sequence[str],
-    bucket_col: str,
+    columns: str | Sequence[str],
     rows_per_bucket: int | None = None,
     weight: Column | None = None,
 ) -> Layout:
-    """Ranges of ``bucket_col`` and the hot keys of ``df`` (two small aggregate jobs).
-
-    Compute it on the raw input and pass it to every :func:`keyed_scan` over
-    data derived from that input, so the jobs do not recompute the derivation.
-    ``weight`` is the number of rows each input row stands for (e.g. its
-    copies); the layout also records its largest value.
+    """Where to split the keys of ``df`` that have more than ``rows_per_bucket`` rows.
+
+    One small aggregate job, and a second one if there is such a key. Compute
+    it on the raw input and pass it to every :func:`keyed_scan` over data
+    derived from that input, so the jobs do not recompute the derivation.
+    ``columns`` are the integer columns the scan orders by first; only rows
+    equal in all of them always stay together. ``weight`` is the number of rows
+    each input row stands for (e.g. its copies); the layout records its largest
+    value.
     """
     rows_per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
-    if not keys:
-        return Layout(order_buckets(df, bucket_col, rows_per_bucket, weight=weight))
+    columns = (columns,) if isinstance(columns, str) else tuple(columns)
     key = null_safe_key(df, keys)
-    col = F.col(bucket_col)
-    n = F.count(col) if weight is None else F.sum(F.when(col.isNotNull(), weight))
     w = F.lit(1) if weight is None else weight
-    per_key = df.groupBy(key.alias(_KEY)).agg(
-        n.alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi"), F.max(w).alias("w")
-    )
-    # one job: global range and size, and the keys with more rows than a task
-    # should sort (at most rows / rows_per_bucket of them)
-    row = per_key.agg(
-        F.min("lo").alias("lo"),
-        F.max("hi").alias("hi"),
-        F.sum("n").alias("n"),
-        F.collect_list(F.when(F.col("n") > rows_per_bucket, F.struct(_KEY, "lo", "hi", "n"))).alias("hot"),
-        F.max("w").alias("w"),
-    ).first()
-    key_type = per_key.schema[_KEY].dataType
-    hot = tuple((h[_KEY], _ranges(h["lo"], h["hi"], h["n"], rows_per_bucket, 1).width) for h in row["hot"])
-    buckets = _ranges(row["lo"], row["hi"], row["n"], rows_per_bucket, 1)
-    return Layout(buckets, hot, key_type, row["w"])
+    per_key = df.groupBy(key.alias(_KEY)).agg(F.count(F.lit(1)).alias("n"), F.max(w).alias("w"))
+    largest = per_key.agg(F.max("n").alias("n"), F.max("w").alias("w")).first()
+    if (largest["n"] or 0) <= rows_per_bucket:
+        return Layout(columns, (), largest["w"])
+    # every ``every``-th of the looked-at rows of a key begins a range; rows are
+    # chosen by hash, so that a task that runs again chooses the same ones
+    rate = max(1, rows_per_bucket // SAMPLES_PER_BUCKET)
+    every = max(1, rows_per_bucket // rate)
+    names = [f"c{i}" for i in range(len(columns))]
+    rows = df.select(*(c.alias(n) for c, n in zip(_position(key, columns), ["h", *names])))
+    looked_at = rows.filter(F.pmod(F.xxhash64("h", *names), F.lit(rate)) == 0)
+    nth = F.row_number().over(Window.partitionBy("h").orderBy(*names))
+    borders = looked_at.withColumn("nth", nth).filter(F.col("nth") % every == 0).drop("nth").distinct()
+    # struct order, nulls first, as in the search
+    ordered = borders.agg(F.sort_array(F.collect_list(F.struct("h", *names))).alias("borders")).first()["borders"]
+    return Layout(columns, tuple(tuple(b) for b in ordered), largest["w"])
 
 
 def keyed_scan(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    bucket_col: str,
+    bucket_col: str | Sequence[str],
     *,
     running: Mapping[str, Running] | None = None,
     lead: Column | None = None,
@@ -193,11 +215,11 @@ def keyed_scan(
 ) -> DataFrame:
     """Window scan per key in ``order``; keys too large for one task are split into ranges of ``bucket_col``.
 
-    ``bucket_col`` must be numeric and non-decreasing along ``order`` (usually
-    its first column). Ties in ``order`` are broken arbitrarily. ``layout``
-    (see :func:`scan_layout`) says which keys are split and where; compute it
-    on the raw input when ``df`` is itself expensive to produce. With no key,
-    the whole input is split into ranges (``buckets``, default
+    ``bucket_col`` names the integer columns that ``order`` begins with (one
+    column if there is no key). Ties in ``order`` are broken arbitrarily.
+    ``layout`` (see :func:`scan_layout`) says which keys are split and where;
+    compute it on the raw input when ``df`` is itself expensive to produce.
+    With no key, the whole input is split into ranges (``buckets``, default
     :func:`order_buckets`).
 
     Adds, for every row:
@@ -219,33 +241,18 @@ def keyed_scan(
     d = df.withColumn(_KEY, null_safe_key(df, keys))
     if not keys:
         if buckets is None:
-            buckets = layout.buckets if layout is not None else order_buckets(df, bucket_col, rows_per_bucket)
-        d = d.withColumn(_HOT, F.lit(True))
+            buckets = order_buckets(df, bucket_col, rows_per_bucket)
+        split = True
+        d = d.withColumn(_HOT, F.lit(True)).withColumn(_BUCKET, buckets.expr(bucket_col))
     else:
         if layout is None:
             layout = scan_layout(df, keys, bucket_col, rows_per_bucket)
-        buckets = layout.buckets
-        if layout.hot:
-            hot = df.sparkSession.createDataFrame(
-                [(k, True, w) for k, w in layout.hot],
-                T.StructType(
-                    [
-                        T.StructField(_KEY, layout.key_type),
-                        T.StructField(_HOT, T.BooleanType()),
-                        T.StructField(_WIDTH, T.LongType()),
-                    ]
-                ),
-            )
-            # at most rows / rows_per_bucket keys: small by construction
-            d = d.join(F.broadcast(hot), _KEY, "left").withColumn(_HOT, F.coalesce(F.col(_HOT), F.lit(False)))
+        split = bool(layout.borders)
+        if split:
+            d = d.withColumn(_HOT, layout.is_split(F.col(_KEY)))
+            d = d.withColumn(_BUCKET, F.when(F.col(_HOT), layout.bucket(F.col(_KEY))).otherwise(F.lit(0).cast("long")))
         else:
-            d = d.withColumn(_HOT, F.lit(False)).withColumn(_WIDTH, F.lit(None).cast("long"))
-    split = not keys or bool(layout.hot)
-    if keys:
-        ranged = F.expr(f"`{bucket_col}` div `{_WIDTH}`").cast("long")
-    else:
-        ranged = buckets.expr(bucket_col)
-    d = d.withColumn(_BUCKET, F.when(F.col(_HOT), ranged).otherwise(F.lit(0).cast("long")))
+            d = d.withColumn(_BUCKET, F.lit(0).cast("long"))
     names = list(running)
     for i, name in enumerate(names):
         d = d.withColumn(f"_scan_x{i}", running[name].expr)

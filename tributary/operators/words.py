@@ -59,7 +59,7 @@ def running_word_count(
 ) -> DataFrame:
     """Every word occurrence with the running count of its word, in (line_id, pos) order."""
     toks = tokenize(df, text, (line_id,))
-    return keyed_scan(toks, ["word"], [line_id, "pos"], line_id, position="count", rows_per_bucket=rows_per_bucket).select(
+    return keyed_scan(toks, ["word"], [line_id, "pos"], [line_id, "pos"], position="count", rows_per_bucket=rows_per_bucket).select(
         line_id, "pos", "word", "count"
     )
 

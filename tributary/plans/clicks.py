@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.timefn import event_time
-from tributary.operators.alerts import event_timers, processing_timers
+from tributary.operators.alerts import event_timers
 from tributary.operators.lateness import (
     arrival_watermark,
     collapse_copies,
@@ -23,7 +23,9 @@ from tributary.operators.lateness import (
 from tributary.operators.ordered import Running, keyed_scan, order_buckets, scan_layout
 from tributary.operators.sketches import approx_item_counts
 from tributary.operators.windows import top_n_per_group, top_n_report, windowed_counts
-from tributary.sources.tables import read_table
+from tributary.session import run_dir
+from tributary.sources.tables import read_table, stream_table
+from tributary.streaming.jobs import finish_timers, land, stream_clock_timers
 
 WINDOW_MS = 10_000  # sliding window length
 SLIDE_MS = 5_000  # sliding window step
@@ -137,17 +139,23 @@ def event_timer(spark: SparkSession, base_dir: str) -> DataFrame:
     return event_timers(_clicks(spark, base_dir), ["user"], "ts_ms", TIMER_DELAY_MS, "fire_ts_ms")
 
 
-def processing_timer(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every click's arrival time by the machine clock and a follow-up 10 s later."""
-    return processing_timers(_clicks(spark, base_dir), TIMER_DELAY_MS, ("seq", "user", "url"))
+def _clock_timers(spark: SparkSession, base_dir: str, delay_ms: int) -> DataFrame:
+    """Stream the clicks past wall-clock timers until every timer has fired; the events and timers written."""
+    out = run_dir(spark, "clock_timers")
+    timers = stream_clock_timers(stream_table(spark, base_dir, "page_views"), "seq", delay_ms)
+    finish_timers(land(timers, f"{out}/table", f"{out}/checkpoint", {"processingTime": "1 second"}), delay_ms)
+    return spark.read.parquet(f"{out}/table")
 
 
-def click_processing_timers(spark: SparkSession, base_dir: str) -> DataFrame:
+def processing_timer(spark: SparkSession, base_dir: str, delay_ms: int = TIMER_DELAY_MS) -> DataFrame:
+    """Every click's arrival time by the machine clock, and the time its follow-up fired, at least 10 s later."""
+    fired = _clock_timers(spark, base_dir, delay_ms).filter("kind = 'timer'")
+    return fired.select("seq", "arrival_ms", F.col("clock_ms").alias("fire_ms"))
+
+
+def click_processing_timers(spark: SparkSession, base_dir: str, delay_ms: int = TIMER_DELAY_MS) -> DataFrame:
     """Trace each click's arrival by the wall clock (kind ``event``) and its follow-up 10 s later (kind ``timer``)."""
-    t = processing_timers(_clicks(spark, base_dir), TIMER_DELAY_MS, ("seq",))
-    events = t.select(F.lit("event").alias("kind"), "seq", F.col("arrival_ms").alias("clock_ms"))
-    timers = t.select(F.lit("timer").alias("kind"), "seq", F.col("fire_ms").alias("clock_ms"))
-    return events.unionByName(timers)
+    return _clock_timers(spark, base_dir, delay_ms).select("kind", "seq", "clock_ms")
 
 
 def running_url_views(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,13 +183,13 @@ def click_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     session: user, session_start_ms, session_end_ms (its last click), clicks.
     """
     timed = _clicks(spark, base_dir).filter(F.col("ts_ms").isNotNull()).select("seq", "user", "ts_ms")
-    layout = scan_layout(timed, ["user"], "ts_ms")
-    prev = keyed_scan(timed, ["user"], ["ts_ms", "seq"], "ts_ms", lag=F.col("ts_ms"), layout=layout)
+    layout = scan_layout(timed, ["user"], ["ts_ms", "seq"])
+    prev = keyed_scan(timed, ["user"], ["ts_ms", "seq"], ["ts_ms", "seq"], lag=F.col("ts_ms"), layout=layout)
     starts = prev.withColumn(
         "_new", F.when(F.col("lag_1").isNull() | (F.col("ts_ms") - F.col("lag_1") > SESSION_GAP_MS), 1).otherwise(0)
     ).drop("lag_1")
     numbered = keyed_scan(
-        starts, ["user"], ["ts_ms", "seq"], "ts_ms", running={"_session": Running(F.col("_new").cast("long"))},
+        starts, ["user"], ["ts_ms", "seq"], ["ts_ms", "seq"], running={"_session": Running(F.col("_new").cast("long"))},
         layout=layout,
     )
     return numbered.groupBy("user", "_session").agg(
@@ -198,7 +206,7 @@ def page_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     count once; clicks without a user are left out.
     """
     timed = _clicks(spark, base_dir).filter("ts_ms IS NOT NULL AND user IS NOT NULL").dropDuplicates(["seq"])
-    after = keyed_scan(timed, ["user"], ["ts_ms", "seq"], "ts_ms", lead=F.struct("ts_ms", "url"))
+    after = keyed_scan(timed, ["user"], ["ts_ms", "seq"], ["ts_ms", "seq"], lead=F.struct("ts_ms", "url"))
     moves = after.filter(F.col("lead_1.ts_ms") - F.col("ts_ms") <= SESSION_GAP_MS).groupBy(
         F.col("url").alias("from_url"), F.col("lead_1.url").alias("to_url")
     ).agg(F.count(F.lit(1)).alias("moves"))

@@ -66,7 +66,7 @@ def repeated_fail_runs(df: DataFrame, within_ms: int | None = None, layout: Layo
     match for every later failure j >= t + 1; ``repeats = j - t + 1``.
     """
     if layout is None:
-        layout = scan_layout(df, ["user_id"], "ts_ms")
+        layout = scan_layout(df, ["user_id"], ["ts_ms", "seq"])
     runs = fail_runs(df, layout)
     fails = numbered_events(df, ["user_id"], is_fail(), layout=layout)
     return extend_last_step(runs, fails, ["user_id"], MIN_REPEATS, within_ms)
@@ -89,7 +89,7 @@ def sequence_match(spark: SparkSession, base_dir: str) -> DataFrame:
 def sequence_match_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three consecutive failures per user among the rows an in-order stream keeps."""
     raw = _logins(spark, base_dir)
-    m = fail_runs(on_time_logins(raw), scan_layout(raw, ["user_id"], "ts_ms"))
+    m = fail_runs(on_time_logins(raw), scan_layout(raw, ["user_id"], ["ts_ms", "seq"]))
     return m.select(
         "user_id", "first_seq", F.col("step1_ts").alias("first_ts_ms"),
         F.col("step2_ts").alias("second_ts_ms"), F.col("step3_ts").alias("third_ts_ms"),
@@ -104,7 +104,7 @@ def login_lockouts(spark: SparkSession, base_dir: str) -> DataFrame:
     tries = _logins(spark, base_dir).filter("ts_ms IS NOT NULL AND user_id IS NOT NULL").dropDuplicates(["seq"])
     tries = tries.withColumn("failed", F.coalesce(is_fail(), F.lit(False)))
     s = keyed_scan(
-        tries, ["user_id"], ["ts_ms", "seq"], "ts_ms", lag=F.struct("ts_ms", "failed", "ip"), steps=RUN - 1
+        tries, ["user_id"], ["ts_ms", "seq"], ["ts_ms", "seq"], lag=F.struct("ts_ms", "failed", "ip"), steps=RUN - 1
     )
     before = [F.col(f"lag_{i}") for i in range(1, RUN)]
     locks = F.col("failed") & (F.col("ts_ms") - before[-1]["ts_ms"] <= WITHIN_MS)
@@ -151,7 +151,7 @@ def sequence_repeat_full(spark: SparkSession, base_dir: str) -> DataFrame:
 def login_fail_warnings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The failed-login job as written: late rows dropped, repeated three-failure pattern, one warning per match."""
     raw = _logins(spark, base_dir)
-    p = repeated_fail_runs(on_time_logins(raw), layout=scan_layout(raw, ["user_id"], "ts_ms"))
+    p = repeated_fail_runs(on_time_logins(raw), layout=scan_layout(raw, ["user_id"], ["ts_ms", "seq"]))
     return p.select(
         "user_id", F.col("step1_ts").alias("first_ts_ms"), F.col("step2_ts").alias("second_ts_ms"),
         F.col("step3_ts").alias("third_ts_ms"),

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from tributary.functions.records import parse_sensor_line
 from tributary.operators.alerts import alert_message, rising_alerts, with_channels
-from tributary.operators.lateness import collapse_copies, is_late, watermark_by_seq
+from tributary.operators.lateness import collapse_copies, expand_copies, is_late, watermark_by_seq
 from tributary.operators.ordered import order_buckets
 from tributary.session import run_dir
 from tributary.sinks.files import write_by_channel, write_delimited
 from tributary.sources.files import read_lines
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_table, stream_table
+from tributary.streaming.jobs import finish_timers, land, wait
+from tributary.streaming.sensors import alert_rows, pass_on
 
 ALERT_DELAY_S = 10  # a rise not ended within this many seconds alerts
 DISORDER_MS = 2_000  # tolerated disorder of sensor event time
@@ -103,24 +105,36 @@ def side_output(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def water_level_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rising-level alerts of the sensor job: sensor id and alert time."""
-    a = rising_alerts(readings_of(_lines(spark, base_dir)), "id", "vc", "ts_s", "seq", ALERT_DELAY_S)
-    return a.select("id", F.col("alert_ts").alias("alert_ts_s"))
+    """The sensor job on a finite stream of lines: sensor id and time of every rising-level alert.
+
+    The stream is read once: readings go to channel ``main`` and rejected lines
+    to ``quarantine``. The alerts come from the readings as written, in their
+    order of delivery, and go to an output of their own.
+    """
+    return run_sensor_job(stream_table(spark, base_dir, "sensor_lines"), run_dir(spark, "water_level_alerts"))
+
 
+def run_sensor_job(lines: DataFrame, out: str) -> DataFrame:
+    """Write readings and rejected lines below ``out/lines`` and alerts to ``out/alerts``, a new folder; returns the alerts."""
+    spark = lines.sparkSession
+    wait(pass_on(lines, out))
+    readings = spark.read.parquet(f"{out}/lines").filter("channel = 'main'")
+    alerts = rising_alerts(readings, "id", "vc", "ts_s", "seq", ALERT_DELAY_S)
+    alerts.select("id", F.col("alert_ts").alias("alert_ts_s"), alert_message("id").alias("message")).write.parquet(f"{out}/alerts")
+    return spark.read.parquet(f"{out}/alerts").select("id", "alert_ts_s")
 
-def rising_alert_wallclock(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rising-level alerts timed by the wall clock at which the readings are processed.
 
-    Deadlines are arrival time + 10 s. Read as one table, every reading arrives
-    at the same instant, so only runs that no later reading ends raise an alert
-    (at arrival + 10 s); run as a stream, each micro-batch's readings arrive at
-    that batch's time.
+def rising_alert_wallclock(spark: SparkSession, base_dir: str, delay_s: int = ALERT_DELAY_S) -> DataFrame:
+    """Sensors whose level had risen for 10 s of wall-clock time without falling, and when.
+
+    The readings are streamed; a reading's time is the machine clock at its
+    arrival. Runs still open when the input ends alert once their time is up.
     """
-    readings = readings_of(_lines(spark, base_dir)).withColumn(
-        "arrival_s", F.unix_seconds(F.current_timestamp())
-    )
-    a = rising_alerts(readings, "id", "vc", "arrival_s", "seq", ALERT_DELAY_S)
-    return a.select("id", "start_seq", F.col("alert_ts").alias("alert_ts_s"))
+    out = run_dir(spark, "rising_alert_wallclock")
+    alerts = alert_rows(stream_table(spark, base_dir, "sensor_lines"), delay_s, by_clock=True)
+    # deadlines count from the start of a second and are passed, not only reached
+    finish_timers(land(alerts, f"{out}/table", f"{out}/checkpoint", {"processingTime": "1 second"}), delay_s * 1000 + 1)
+    return spark.read.parquet(f"{out}/table").select("id", "alert_ts_s")
 
 
 def _bounded_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,9 +147,8 @@ def _bounded_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
 def watermark_bounded(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings still late with 2 s of disorder tolerated (copies kept)."""
     wm = _bounded_watermark(spark, base_dir).filter(is_late("ts_ms", "watermark_ms"))
-    # one row per copy of a late reading
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("_copy")
-    return wm.select("seq", "id", "ts_s", "watermark_ms", copies).drop("_copy")
+    numbered = wm.withColumn("_one", F.lit(1).cast("long"))
+    return expand_copies(numbered, "_one", "copies", "_copy", ["seq", "id", "ts_s", "watermark_ms"]).drop("_copy")
 
 
 def sensor_late_share(spark: SparkSession, base_dir: str) -> DataFrame:

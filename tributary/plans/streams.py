@@ -4,7 +4,8 @@ Each job streams a table's Parquet files as its source (landed message-log
 records are in the shape of Spark's Kafka source, so a live topic from
 :func:`tributary.sources.kafka.stream_topic` drops in unchanged), runs with an
 ``availableNow`` trigger, and returns what its sink holds afterwards. Output
-and checkpoint go to a fresh folder below the session's shared folder.
+and checkpoint go to the folder ``out``, where a later run goes on with what is
+new, or by default to a fresh folder below the session's shared folder.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 
 from tributary.plans.logins import FIELDS as LOGIN_FIELDS
 from tributary.session import run_dir
+from tributary.sinks.records import LOAD_ROW_SEP
 from tributary.sources.kafka import decode_records, utf8_text
 from tributary.sources.tables import stream_table
 from tributary.streaming.jobs import (
     disk_state,
     land,
     load_batches,
+    loaded_records,
     merge_new_rows,
     read_current,
     read_loaded,
@@ -32,9 +35,9 @@ RAW_LINES_TOPIC = "raw-lines"  # the topic of short text lines
 ONCE = {"availableNow": True}
 
 
-def topic_landing(spark: SparkSession, base_dir: str, trigger: dict | None = None) -> DataFrame:
+def topic_landing(spark: SparkSession, base_dir: str, trigger: dict | None = None, out: str | None = None) -> DataFrame:
     """Land every record with its coordinates and decoded key and value (append, resumable)."""
-    out = run_dir(spark, "topic_landing")
+    out = out or run_dir(spark, "topic_landing")
     rows = decode_records(stream_table(spark, base_dir, "topic_records")).select(
         "topic", "partition", "offset", "key", "value"
     )
@@ -42,18 +45,18 @@ def topic_landing(spark: SparkSession, base_dir: str, trigger: dict | None = Non
     return spark.read.parquet(f"{out}/table")
 
 
-def topic_exactly_once_landing(spark: SparkSession, base_dir: str, trigger: dict | None = None) -> DataFrame:
+def topic_exactly_once_landing(spark: SparkSession, base_dir: str, trigger: dict | None = None, out: str | None = None) -> DataFrame:
     """Land records merged on (topic, partition, offset): each coordinate once, reruns add nothing."""
-    out = run_dir(spark, "topic_exactly_once_landing")
+    out = out or run_dir(spark, "topic_exactly_once_landing")
     rows = decode_records(stream_table(spark, base_dir, "topic_records"))
     keys = ["topic", "partition", "offset"]
-    wait(merge_new_rows(rows, keys, f"{out}/table", f"{out}/checkpoint", trigger or ONCE))
+    wait(merge_new_rows(rows, keys, f"{out}/table", f"{out}/checkpoint", trigger or ONCE, growing="offset"))
     return spark.read.parquet(f"{out}/table").select("topic", "partition", "offset", "timestamp", "key", "value")
 
 
-def kafka_resumable_line_count(spark: SparkSession, base_dir: str, trigger: dict | None = None) -> DataFrame:
+def kafka_resumable_line_count(spark: SparkSession, base_dir: str, trigger: dict | None = None, out: str | None = None) -> DataFrame:
     """Running count of each whole value of the raw-lines topic, state on disk, resumable."""
-    out = run_dir(spark, "kafka_resumable_line_count")
+    out = out or run_dir(spark, "kafka_resumable_line_count")
     recs = stream_table(spark, base_dir, "topic_records")
     values = recs.filter(F.col("topic") == RAW_LINES_TOPIC).select(utf8_text("value").alias("value"))
     counts = running_line_counts(values)
@@ -63,28 +66,27 @@ def kafka_resumable_line_count(spark: SparkSession, base_dir: str, trigger: dict
     return spark.read.parquet(f"{out}/table")
 
 
-def kafka_to_warehouse(spark: SparkSession, base_dir: str, trigger: dict | None = None) -> DataFrame:
+def kafka_to_warehouse(spark: SparkSession, base_dir: str, trigger: dict | None = None, out: str | None = None) -> DataFrame:
     """Load the raw-lines values batch by batch in the stream-load format; returns the loaded table."""
-    out = run_dir(spark, "kafka_to_warehouse")
+    out = out or run_dir(spark, "kafka_to_warehouse")
     recs = stream_table(spark, base_dir, "topic_records")
     values = recs.filter(F.col("topic") == RAW_LINES_TOPIC).select(utf8_text("value").alias("value"))
     wait(load_batches(values, ["value"], f"{out}/loads", f"{out}/checkpoint", trigger or ONCE))
     return read_loaded(spark, f"{out}/loads", ["value"])
 
 
-def warehouse_load(spark: SparkSession, base_dir: str, trigger: dict | None = None) -> DataFrame:
+def warehouse_load(spark: SparkSession, base_dir: str, trigger: dict | None = None, out: str | None = None) -> DataFrame:
     """Load every login row in the stream-load format; returns each loaded record (0x02 included)."""
-    out = run_dir(spark, "warehouse_load")
+    out = out or run_dir(spark, "warehouse_load")
     logins = stream_table(spark, base_dir, "login_events")
     wait(load_batches(logins, LOGIN_FIELDS, f"{out}/loads", f"{out}/checkpoint", trigger or ONCE))
-    body = spark.read.option("lineSep", "\x02").text(f"{out}/loads")
-    return body.select(F.concat("value", F.lit("\x02")).alias("record"))
+    return loaded_records(spark, f"{out}/loads").select(F.concat("value", F.lit(LOAD_ROW_SEP)).alias("record"))
 
 
-def resumable_count(spark: SparkSession, base_dir: str, trigger: dict | None = None) -> DataFrame:
+def resumable_count(spark: SparkSession, base_dir: str, trigger: dict | None = None, out: str | None = None) -> DataFrame:
     """Clicks per URL as a resumable stream, kept current in an upserted table."""
-    out = run_dir(spark, "resumable_count")
+    out = out or run_dir(spark, "resumable_count")
     clicks = stream_table(spark, base_dir, "page_views")
     counts = clicks.groupBy("url").agg(F.count(F.lit(1)).alias("count"))
-    wait(upsert_changes(counts, f"{out}/table", f"{out}/checkpoint", trigger or ONCE))
+    wait(upsert_changes(counts, ["url"], f"{out}/table", f"{out}/checkpoint", trigger or ONCE))
     return read_current(spark, f"{out}/table", ["url"])

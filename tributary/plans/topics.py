@@ -10,13 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.operators.ordered import keyed_scan
-from tributary.operators.words import word_count
 from tributary.sources.kafka import decode_records, topic_values, utf8_text
 from tributary.sources.tables import read_table
 
 RAW_LINES_TOPIC = "raw-lines"  # the topic of short text lines
-COORDINATES = ["topic", "partition", "offset"]
 
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,44 +50,3 @@ def relay_records(records: DataFrame, topic: str = RAW_LINES_TOPIC) -> DataFrame
 def kafka_topic_relay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every raw-lines record as republished to a second topic (null key, value as text)."""
     return relay_records(_records(spark, base_dir))
-
-
-def topic_landing(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every record of every topic with its coordinates and decoded key and value."""
-    return decode_records(_records(spark, base_dir)).select("topic", "partition", "offset", "key", "value")
-
-
-def exactly_once(records: DataFrame) -> DataFrame:
-    """One row per log coordinate: redelivered copies merged (they are identical)."""
-    return decode_records(records.dropDuplicates(COORDINATES)).select(
-        "topic", "partition", "offset", "timestamp", "key", "value"
-    )
-
-
-def topic_exactly_once_landing(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The topic landed with each (topic, partition, offset) once."""
-    return exactly_once(_records(spark, base_dir))
-
-
-def running_value_count(records: DataFrame, topic: str = RAW_LINES_TOPIC) -> DataFrame:
-    """Every non-null decoded value of ``topic`` with its running count, in (offset, partition) order."""
-    vals = records.filter((F.col("topic") == topic) & F.col("value").isNotNull()).select(
-        "partition", "offset", utf8_text("value").alias("line")
-    )
-    return keyed_scan(vals, ["line"], ["offset", "partition"], "offset", position="count").select("line", "count")
-
-
-def kafka_resumable_line_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running count of every whole record value of the raw-lines topic (tombstones skipped)."""
-    return running_value_count(_records(spark, base_dir))
-
-
-def mixed_word_count(lines: DataFrame, records: DataFrame, topic: str = RAW_LINES_TOPIC) -> DataFrame:
-    """Word counts over text lines and the decoded values of ``topic``, merged."""
-    merged = lines.select("value").unionByName(topic_values(records, topic))
-    return word_count(merged)
-
-
-def mixed_source_word_count_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Word counts over all text lines and all raw-lines record values."""
-    return mixed_word_count(read_table(spark, base_dir, "text_lines"), _records(spark, base_dir))

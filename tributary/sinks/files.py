@@ -23,7 +23,7 @@ def write_lines(df: DataFrame, path: str, line: Column | str = "value", single_f
     return path
 
 
-def write_delimited(df: DataFrame, path: str, cols: list[str], sep: str = " ", single_file: bool = True) -> str:
+def write_delimited(df: DataFrame, path: str, cols: list[str], sep: str = " ", single_file: bool = False) -> str:
     """Headerless delimited rows (fields joined by ``sep``, rows by a newline) into ``path``."""
     return write_lines(df, path, delimited_record(cols, sep, ""), single_file=single_file)
 
@@ -34,8 +34,11 @@ def write_by_channel(df: DataFrame, path: str, channel: str = "channel") -> str:
     return path
 
 
-def part_folders(spark: SparkSession, path: str) -> list[str]:
-    """The sub-folders of ``path`` that hold committed output (none if ``path`` does not exist)."""
+def part_folders(spark: SparkSession, path: str, complete: bool = False) -> list[str]:
+    """The sub-folders of ``path`` that hold output (none if ``path`` does not exist).
+
+    ``complete`` leaves out those whose writing has not ended.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -44,6 +47,8 @@ def part_folders(spark: SparkSession, path: str) -> list[str]:
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
+        if complete and not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            continue
         if st.isDirectory() and not name.startswith(("_", ".")):
             out.append(f"{path.rstrip('/')}/{name}")
     return sorted(out)

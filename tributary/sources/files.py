@@ -6,6 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Input of one micro-batch, unless a number of files is given: large enough that batches are few, small
+# enough that a batch that fails is soon read again.
+BATCH_BYTES = 256 * 2**30
+
+
+def batch_limit(max_files: int | None = None) -> dict[str, str]:
+    """Source options that bound a micro-batch by ``max_files`` files, or else by size."""
+    return {"maxFilesPerTrigger": str(max_files)} if max_files else {"maxBytesPerTrigger": str(BATCH_BYTES)}
+
+
 # Lines end at "\n" only; a "\r" inside a line is kept as text.
 LINE_SEP = "\n"
 
@@ -30,9 +40,7 @@ def stream_lines(
     with_path: bool = False,
 ) -> DataFrame:
     """Watch ``folder`` and stream the lines of every new file (each file is read once)."""
-    reader = spark.readStream.option("lineSep", LINE_SEP)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.option("lineSep", LINE_SEP).options(**batch_limit(max_files_per_trigger))
     df = reader.text(folder)
     if with_path:
         from pyspark.sql import functions as F

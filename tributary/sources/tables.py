@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tributary.sources.files import batch_limit
+
 SCHEMAS: dict[str, T.StructType] = {
     # one click on a web page; seq is the delivery order
     "page_views": T.StructType(
@@ -88,7 +90,4 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     path = table_path(base_dir, name)
     if _is_file(spark, path):
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(max_files_per_trigger)).parquet(path)

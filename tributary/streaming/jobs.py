@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tributary.functions.text import render_pair, words
 from tributary.functions.timefn import event_time
+from tributary.operators.lateness import expand_copies
 from tributary.operators.windows import top_n_per_group
 from tributary.sinks.files import part_folders
-from tributary.streaming.state import consecutive_failures, count_occurrences, follow_up_timers
+from tributary.streaming.state import clock_follow_ups, consecutive_failures, count_keys, follow_up_timers, number_on
 from tributary.sinks.records import LOAD_COLUMN_SEP, LOAD_NULL, LOAD_ROW_SEP, delimited_record
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -102,19 +104,41 @@ def write_batches(
 
 
 def upsert_changes(
-    stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+    stream: DataFrame, keys: Sequence[str], path: str, checkpoint: str, trigger: dict | None = None, snapshot_every: int = 50
 ) -> StreamingQuery:
-    """Keep a keyed table current from an update-mode aggregate: each batch's changed rows are stored
-    under its batch id; :func:`read_current` gives the latest row per key."""
+    """Keep a keyed table current from an update-mode aggregate; :func:`read_current` gives the latest row per key.
+
+    Each batch's changed rows are stored under its batch id. Every
+    ``snapshot_every`` batches the whole table is stored too, so that readers
+    need the last snapshot and the changes since, however long the job runs.
+    """
+    spark = stream.sparkSession
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+        batch.write.mode("overwrite").parquet(batch_folder(f"{path}/changes", batch_id))
+        if (batch_id + 1) % snapshot_every == 0:
+            table = read_current(spark, path, keys, before=batch_id)
+            table.write.mode("overwrite").parquet(batch_folder(f"{path}/snapshots", batch_id))
 
     return write_batches(stream, checkpoint, write, trigger, mode="update")
 
 
-def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current table of an upserted changelog: for each key, its row from the latest batch."""
-    changes = spark.read.parquet(path)
+def _batch_of(folder: str) -> int:
+    return int(folder.rsplit("=", 1)[1])
+
+
+def read_current(spark: SparkSession, path: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    """The current table of :func:`upsert_changes`: for each key, its row from the latest batch.
+
+    ``before`` leaves out snapshots from that batch on.
+    """
+    snapshots = [f for f in part_folders(spark, f"{path}/snapshots", complete=True) if before is None or _batch_of(f) < before]
+    last = max(snapshots, key=_batch_of, default=None)
+    since = [f for f in part_folders(spark, f"{path}/changes") if last is None or _batch_of(f) > _batch_of(last)]
+    parts = [spark.read.option("basePath", f"{path}/changes").parquet(*since)] if since else []
+    if last:
+        parts.append(spark.read.option("basePath", f"{path}/snapshots").parquet(last))
+    changes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return changes.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -125,17 +149,20 @@ def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFra
 def running_counts(stream: DataFrame, key: Column | str) -> DataFrame:
     """Every row of ``stream`` with the running count of its key: a key seen n times gives 1..n.
 
-    Keyed state holds one total per key; only the key column crosses to Python.
+    Each task counts its keys first, so that a frequent key sends few rows to
+    its state, which holds one total per key. The state gives the first and last
+    of a key's new numbers; these are spread over tasks, then written out.
     """
     k = F.col(key) if isinstance(key, str) else key
-    keyed = stream.select(k.alias("key"))
-    return keyed.groupBy("key").applyInPandasWithState(
-        count_occurrences,
-        outputStructType="key string, count long",
+    partial = stream.select(k.alias("key")).mapInArrow(count_keys, "key string, n long")
+    numbers = partial.groupBy("key").applyInPandasWithState(
+        number_on,
+        outputStructType="key string, first long, last long",
         stateStructType="total long",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    return expand_copies(numbers, "first", "last", "count", ["key"])
 
 
 def running_word_counts(lines: DataFrame, text: str = "value") -> DataFrame:
@@ -170,21 +197,35 @@ def write_counts_and_lines(stream: DataFrame, path: str, checkpoint: str, key: s
 def load_batches(stream: DataFrame, columns: Sequence[str], path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Load a stream batch by batch in the warehouse stream-load format (0x01 / 0x02, ``\\N`` null).
 
-    Each batch's body goes to the folder of its batch id; a replayed batch
-    replaces its own body, so it adds no rows.
+    Each batch's body goes to the folder of its batch id, part ``rows``; a
+    replayed batch replaces its own body, so it adds no rows. Rows the format
+    cannot hold (a separator inside a value, or the text ``\\N``) go to part
+    ``rejected`` as JSON.
     """
+    values = [F.col(c).cast("string") for c in columns]
+    clashes = [v.contains(LOAD_COLUMN_SEP) | v.contains(LOAD_ROW_SEP) | (v == LOAD_NULL) for v in values]
+    rejected = F.array_contains(F.array(*(F.coalesce(c, F.lit(False)) for c in clashes)), True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # the text writer ends every record with the 0x02 row separator
-        body = batch.select(delimited_record(list(columns), LOAD_COLUMN_SEP, LOAD_NULL).alias("value"))
-        body.write.mode("overwrite").option("lineSep", LOAD_ROW_SEP).text(batch_folder(path, batch_id))
+        record = delimited_record(list(columns), LOAD_COLUMN_SEP, LOAD_NULL)
+        body = batch.select(
+            F.when(rejected, F.to_json(F.struct(*columns))).otherwise(record).alias("value"),
+            F.when(rejected, "rejected").otherwise("rows").alias("part"),
+        )
+        body.write.mode("overwrite").partitionBy("part").option("lineSep", LOAD_ROW_SEP).text(batch_folder(path, batch_id))
 
     return write_batches(stream, checkpoint, write, trigger or {"processingTime": "10 seconds"})
 
 
+def loaded_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every loaded record as text, without its row separator."""
+    return spark.read.option("lineSep", LOAD_ROW_SEP).text(path).filter("part = 'rows'").select("value")
+
+
 def read_loaded(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The rows of every loaded batch, decoded from the stream-load format (``\\N`` back to null)."""
-    recs = spark.read.option("lineSep", LOAD_ROW_SEP).text(path)
+    recs = loaded_records(spark, path)
     parts = F.split(F.col("value"), LOAD_COLUMN_SEP, -1)
     cols = []
     for i, c in enumerate(columns):
@@ -195,12 +236,16 @@ def read_loaded(spark: SparkSession, path: str, columns: Sequence[str]) -> DataF
 
 # --- merge into a keyed table ----------------------------------------------------------------
 
-def merge_new_rows(stream: DataFrame, keys: Sequence[str], path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def merge_new_rows(
+    stream: DataFrame, keys: Sequence[str], path: str, checkpoint: str, trigger: dict | None = None, growing: str | None = None
+) -> StreamingQuery:
     """Append only rows whose ``keys`` are not yet in the table under ``path``.
 
     Each batch is de-duplicated on ``keys`` and anti-joined with what earlier
     batches stored; a replayed batch replaces its own folder and is compared
-    with the other batches only, so reruns and restarts add nothing.
+    with the other batches only, so reruns and restarts add nothing. ``growing``
+    names a key column that rises as rows arrive, such as a log offset: then only
+    stored rows within the batch's own span of it are read.
     """
     spark = stream.sparkSession
     keys = list(keys)
@@ -210,6 +255,9 @@ def merge_new_rows(stream: DataFrame, keys: Sequence[str], path: str, checkpoint
         earlier = [f for f in part_folders(spark, path) if f != batch_folder(path, batch_id)]
         if earlier:
             stored = spark.read.option("basePath", path).parquet(*earlier).select(*keys)
+            if growing:
+                span = batch.agg(F.min(growing).alias("lo"), F.max(growing).alias("hi")).first()
+                stored = stored.filter(F.col(growing).between(span["lo"], span["hi"]))
             fresh = fresh.join(stored, keys, "left_anti")
         fresh.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
@@ -280,6 +328,45 @@ def stream_event_timers(clicks: DataFrame, key: str = "user", ts_ms: str = "ts_m
     )
 
 
+def stream_clock_timers(rows: DataFrame, seq: str = "seq", delay_ms: int = 10_000, groups: int = 1024) -> DataFrame:
+    """Every row's arrival by the machine clock, and its follow-up ``delay_ms`` later, on a stream.
+
+    Output (kind, seq, arrival_ms, clock_ms): ``event`` rows at once, ``timer``
+    rows by the first batch that starts after the delay. Rows wait in ``groups``
+    groups by hash, so no user's rows wait in one place. Needs a trigger that goes on
+    without new input (see :func:`finish_timers`).
+    """
+    # as text, so that nulls and large numbers pass through pandas unchanged
+    keyed = rows.select(F.pmod(F.xxhash64(seq), F.lit(groups)).alias("g"), F.col(seq).cast("string").alias("seq"))
+    timed = keyed.groupBy("g").applyInPandasWithState(
+        clock_follow_ups(delay_ms),
+        outputStructType="kind string, seq string, arrival_ms long, clock_ms long",
+        stateStructType="seqs array<string>, arrivals array<long>",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
+    )
+    return timed.withColumn("seq", F.col("seq").cast(rows.schema[seq].dataType))
+
+
+def finish_timers(query: StreamingQuery, delay_ms: int) -> None:
+    """Let a query with wall-clock timers read all its input and fire its timers, then stop it.
+
+    All timers have fired once a batch without input started ``delay_ms`` after the last batch with input ended.
+    """
+    fired, due = False, None
+    while not fired:
+        if query.awaitTermination(1):
+            raise RuntimeError(f"streaming query ended early: {query.exception()}")
+        for p in query.recentProgress:
+            started = datetime.fromisoformat(p["timestamp"])
+            if p["numInputRows"]:
+                due = started + timedelta(milliseconds=p["durationMs"]["triggerExecution"] + delay_ms)
+                fired = False
+            elif due is None or started > due:
+                fired = True
+    query.stop()
+
+
 def stream_fail_runs(logins: DataFrame, run: int = 3, fail: str = "fail", delay: str = "1 millisecond") -> DataFrame:
     """Every ``run`` consecutive login events of a user that are all failures, on a stream.
 

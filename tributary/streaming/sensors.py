@@ -36,35 +36,37 @@ def line_rows(lines: DataFrame) -> DataFrame:
 
 
 def alert_rows(lines: DataFrame, delay_s: int = 10, disorder: str = "2 seconds",
-               message: str = ": level has risen for 10 s without falling") -> DataFrame:
-    """Rising-level alerts from a stream of (seq, line)."""
+               message: str = ": level has risen for 10 s without falling", by_clock: bool = False) -> DataFrame:
+    """Rising-level alerts from a stream of (seq, line), timed by the readings or, with ``by_clock``, by their arrival."""
     readings = line_rows(lines).filter("channel = 'main'").select("seq", "id", "ts_s", "vc")
-    return (
-        readings.withColumn("event_time", F.timestamp_seconds("ts_s"))
-        .withWatermark("event_time", disorder)
-        .groupBy("id")
-        .applyInPandasWithState(
-            rising_runs(delay_s, message),
-            outputStructType=ALERTS,
-            stateStructType=STATE,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
+    if not by_clock:
+        readings = readings.withColumn("event_time", F.timestamp_seconds("ts_s")).withWatermark("event_time", disorder)
+    return readings.groupBy("id").applyInPandasWithState(
+        rising_runs(delay_s, message, by_clock),
+        outputStructType=ALERTS,
+        stateStructType=STATE,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.ProcessingTimeTimeout if by_clock else GroupStateTimeout.EventTimeTimeout,
     )
 
 
-def start(lines: DataFrame, out: str, trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start both queries: readings and rejected lines under ``out/lines``, by channel, and alerts under ``out/alerts``."""
+def pass_on(lines: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write each line once below ``out/lines``: readings to channel ``main``, rejected lines to ``quarantine``."""
 
     def write_lines(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("channel").parquet(batch_folder(f"{out}/lines", batch_id))
 
+    return write_batches(line_rows(lines), f"{out}/checkpoint/lines", write_lines, trigger)
+
+
+def start(lines: DataFrame, out: str, trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start both queries: readings and rejected lines under ``out/lines``, by channel, and alerts under ``out/alerts``."""
+
     def write_alerts(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_folder(f"{out}/alerts", batch_id))
 
-    q1 = write_batches(line_rows(lines), f"{out}/checkpoint/lines", write_lines, trigger)
-    q2 = write_batches(alert_rows(lines), f"{out}/checkpoint/alerts", write_alerts, trigger)
-    return q1, q2
+    alerts = write_batches(alert_rows(lines), f"{out}/checkpoint/alerts", write_alerts, trigger)
+    return pass_on(lines, out, trigger), alerts
 
 
 def run(spark: SparkSession, lines: DataFrame, out: str, trigger: dict | None = None) -> DataFrame:

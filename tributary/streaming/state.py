@@ -1,7 +1,7 @@
 """Per-key state functions that run in Python workers.
 
 This module is pickled by value (see ``register_pickle_by_value`` below), so
-executors need pandas but not this package installed.
+executors need pandas and pyarrow but not this package installed.
 """
 
 from __future__ import annotations
@@ -10,19 +10,42 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
 
-def count_occurrences(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Number a key's rows on from the total kept in its state: n new rows get total+1..total+n."""
+HELD_BYTES = 64 * 2**20  # distinct keys and counts a task holds before it passes them on
+
+
+def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct key (the only column) of a task's rows with its count ``n``; a key may come more than once."""
+    held, size = [], 0
+    for batch in batches:
+        counts = batch.column(0).value_counts()
+        held.append(pa.table({"key": counts.field(0), "n": counts.field(1)}))
+        size += held[-1].nbytes
+        if size > HELD_BYTES:
+            merged = _merge_counts(held)
+            held, size = [merged], merged.nbytes
+            if size > HELD_BYTES // 2:
+                yield from merged.to_batches()
+                held, size = [], 0
+    if held:
+        yield from _merge_counts(held).to_batches()
+
+
+def _merge_counts(tables: list[pa.Table]) -> pa.Table:
+    merged = pa.concat_tables(tables).group_by("key").aggregate([("n", "sum")])
+    return merged.select(["key", "n_sum"]).rename_columns(["key", "n"])
+
+
+def number_on(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Number a key's new rows on from the total in its state: the first and last of their numbers."""
     total = state.get[0] if state.exists else 0
-    for pdf in batches:
-        n = len(pdf)
-        if n:
-            yield pd.DataFrame({"key": [key[0]] * n, "count": range(total + 1, total + n + 1)})
-            total += n
-    state.update((total,))
+    new = sum(int(pdf["n"].sum()) for pdf in batches)
+    state.update((total + new,))
+    yield pd.DataFrame({"key": [key[0]], "first": [total + 1], "last": [total + new]})
 
 
 INT_MIN = -(2**31)
@@ -36,7 +59,7 @@ def in_order(batches: Iterator[pd.DataFrame], by: list[str]) -> pd.DataFrame:
     return pd.concat(list(batches), ignore_index=True).sort_values(by, kind="stable")
 
 
-def rising_runs(delay_s: int, message: str):
+def rising_runs(delay_s: int, message: str, by_clock: bool = False):
     """Per-sensor state function: alert on rising runs.
 
     State per sensor: last level, whether a rising run is open, its first
@@ -44,6 +67,7 @@ def rising_runs(delay_s: int, message: str):
     rise, ends on the next flat or falling reading (alerting then if that
     reading came after the deadline) and alerts when event time passes its
     deadline; it alerts at most once. Output: (id, alert_ts_s, message).
+    With ``by_clock`` a reading's time is the machine clock at its arrival.
     """
 
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -61,7 +85,9 @@ def rising_runs(delay_s: int, message: str):
             yield _alert_rows(sid, alerts, message)
             return
         pdf = in_order(batches, ["seq"])
-        for seq, ts_s, vc in zip(pdf["seq"], pdf["ts_s"], pdf["vc"]):
+        now_ms = state.getCurrentProcessingTimeMs() if by_clock else state.getCurrentWatermarkMs()
+        times = [now_ms // 1000] * len(pdf) if by_clock else pdf["ts_s"]
+        for seq, ts_s, vc in zip(pdf["seq"], times, pdf["vc"]):
             rise = vc > (INT_MIN if last is None else last)
             if rise and not is_open:
                 is_open, start_seq, start_ts, fired = True, int(seq), int(ts_s), False
@@ -72,7 +98,9 @@ def rising_runs(delay_s: int, message: str):
             last = int(vc)
         if is_open and not fired:
             deadline_ms = (start_ts + delay_s) * 1000 + 1
-            if deadline_ms > state.getCurrentWatermarkMs():
+            if by_clock:
+                state.setTimeoutDuration(max(1, deadline_ms - now_ms))
+            elif deadline_ms > now_ms:
                 state.setTimeoutTimestamp(deadline_ms)
             else:
                 # event time has already passed the deadline
@@ -115,6 +143,37 @@ def follow_up_timers(delay_ms: int):
     return fn
 
 
+def clock_follow_ups(delay_ms: int):
+    """Per-group state function: note each row's arrival by the machine clock, and follow it up ``delay_ms`` later.
+
+    State holds the rows not followed up yet. Output: (kind, seq, arrival_ms,
+    clock_ms), ``kind`` being ``event`` on arrival and ``timer`` on the follow-up.
+    """
+
+    def rows(kind: str, pending: pd.DataFrame, now: int) -> pd.DataFrame:
+        return pending.assign(kind=kind, clock_ms=now)[["kind", "seq", "arrival_ms", "clock_ms"]]
+
+    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        now = state.getCurrentProcessingTimeMs()
+        seqs, arrivals = state.get if state.exists else ([], [])
+        pending = pd.DataFrame({"seq": pd.Series(seqs, dtype=object), "arrival_ms": pd.Series(arrivals, dtype="int64")})
+        if not state.hasTimedOut:
+            for pdf in batches:
+                new = pdf[["seq"]].assign(arrival_ms=now)
+                yield rows("event", new, now)
+                pending = pd.concat([pending, new], ignore_index=True)
+        due = pending["arrival_ms"] + delay_ms <= now
+        yield rows("timer", pending[due], now)
+        pending = pending[~due]
+        if len(pending):
+            state.update((pending["seq"].tolist(), pending["arrival_ms"].tolist()))
+            state.setTimeoutDuration(max(1, int(pending["arrival_ms"].min()) + delay_ms - now))
+        else:
+            state.remove()
+
+    return fn
+
+
 def consecutive_failures(run: int, fail: str):
     """Per-user state function: emit every ``run`` consecutive events whose type is exactly ``fail``.
 

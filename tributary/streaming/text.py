@@ -63,7 +63,7 @@ def word_totals(lines: DataFrame, text: str = "value") -> DataFrame:
 def upsert_word_counts(spark: SparkSession, folder: str, out: str, trigger: dict | None = None, max_files: int | None = None) -> DataFrame:
     """Keep a table of current word counts, upserting each batch's changed words; returns the table."""
     counts = word_totals(_lines(spark, folder, max_files))
-    wait(upsert_changes(counts, f"{out}/table", f"{out}/checkpoint", trigger or ONCE))
+    wait(upsert_changes(counts, ["word"], f"{out}/table", f"{out}/checkpoint", trigger or ONCE))
     return read_current(spark, f"{out}/table", ["word"])
 
 
@@ -86,5 +86,5 @@ def watch_mixed_word_counts(spark: SparkSession, folder: str, records: DataFrame
     """Word counts over the watched folder's lines and a topic's values (nulls skipped), kept current."""
     merged = merged_lines(_lines(spark, folder, None), records, topic)
     counts = word_totals(merged)
-    wait(upsert_changes(counts, f"{out}/table", f"{out}/checkpoint", trigger or ONCE))
+    wait(upsert_changes(counts, ["word"], f"{out}/table", f"{out}/checkpoint", trigger or ONCE))
     return read_current(spark, f"{out}/table", ["word"])
