@@ -54,6 +54,15 @@ def test_values_relay_and_load_keep_every_value(spark, odd):
     assert Counter(r.value for r in streams.kafka_to_warehouse(spark, odd).collect()) == want
 
 
+def test_jobs_over_empty_tables_return_no_rows(spark, scratch):
+    from tributary.plans import sensors
+
+    for name in ("topic_records", "login_events", "sensor_lines"):
+        write_table(spark, scratch, name, [])
+    for job in (streams.kafka_to_warehouse, streams.warehouse_load, sensors.water_level_alerts):
+        assert job(spark, scratch).collect() == []
+
+
 def test_running_value_counts_run_one_to_n(spark, odd):
     totals = Counter(v for v in _raw_values(spark, odd) if v is not None)
     got = Counter(map(tuple, streams.kafka_resumable_line_count(spark, odd).select("line", "count").collect()))

@@ -21,7 +21,7 @@ from tributary.sinks.files import write_by_channel, write_delimited
 from tributary.sources.files import read_lines
 from tributary.sources.tables import read_table, stream_table
 from tributary.streaming.jobs import finish_timers, land, wait
-from tributary.streaming.sensors import alert_rows, pass_on
+from tributary.streaming.sensors import alert_rows, line_rows, pass_on
 
 ALERT_DELAY_S = 10  # a rise not ended within this many seconds alerts
 DISORDER_MS = 2_000  # tolerated disorder of sensor event time
@@ -118,7 +118,7 @@ def run_sensor_job(lines: DataFrame, out: str) -> DataFrame:
     """Write readings and rejected lines below ``out/lines`` and alerts to ``out/alerts``, a new folder; returns the alerts."""
     spark = lines.sparkSession
     wait(pass_on(lines, out))
-    readings = spark.read.parquet(f"{out}/lines").filter("channel = 'main'")
+    readings = spark.read.schema(line_rows(lines).schema).parquet(f"{out}/lines").filter("channel = 'main'")
     alerts = rising_alerts(readings, "id", "vc", "ts_s", "seq", ALERT_DELAY_S)
     alerts.select("id", F.col("alert_ts").alias("alert_ts_s"), alert_message("id").alias("message")).write.parquet(f"{out}/alerts")
     return spark.read.parquet(f"{out}/alerts").select("id", "alert_ts_s")

@@ -220,7 +220,9 @@ def load_batches(stream: DataFrame, columns: Sequence[str], path: str, checkpoin
 
 def loaded_records(spark: SparkSession, path: str) -> DataFrame:
     """Every loaded record as text, without its row separator."""
-    return spark.read.option("lineSep", LOAD_ROW_SEP).text(path).filter("part = 'rows'").select("value")
+    records = spark.read.option("lineSep", LOAD_ROW_SEP).option("recursiveFileLookup", "true").text(path)
+    # by path: batches without rows have no folder from which a column could come
+    return records.filter(F.col("_metadata.file_path").contains("/part=rows/")).select("value")
 
 
 def read_loaded(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
