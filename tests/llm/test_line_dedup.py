@@ -19,7 +19,6 @@ def brute(docs, min_words):
                 if run in seen:
                     gone.update(x[:2] for x in lines[a : b + 1])
                 seen.add(run)
-                break
     return {d: [x for x in ((i, line) for i, line in enumerate((text or "").split("\n"))) if (d, x[0]) not in gone] for d, text in docs}
 
 
@@ -44,6 +43,14 @@ def test_equals_brute_force(spark):
         assert r.deleted_lines or r.text == (r.row.body or "")
 
 
+def test_deletes_short_lines_at_both_ends_of_a_run(spark):
+    lines = [" ".join(f"{name}{i}" for i in range(n)) for name, n in [("a", 15), ("b", 80), ("c", 20), ("d", 15)]]
+    passage = "\n".join(lines)
+    table = spark.createDataFrame([(1, passage), (2, f"before\n{passage}\nafter"), (3, passage)], "doc_id long, text string")
+    got = {r.row.doc_id: (r.text, r.deleted_lines) for r in delete_repeated_runs(table).collect()}
+    assert got == {1: (passage, 0), 2: ("before\nafter", 4), 3: ("", 4)}
+
+
 def test_equal_rows_and_empty_table(spark):
     table = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c")], "doc_id long, text string")
     texts = sorted((r.row.doc_id or 0, r.text) for r in delete_repeated_runs(table, min_words=3).collect())

@@ -1,10 +1,10 @@
 """Delete runs of lines that an earlier document, or the same one, already holds.
 
-A run counts from ``min_words`` words on. Any such run contains a window: the fewest lines from one line on
-that have so many words. Every window marks the line with its smallest hash as a fingerprint, so two copies of
-a run always share one (winnowing). Where fingerprints meet at two or more positions, the matches are extended
-both ways, window by window, and each window is deleted everywhere but at its first position, in the order
-of document ids and lines.
+A run counts from ``min_words`` words on. Any such run is covered by windows: the fewest lines from one line on,
+or up to one line, that have so many words. Every window of the first kind marks the line with its smallest hash
+as a fingerprint, so two copies of a run always share one (winnowing). Where fingerprints meet at two or more
+positions, the matches are extended both ways, window by window, to the first and last line of the run, and each
+window is deleted everywhere but at its first position, in the order of document ids and lines.
 
 Lines are compared without white space at their ends; blank lines are skipped, and deleted between deleted
 lines. Null and empty texts stay as they are. Rows that agree in id and text are one document and keep the
@@ -32,8 +32,9 @@ def windows_of(text: str, min_words: int) -> tuple[list[int], list[tuple[int, in
 
     lines = [(i, len(line.split()), xxh3_64_intdigest(line.strip())) for i, line in enumerate(text.split("\n"))]
     lines = [line for line in lines if line[1]]
-    windows, marked, end, total = [], {}, 0, 0
-    for start, (i, n, _) in enumerate(lines):
+    hashes = b"".join(h.to_bytes(8) for _, _, h in lines)
+    spans, marked, end, total = set(), {}, 0, 0
+    for start, (_, n, _) in enumerate(lines):
         while end < len(lines) and total < min_words:
             total += lines[end][1]
             end += 1
@@ -41,8 +42,18 @@ def windows_of(text: str, min_words: int) -> tuple[list[int], list[tuple[int, in
             break
         inside = [h for _, _, h in lines[start:end]]
         marked[start + inside.index(min(inside))] = min(inside)
-        windows.append((_signed(xxh3_64_intdigest(b"".join(h.to_bytes(8) for h in inside))), i, lines[end - 1][0]))
+        spans.add((start, end))
         total -= n
+    # A run may go on for fewer words than a window after its last long line, so windows also end at each line.
+    start, total = 0, 0
+    for end, (_, n, _) in enumerate(lines, 1):
+        total += n
+        while total - lines[start][1] >= min_words:
+            total -= lines[start][1]
+            start += 1
+        if total >= min_words:
+            spans.add((start, end))
+    windows = [(_signed(xxh3_64_intdigest(hashes[8 * a : 8 * b])), lines[a][0], lines[b - 1][0]) for a, b in sorted(spans)]
     return [_signed(h) for h in marked.values()], windows
 
 
