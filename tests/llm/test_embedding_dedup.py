@@ -61,3 +61,13 @@ def test_links_equal_brute_force(spark, monkeypatch, block):
 
 def test_empty_table(spark):
     assert link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_audit_averages_links_to_other_vectors(spark):
+    rng = np.random.default_rng(5)
+    base = rng.standard_normal((200, 32))
+    x = np.concatenate([base, base[:10] + 0.01])
+    nodes = spark.createDataFrame([(i, 1, v.tolist(), 50 if i == 100 else 1) for i, v in enumerate(x)], "node long, part long, vector array<double>, copies long")
+    pairs = [(i, 2) for k in range(6) for i in (k, 200 + k)]
+    counts = spark.createDataFrame(pairs, "node long, linked long")
+    assert embedding_dedup._recall(nodes, counts, 0.93) == pytest.approx(0.6)

@@ -4,8 +4,8 @@ Only vectors with the same label are compared, by cosine in double precision. Th
 hyperplanes: vectors on the same side of all of them are compared, and each keeps its nearest neighbours. Each
 round then joins every vector's neighbours with each other, as neighbours of neighbours are likely close, until
 no new link appears. Links connect groups; a neighbour list can be full of links, so lists are enlarged to the
-whole group at the end, where every pair is compared. An audit counts the true links of sampled vectors; while
-too few of them were found, the search goes on from new hyperplanes.
+whole group at the end, where every pair is compared. An audit compares sampled vectors with all others; while
+too small a share of a vector's true links was found on average, the search goes on from new hyperplanes.
 
 Vectors that are null, empty, zero or hold null or non-finite components link with nothing, nor do vectors
 without a label. Equal vectors are searched for as one and link with each other. An empty table gives no rows.
@@ -29,8 +29,11 @@ CELL_VECTORS = 200
 STARTS = 4
 #: Vectors of a group that are compared with as many others in one task.
 BLOCK_VECTORS = 2000
-#: Vectors whose links are counted over the whole table, and the share of them that must be found.
+#: Vectors with links that an audit needs, vectors it compares with all at once, and at most in total.
 AUDITED = 200
+AUDIT_STEP = 2000
+AUDIT_MOST = 20_000
+#: The share of a vector's links that must be found on average.
 RECALL = 0.98
 
 _EDGES = "a long, b long, cosine double"
@@ -38,8 +41,8 @@ _EDGES = "a long, b long, cosine double"
 
 def _unit(column) -> np.ndarray:
     """Rows of equal length as unit vectors in double precision."""
-    x = np.array(column.to_pylist(), np.float64)
-    x /= np.abs(x).max(axis=1, keepdims=True)
+    x = np.array(pc.list_flatten(column), np.float64).reshape(len(column), -1)
+    x = x / np.abs(x).max(axis=1, keepdims=True)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
@@ -170,29 +173,43 @@ def _count_links(members: DataFrame, cosine: float, groups: int) -> DataFrame:
 
 
 def _recall(nodes: DataFrame, counts: DataFrame, cosine: float) -> float:
-    """The share of links found, over a bounded sample of vectors that are compared with all."""
-    sample = nodes.orderBy(F.xxhash64("node", F.lit(1))).limit(AUDITED).select("node", "part", "vector")
-    queries = [(r["part"], np.array(r["vector"])) for r in sample.collect()]
+    """The average share of a vector's links to others that was found, over sampled vectors that have any."""
+    steps = max(1, nodes.count() // AUDIT_STEP)
+    shares: list[float] = []
+    for step in range(min(steps, AUDIT_MOST // AUDIT_STEP)):
+        sample = nodes.where(F.pmod(F.xxhash64("node", F.lit(1)), F.lit(steps)) == step)
+        found = F.coalesce(F.col("linked") - F.col("copies"), F.lit(0)).alias("found")
+        queries = sample.join(counts, "node", "left").select("node", "part", "vector", found).collect()
+        true = _true_links(nodes, [(r["node"], r["part"], r["vector"]) for r in queries], cosine)
+        shares += [r["found"] / true[r["node"]] for r in queries if true.get(r["node"])]
+        if len(shares) >= AUDITED:
+            break
+    return float(np.mean(shares)) if shares else 1.0
+
+
+def _true_links(nodes: DataFrame, queries: list[tuple[int, int, list[float]]], cosine: float) -> dict[int, int]:
+    """How many vectors are close to each of some, leaving out the vector itself and its copies."""
     known = nodes.sparkSession.sparkContext.broadcast(queries)
 
     def count(batches):
-        total = 0
+        by_part: dict[int, list] = {}
+        for node, part, x in known.value:
+            by_part.setdefault(part, []).append((node, x))
+        mine = {p: (np.array([n for n, _ in q]), _unit(pa.array([x for _, x in q]))) for p, q in by_part.items()}
+        total = {p: np.zeros(len(q), np.int64) for p, q in by_part.items()}
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            part, copies = batch.column("part").to_numpy(), batch.column("copies").to_numpy()
-            vectors = batch.column("vector")
-            for own_part in np.unique(part):
-                mine = [x for p, x in known.value if p == own_part]
-                own = np.flatnonzero(part == own_part)
-                if mine:
-                    near = _unit(pa.array(mine)) @ _unit(vectors.take(pa.array(own))).T >= cosine
-                    total += int((near @ copies[own]).sum())
-        yield pa.RecordBatch.from_arrays([pa.array([total], pa.int64())], ["n"])
-
-    true = nodes.select("part", "copies", "vector").mapInArrow(count, "n long").agg(F.sum("n")).first()[0] or 0
-    found = sample.select("node").join(counts, "node", "left").agg(F.sum(F.coalesce("linked", F.lit(1)))).first()[0] or 0
-    return found / true if true else 1.0
+            part, keys, copies = (batch.column(c).to_numpy() for c in ("part", "node", "copies"))
+            for p in mine.keys() & set(part.tolist()):
+                of_part = np.flatnonzero(part == p)
+                for own in np.array_split(of_part, 1 + len(of_part) // 1000):
+                    near = mine[p][1] @ _unit(batch.column("vector").take(pa.array(own))).T >= cosine
+                    near &= mine[p][0][:, None] != keys[own]
+                    total[p] += near @ copies[own]
+        for p, n in total.items():
+            yield pa.RecordBatch.from_arrays([pa.array(mine[p][0]), pa.array(n)], ["node", "n"])
+
+    counted = nodes.select("node", "part", "copies", "vector").mapInArrow(count, "node long, n long")
+    return {r["node"]: r["n"] for r in counted.where("n > 0").groupBy("node").agg(F.sum("n").alias("n")).collect()}
 
 
 def link_embeddings(
