@@ -71,3 +71,14 @@ def test_audit_averages_links_to_other_vectors(spark):
     pairs = [(i, 2) for k in range(6) for i in (k, 200 + k)]
     counts = spark.createDataFrame(pairs, "node long, linked long")
     assert embedding_dedup._recall(nodes, counts, 0.93) == pytest.approx(0.6)
+
+
+def test_far_neighbours_lead_to_close_ones(spark):
+    angles = np.linspace(0, 3, 60)
+    rows = [(i, 1, i, [math.cos(t), math.sin(t)]) for i, t in enumerate(angles)]
+    nodes = spark.createDataFrame(rows, "node long, part long, group long, vector array<double>")
+    far = [(i, (i + step) % 60, -1.0) for i in range(60) for step in (17, 23, 31)]
+    start = spark.createDataFrame(far, "a long, b long, cosine double")
+    graph = embedding_dedup._descend(start, nodes, 8, 6).collect()
+    nearest = {(r.a, r.b) for r in graph}
+    assert sum((i, i + 1) in nearest for i in range(59)) >= 57

@@ -1,10 +1,10 @@
 """Link embeddings that are nearly equal, by NN-descent on a neighbour graph.
 
 Only vectors with the same label are compared, by cosine in double precision. The graph starts from random
-hyperplanes: vectors on the same side of all of them are compared, and each keeps its nearest neighbours. Each
-round then joins every vector's neighbours with each other, as neighbours of neighbours are likely close, until
-no new link appears. Links connect groups; a neighbour list can be full of links, so lists are enlarged to the
-whole group at the end, where every pair is compared. An audit compares sampled vectors with all others; while
+hyperplanes: vectors on the same side of all of them are compared, and each keeps its nearest neighbours, close
+or not. Each round then joins every vector's neighbours with each other, as neighbours of neighbours are likely
+close, until no list changes. Neighbours that are close enough are links, and links connect groups.
+Lists are enlarged to the whole group at the end, where every pair is compared. An audit compares sampled vectors with all others; while
 too small a share of a vector's true links was found on average, the search goes on from new hyperplanes.
 
 Vectors that are null, empty, zero or hold null or non-finite components link with nothing, nor do vectors
@@ -50,20 +50,24 @@ def _edges(a, b, cosine) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "cosine": pa.array(cosine, pa.float64())})
 
 
-def _nearest(keys: np.ndarray, x: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The k nearest of each vector, in random halves where there are many."""
+def _nearest(keys: np.ndarray, group: np.ndarray, x: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The k nearest of each vector outside its group, in random halves where there are many."""
     if len(keys) > 4 * CELL_VECTORS:
         side = x @ np.random.default_rng(len(keys)).standard_normal(x.shape[1])
         order = np.argsort(side, kind="stable")
         half = len(keys) // 2
-        return [e for part in (order[:half], order[half:]) for e in _nearest(keys[part], x[part], k)]
-    if len(keys) < 2:
-        return []
+        return [e for part in (order[:half], order[half:]) for e in _nearest(keys[part], group[part], x[part], k)]
     near = x @ x.T
-    np.fill_diagonal(near, -2)
-    k = min(k, len(keys) - 1)
-    best = np.argpartition(-near, k - 1, axis=1)[:, :k]
-    return [(np.repeat(keys, k), keys[best.ravel()], np.take_along_axis(near, best, 1).ravel())]
+    near[group[:, None] == group] = -2
+    i, j = np.nonzero(_largest(near, k) & (near > -2))
+    return [(keys[i], keys[j], near[i, j])]
+
+
+def _largest(near: np.ndarray, k: int) -> np.ndarray:
+    """Where the k largest values of each row are."""
+    if near.shape[1] <= k:
+        return np.ones(near.shape, bool)
+    return near >= -np.partition(-near, k - 1, axis=1)[:, k - 1 : k]
 
 
 def _start(nodes: DataFrame, seed: int, k: int) -> DataFrame:
@@ -85,10 +89,10 @@ def _start(nodes: DataFrame, seed: int, k: int) -> DataFrame:
     celled = rows.mapInArrow(side, f"{_ddl(rows)}, cell long")
 
     def link(rows: pa.Table) -> pa.Table:
-        found = _nearest(rows.column("node").to_numpy(), _unit(rows.column("vector")), k)
-        return _edges(*(np.concatenate(c) for c in zip(*found, strict=True))) if found else _edges([], [], [])
+        found = _nearest(rows.column("node").to_numpy(), rows.column("group").to_numpy(), _unit(rows.column("vector")), k)
+        return _edges(*(np.concatenate(c) for c in zip(*found, strict=True)))
 
-    return celled.select("part", "start", "cell", "node", "vector").groupBy("part", "start", "cell").applyInArrow(link, _EDGES)
+    return celled.select("part", "start", "cell", "node", "group", "vector").groupBy("part", "start", "cell").applyInArrow(link, _EDGES)
 
 
 def _ddl(df: DataFrame) -> str:
@@ -105,38 +109,55 @@ def _normals(start: int, size: int) -> np.ndarray:
 
 
 def _best(edges: DataFrame, k: int) -> DataFrame:
-    """The k nearest neighbours of each node."""
+    """The k nearest neighbours of each node; an edge is new unless it was in the list before."""
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
-    return edges.distinct().withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
-
-
-def _join_neighbours(graph: DataFrame, nodes: DataFrame, cosine: float, groups: int, k: int) -> DataFrame:
-    """New links between the neighbours of each vector, to and from which the graph has an edge."""
-    around = graph.select("a", "b").union(graph.select("b", "a")).union(graph.select("a", "a")).distinct().toDF("centre", "node")
-    rows = around.join(nodes.select("node", "vector"), "node").withColumn("task", F.pmod(F.xxhash64("centre"), F.lit(groups)))
+    edges = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.min("new").alias("new"))
+    return edges.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
+
+
+def _descend(start: DataFrame, nodes: DataFrame, groups: int, k: int, beside: DataFrame | None = None) -> DataFrame:
+    """The neighbour lists after joining neighbours until no list changes."""
+    graph = written(_best(start.select("a", "b", "cosine", F.lit(True).alias("new")), k), "neighbours")
+    while not graph.where("new").isEmpty():
+        found = _join_neighbours(graph, nodes, groups, k, beside).withColumn("new", F.lit(True))
+        graph = written(_best(graph.withColumn("new", F.lit(False)).unionByName(found), k), "neighbours")
+    return graph
+
+
+def _join_neighbours(graph: DataFrame, nodes: DataFrame, groups: int, k: int, beside: DataFrame | None) -> DataFrame:
+    """Pairs of each vector's neighbours, to and from which there is an edge, that are nearer than their lists reach.
+
+    Pairs that met at the same vector before are left out. Edges in ``beside`` lead to neighbours, but are in no list.
+    """
+    edges = graph.select("a", "b", "new")
+    if beside is not None:
+        edges = edges.union(beside.select("a", "b", F.lit(False)))
+    around = edges.union(edges.select("b", "a", "new")).union(edges.select("a", "a", F.lit(False))).toDF("centre", "node", "new")
+    around = around.groupBy("centre", "node").agg(F.max("new").alias("new"))
+    changed = graph.where("new").select(F.explode(F.array("a", "b")).alias("centre")).distinct()
+    reach = graph.groupBy(F.col("a").alias("node")).agg(F.when(F.count("*") >= k, F.min("cosine")).alias("reach"))
+    known = nodes.join(reach, "node", "left").select("node", "group", "vector", F.coalesce("reach", F.lit(-2.0)).alias("reach"))
+    rows = around.join(changed, "centre", "left_semi").join(known, "node")
+    rows = rows.withColumn("task", F.pmod(F.xxhash64("centre"), F.lit(groups))).withColumn("new", F.col("new").cast("int"))
 
     def link(rows: pa.Table) -> pa.Table:
-        centre, keys = rows.column("centre").to_numpy(), rows.column("node").to_numpy()
+        centre, keys, group, reach, new = (rows.column(c).to_numpy() for c in ("centre", "node", "group", "reach", "new"))
         order = np.argsort(centre, kind="stable")
-        by_size: dict[int, list] = {}
-        for i, x in enumerate(rows.column("vector").to_pylist()):
-            by_size.setdefault(len(x), []).append(i)
-        place = np.zeros(len(keys), np.int64)
-        units = {}
-        for size, own in by_size.items():
+        lengths = pc.list_value_length(rows.column("vector")).to_numpy()
+        place, units = np.zeros(len(keys), np.int64), {}
+        for size in np.unique(lengths):
+            own = np.flatnonzero(lengths == size)
             place[own] = np.arange(len(own))
             units[size] = _unit(rows.column("vector").take(pa.array(own)))
-        lengths = np.array(pc.list_value_length(rows.column("vector")).to_pylist())
         out = []
         for own in np.split(order, np.flatnonzero(np.diff(centre[order])) + 1):
             x = units[lengths[own[0]]][place[own]]
-            near = x @ x.T
-            np.fill_diagonal(near, -2)
-            close = near >= cosine
-            if len(own) > k:  # no list holds more than the k nearest
-                close &= near >= -np.partition(-near, k - 1, axis=1)[:, k - 1 : k]
-            i, j = np.nonzero(close)
-            out.append((keys[own[i]], keys[own[j]], near[i, j]))
+            for part in np.array_split(np.arange(len(own)), 1 + len(own) // 1000):
+                mine = own[part]
+                near = x[part] @ x.T
+                near[(group[mine][:, None] == group[own]) | (new[mine][:, None] + new[own] == 0)] = -2
+                i, j = np.nonzero((near > reach[mine][:, None]) & _largest(near, k))
+                out.append((keys[mine[i]], keys[own[j]], near[i, j]))
         return _edges(*(np.concatenate(c) for c in zip(*out, strict=True)))
 
     return rows.groupBy("task").applyInArrow(link, _EDGES)
@@ -235,20 +256,13 @@ def link_embeddings(
     nodes = written(nodes, "vectors")
     groups = max(8, nodes.count() // BLOCK_VECTORS)
 
-    links, seed = None, 0
+    alone = nodes.withColumn("group", F.col("node"))
+    graph, seed = None, 0
     while True:
-        graph = _best(_start(nodes, seed, neighbours), neighbours)
-        graph = written(graph if links is None else graph.union(links), "neighbours")
-        known = -1
-        while True:
-            found = graph.where(F.col("cosine") >= cosine)
-            n = found.count()
-            if n <= known * 1.001:
-                break
-            known = n
-            graph = written(_best(graph.union(_join_neighbours(graph, nodes, cosine, groups, neighbours)), neighbours), "neighbours")
-        links = found if links is None else found.union(links).distinct()
-        grouped = components(links.select("a", "b"))
+        start = _start(alone, seed, neighbours)
+        graph = _descend(start if graph is None else start.union(graph.select("a", "b", "cosine")), alone, groups, neighbours)
+        links = graph.where(F.col("cosine") >= cosine).select("a", "b")
+        grouped = components(links)
         members = nodes.join(grouped, "node")
         counts = written(_count_links(members, cosine, groups), "links")
         seed += 1
