@@ -82,3 +82,13 @@ def test_far_neighbours_lead_to_close_ones(spark):
     graph = embedding_dedup._descend(start, nodes, 8, 6).collect()
     nearest = {(r.a, r.b) for r in graph}
     assert sum((i, i + 1) in nearest for i in range(59)) >= 57
+
+
+def test_links_between_families_that_fill_their_lists(spark):
+    rng = np.random.default_rng(3)
+    turn = math.acos(0.94)
+    middles = [np.eye(64)[0], math.cos(turn) * np.eye(64)[0] + math.sin(turn) * np.eye(64)[1]]
+    rows = [(i, (middles[i % 2] + 0.003 * rng.standard_normal(64)).tolist(), 1) for i in range(30)]
+    got = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == brute(rows, 0.93)
+    assert {r.component_id for r in got} == {0}

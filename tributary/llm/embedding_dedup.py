@@ -4,6 +4,8 @@ Only vectors with the same label are compared, by cosine in double precision. Th
 hyperplanes: vectors on the same side of all of them are compared, and each keeps its nearest neighbours, close
 or not. Each round then joins every vector's neighbours with each other, as neighbours of neighbours are likely
 close, until no list changes. Neighbours that are close enough are links, and links connect groups.
+Where a vector's whole list is links, further links may have found no place: such vectors get a second list, for
+vectors outside their group, until no two groups have a link.
 Lists are enlarged to the whole group at the end, where every pair is compared. An audit compares sampled vectors with all others; while
 too small a share of a vector's true links was found on average, the search goes on from new hyperplanes.
 
@@ -263,6 +265,18 @@ def link_embeddings(
         graph = _descend(start if graph is None else start.union(graph.select("a", "b", "cosine")), alone, groups, neighbours)
         links = graph.where(F.col("cosine") >= cosine).select("a", "b")
         grouped = components(links)
+        full = graph.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("n"), F.min("cosine").alias("least"))
+        full = full.where((F.col("n") >= neighbours) & (F.col("least") >= cosine))
+        # A link that is in neither list joins two vectors whose lists are full of links.
+        full = written(nodes.join(full, "node", "left_semi"), "full-lists")
+        while not full.isEmpty():
+            apart = full.join(grouped.select("node", F.col("component").alias("group")), "node")
+            inside = links.join(full.select(F.col("node").alias("a")), "a", "left_semi").join(full.select(F.col("node").alias("b")), "b", "left_semi")
+            more = _descend(_start(apart, seed, neighbours), apart, groups, neighbours, inside).where(F.col("cosine") >= cosine)
+            if more.isEmpty():
+                break
+            links = written(links.unionByName(more.select("a", "b")), "links")
+            grouped = components(links)
         members = nodes.join(grouped, "node")
         counts = written(_count_links(members, cosine, groups), "links")
         seed += 1
