@@ -44,6 +44,16 @@ def test_restores_disguised_words(plain):
         assert restorer.text(same) == same
 
 
+def test_restores_the_only_disguised_word_and_long_ones(plain):
+    restorer = Restorer(character_model(plain))
+    # Made-up disguises of the made-up insults above.
+    for disguised, word in [("snur7", "snurt"), ("dronk€l", "dronkel"), ("s. n. u. r. t", "snurt"), ("sn" + "u" * 60 + "rt", "snurt")]:
+        assert restorer.text(f"see {disguised}, you") == f"see {word}, you"
+    phrase = "  ".join(" ".join(word) for word in INSULTS)
+    assert restorer.text(phrase) == " ".join(INSULTS)
+    assert len(restorer.text("a1" * 100_000)) == 200_000
+
+
 def test_held_out_accuracy(spark, plain):
     more = spark.createDataFrame([(10_000 + i, t, y) for i, t, y in corpus(300, True, 2)], plain.schema)
     odd = spark.createDataFrame([(None, None, None), (7, "", None), (7, "!!", None)], plain.schema)

@@ -43,7 +43,9 @@ _SPACED = r"(?<![^\W_])(?:[^\W\d_][ .\-_*]{1,2}){3,}[^\W\d_](?![^\W_])"
 _SPACED_WORD = re.compile(_SPACED)
 _SUSPECT = re.compile(_SPACED + r"|[\w@$!|+*€]+")
 _TRIPLE = re.compile(r"([^\W\d_])\1\1")
-_LONGEST = 40
+_GAP = re.compile(r"[ .\-_*]+")
+#: Longer tokens hardly recur, so their spelling is not remembered.
+_REMEMBERED = 40
 
 
 def _class_table():
@@ -105,15 +107,21 @@ class Restorer:
     def _decode(self, token: str) -> str:
         """The best path through the lattice of readings; its state is the last two classes."""
         if _SPACED_WORD.fullmatch(token):
-            token = token[::2] if len({*token[1::2]}) == 1 else "".join(c for c in token if c not in SEPARATORS)
-        paths = {(0, 0): (0.0, "")}
+            gaps = _GAP.findall(token)
+            narrow = min(map(len, gaps))
+            # A wider gap may end a word; the model decides.
+            token = _GAP.sub(lambda gap: " " if len(gap[0]) > narrow else "", token)
+        # Letters are kept as a chain of pairs, so a long token costs no more a character than a short one.
+        paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         for c, run in groupby(token.lower()):
             n = len(list(run))
             readings = [(c, 0.0)] if c.isalpha() else [(x, -0.5) for x in LOOKALIKES.get(c, "")]
             steps = [(x * k, cost) for x, cost in readings for k in ({1, 2} if n > 2 else {n})]
+            if c == " ":
+                steps.append((c, 0.0))
             if c in SEPARATORS or not readings:
                 steps.append(("", -0.5))
-            after: dict[tuple[int, int], tuple[float, str]] = {}
+            after: dict[tuple[int, int], tuple[float, tuple]] = {}
             for (first, second), (score, out) in paths.items():
                 for letters, cost in steps:
                     a, b, s = first, second, score + cost
@@ -121,41 +129,26 @@ class Restorer:
                         k = self._class(x)
                         a, b, s = b, k, s + self.EMIT + float(self.model[a, b, k])
                     if (a, b) not in after or after[a, b][0] < s:
-                        after[a, b] = (s, out + letters)
+                        after[a, b] = (s, (out, letters))
             paths = after
-        return max((s + float(self.model[a, b, 0]), out) for (a, b), (s, out) in paths.items())[1]
+        best = max(paths, key=lambda at: paths[at][0] + float(self.model[at[0], at[1], 0]))
+        out, parts = paths[best][1], []
+        while out:
+            out, letters = out
+            parts.append(letters)
+        return "".join(reversed(parts))
 
     def _token(self, match: re.Match) -> str:
         token = match[0]
-        if len(token) > _LONGEST or (token.isalpha() and not _TRIPLE.search(token)):
+        if token.isalpha() and not _TRIPLE.search(token):
             return token
         bare = token.rstrip("!*+|")
         if not any(c.isalpha() for c in bare) or bare.isalpha() and not _TRIPLE.search(bare):
             return token
-        return self.word(bare) + token[len(bare) :]
+        return (self.word if len(bare) <= _REMEMBERED else self._decode)(bare) + token[len(bare) :]
 
     def text(self, text: str) -> str:
-        return _SUSPECT.sub(self._token, text) if suspicious(text) else text
-
-
-_KINDS = bytearray(b"." * 256)
-for _c in [*range(65, 91), *range(97, 123), *range(128, 256)]:
-    _KINDS[_c] = ord("a")
-for _c in b"0123456789@$!|+*":
-    _KINDS[_c] = ord("1")
-_KINDS = bytes(_KINDS).replace(b".", b" ")
-
-
-def suspicious(text: str) -> bool:
-    """Whether a text may hold a disguised word; a cheap test over bytes."""
-    import numpy as np
-
-    data = text.encode("utf-8", "surrogatepass")
-    kinds = data.translate(_KINDS)
-    if b"1a" in kinds or b" a a a a" in b" " + kinds:
-        return True
-    x = np.frombuffer(data, np.uint8)
-    return bool(((x[2:] == x[1:-1]) & (x[1:-1] == x[:-2]) & (x[2:] >= 65) & (x[2:] != 124)).any())
+        return _SUSPECT.sub(self._token, text)
 
 
 _LETTERS = bytes(c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
