@@ -1,6 +1,8 @@
 """Main texts of made-up sites with menus, adverts, comments and broken markup."""
 
-from tributary.llm.page_text import align, expression, extract_texts, fold, infer_wrappers
+import time
+
+from tributary.llm.page_text import align, blocks, expression, extract_texts, fold, infer_wrappers
 
 
 def page(paragraphs, *, advert=False, comments=0, article="article"):
@@ -31,12 +33,12 @@ def test_extracts_the_article(spark):
     ]
     table = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "'clash' as text", "1 as host")
     got = sorted((r.row.page_id, r.text) for r in extract_texts(table).collect())
-    whole = "Head & tail\nSome bold text here\nMore <text>\n" + "z" * 50_000
+    whole = "Head & tail\n\nSome bold text here\n\nMore <text>\n\n" + "z" * 50_000
     assert got[:2] == [(1, whole), (1, whole)]
     assert dict(got[2:]) == {
-        2: "Head & tail\nOnly one paragraph of text, long enough",
+        2: "Head & tail\n\nOnly one paragraph of text, long enough",
         3: "Head & tail",
-        4: "Head & tail\n" + ("No article element " * 9).strip() + "\n" + ("but much text " * 9).strip(),
+        4: "Head & tail\n\n" + ("No article element " * 9).strip() + "\n\n" + ("but much text " * 9).strip(),
         5: "",
         6: "just text",
         7: "",
@@ -59,3 +61,21 @@ def test_alignment():
     b = fold([node("h"), node("q", node("i")), node("f")])
     assert expression(align(a, b)) == "<h></h>(<p></p>)*(<q><i></i></q>)?<f></f>"
     assert align([], []) == []
+
+
+def test_pages_of_a_less_common_layout_keep_their_text(spark):
+    rows = [(i, "http://a.example.com/", page(["A paragraph of the usual layout"] * 4)) for i in range(9)]
+    rows.append((9, "http://a.example.com/old", page(["An older page"], article="div class=text").replace("</div class=text>", "</div>")))
+    found = extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string"), carry=["page_id"])
+    assert {r.row.page_id: r.text for r in found.collect()}[9] == "Head & tail\n\nAn older page"
+
+
+def test_deep_and_unclosed_markup(spark):
+    deep = "<div>" * 3000 + "<p>Deep down</p>" + "</div>" * 3000
+    rows = [(1, "http://deep.example.com/", deep), (2, "http://deep.example.com/2", "<div>" * 2999 + "Less deep")]
+    found = extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string"), carry=["page_id"])
+    assert {r.row.page_id: r.text for r in found.collect()} == {1: "Deep down", 2: "Less deep"}
+    start = time.time()
+    for unclosed in ("<a ", "<a '", "<a \"x", "<!", "<p x='\">", "< "):
+        list(blocks(f"<p>First</p>{unclosed * (1_000_000 // len(unclosed))}"))
+    assert time.time() - start < 30

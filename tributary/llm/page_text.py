@@ -3,8 +3,8 @@
 A page is read as a stream of tags and texts. Streams of one host are aligned one after the other into a
 union-free regular expression: elements that repeat become a group with ``+``, elements that some streams
 lack become optional with ``?``, and texts become slots. Slots carry sums over all pages of the host (text,
-linked text), from which the wrapper picks the element that holds the article. Extraction then keeps the
-slots inside it, without navigation, headers, footers, adverts, forms or comments.
+linked text), from which the wrapper picks the element that holds the article, one for each layout of the host.
+Extraction then keeps the slots inside it, without navigation, headers, footers, adverts, forms or comments.
 
 Null and empty pages give an empty text, and so do pages without an article. Pages without a host in their
 URL share a wrapper. Repeated pages each get a row. An empty table gives no rows.
@@ -24,9 +24,14 @@ from pyspark.sql.types import StringType, StructField
 
 from tributary.llm.common import map_texts, slices, table, written
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+_OPEN = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+# The rest of a tag: its end is the first > outside quotes.
+_CLOSE = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
+# Elements below this depth count as children of the one at this depth when streams are aligned.
+DEEPEST = 100
+
 # Elements whose content is text of a program, a style or a control, up to their end tag.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "svg", "iframe", "select"}
 _RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in RAW}
@@ -55,7 +60,12 @@ def is_aside(label: str, in_article: bool) -> bool:
 
 
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str | None, int]]:
-    """The element paths of a page in order, each with a block of text or None, and the linked characters."""
+    """The element paths of a page in order, each with a block of text or None, and the linked characters.
+
+    A page is read once from start to end, whatever its markup: after a tag with a quote that never ends, tags end at
+    the next >, and after the last > there are only texts.
+    """
+    last, quotes_end = page.rfind(">"), True
     stack: list[str] = []
     text: list[str] = []
     at, linked, in_link = 0, 0, False
@@ -65,11 +75,20 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str | None, int]]:
         text.clear()
         return (tuple(stack), words, linked) if words else None
 
-    while m := _MARKUP.search(page, at):
+    while m := _OPEN.search(page, at):
+        comment = m[0] == "<!--"
+        if m.start() > last and not comment:
+            break
         if m.start() > at:
             text.append(page[at : m.start()])
             linked += (m.start() - at) * in_link
-        at = m.end()
+        if comment:
+            close = page.find("-->", m.end())
+            at = close + 3 if close >= 0 else len(page)
+            continue
+        close = _CLOSE.match(page, m.end()) if m[2] and quotes_end else None
+        quotes_end = quotes_end and bool(close or not m[2])
+        at = close.end() if close else page.index(">", m.end()) + 1
         if not m[2]:
             continue
         tag, end = m[2].lower(), bool(m[1])
@@ -92,7 +111,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str | None, int]]:
                 continue
             if tags and (tags[-1] == "p" or tags[-1] in ENDED_BY_NEXT.get(tag, ())):
                 stack.pop()
-            names = " ".join(v.strip("\"'") for _, v in _NAMES.findall(m[3]))
+            names = " ".join(v.strip("\"'") for _, v in _NAMES.findall(page, m.end(), at - 1))
             # Numbers in names tell elements apart, not kinds of elements.
             stack.append(".".join([tag, *sorted({w for w in re.split(r"[\W\d_]+", names.lower()) if w})]))
             yield tuple(stack), None, 0
@@ -143,7 +162,7 @@ def page_stream(found: list[tuple[tuple[str, ...], str | None, int]]) -> list:
     root: list = ["", "", []]
     open_: list = [root]
     for path, text, _ in found:
-        del open_[len(path) + (text is not None) :]
+        del open_[min(len(path), DEEPEST) + (text is not None) :]
         node = ["#" if text is not None else path[-1], "", []]
         open_[-1][2].append(node)
         if text is None:
@@ -186,7 +205,11 @@ def article_slots(slots: dict[tuple[str, ...], tuple[int, int]]) -> list[tuple[s
         region = max(named, key=len)
     else:
         region = ()
-        while inner := [p for p in under if len(p) == len(region) + 1 and p[: len(region)] == region and under[p] >= 0.8 * under[region]]:
+        below: dict[tuple[str, ...], list[tuple[str, ...]]] = {}
+        for p in under:
+            if p:
+                below.setdefault(p[:-1], []).append(p)
+        while inner := [p for p in below.get(region, []) if under[p] >= 0.8 * under[region]]:
             if inner[0] in weight and inner[0][-1].split(".")[0] in ("p", "h1", "li"):
                 break
             region = inner[0]
@@ -234,9 +257,16 @@ def infer_wrappers(pages: DataFrame, *, url: str = "url", page: str = "html") ->
         wrapper: list | None = None
         for stream in sorted(frame["stream"].unique(), key=lambda s: (len(s), s)):
             wrapper = json.loads(stream) if wrapper is None else align(wrapper, json.loads(stream))
-        by_path = frame.groupby("path")[["chars", "linked"]].sum()
-        slots = {tuple(json.loads(p)): (int(c), int(n)) for p, c, n in by_path.itertuples()}
-        kept = [json.dumps(p) for p in article_slots(slots)]
+        # Pages without any slot of the article found so far have another layout, with an article of its own.
+        kept, rest = [], frame
+        while len(rest):
+            by_path = rest.groupby("path")[["chars", "linked"]].sum()
+            slots = {tuple(json.loads(p)): (int(c), int(n)) for p, c, n in by_path.itertuples()}
+            own = [json.dumps(p) for p in article_slots(slots)]
+            if not own:
+                break
+            kept += own
+            rest = rest[~rest["stream"].isin(rest["stream"][rest["path"].isin(own)])]
         return pd.DataFrame({"host": [frame["host"].iloc[0]], "wrapper": [expression(wrapper or [])], "slots": [kept]})
 
     return sums.groupBy("host").applyInPandas(infer, "host string, wrapper string, slots array<string>")
@@ -250,7 +280,7 @@ def _batch(seen: dict[tuple[str, str, str], list[int]]) -> pa.RecordBatch:
 
 
 def extract_texts(pages: DataFrame, *, url: str = "url", page: str = "html", carry: Sequence[str] | None = None) -> DataFrame:
-    """Each page's input columns as ``row`` and its main ``text``, blocks separated by a line break."""
+    """Each page's input columns as ``row`` and its main ``text``, blocks separated by an empty line."""
     wrappers = written(infer_wrappers(pages, url=url, page=page).select("host", "slots"), "wrappers")
     kept = list(pages.columns if carry is None else carry)
     keyed = pages.select(F.struct(*(pages[c] for c in kept)).alias("row"), pages[page].alias("page"), host(pages[url]).alias("host"))
@@ -268,7 +298,7 @@ def extract_texts(pages: DataFrame, *, url: str = "url", page: str = "html", car
                     if len(sets) > 1000:
                         sets.clear()
                     sets[key] = {tuple(json.loads(p)) for p in key}
-                out.append("\n".join(w for path, w, _ in blocks(text) if w is not None and path in sets[key]))
+                out.append("\n\n".join(w for path, w, _ in blocks(text) if w is not None and path in sets[key]))
             return {"text": out}
 
         return extract
