@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 from tributary.llm.length_histogram import at_limits, encoded_lengths, length_histogram
 
 # Made-up texts; the last one holds the name of a special token.
-TEXTS = ["", None, "one", "one two", "one two", "three four five " * 40, "ünï cödé 123 \n\n  x", "a<|endoftext|>b", "中文 \U0001f600"]
+TEXTS = ["", None, " \n" * 1_000_000 + "end", "one", "one two", "one two", "three four five " * 40, "ünï cödé 123 \n\n  x", "a<|endoftext|>b", "中文 \U0001f600"]
 
 
 def test_histogram_answers_every_limit(spark):

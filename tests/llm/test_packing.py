@@ -47,5 +47,13 @@ def test_round_trip(spark):
     assert sum(used) / (size * len(used)) > 0.97
 
 
+def test_long_white_space(spark):
+    text = "a" + " " * 2_000_000 + "\n\tb"
+    rows = pack(spark.createDataFrame([(1, text)], "doc_id long, text string"), carry=["doc_id"]).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = np.frombuffer(b"".join(bytes(r.ids) for r in sorted(rows, key=lambda r: r.start)), "<u4").tolist()
+    assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, END_ID]
+
+
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string")).count() == 0

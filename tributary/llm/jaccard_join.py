@@ -51,6 +51,8 @@ def _sizes(n: int, percent: int) -> tuple[int, int]:
 
 def _dealt(hashes: np.ndarray, owners: np.ndarray, buckets: int) -> tuple[list, list, list]:
     """Hashes and the keys of their texts, packed by bucket. A bucket is a remainder: small hashes are as even."""
+    if not len(hashes):
+        return [], [], []
     bucket = (hashes % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1)).tolist()
@@ -236,7 +238,7 @@ def similar_texts(docs: DataFrame, percent: int, words: int) -> tuple[DataFrame,
 def near_duplicates(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT, words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and ``text_key``.
 
     Documents are linked when they share ``percent`` or more of the shingles that either has. Documents
     without words are linked with nothing.
@@ -245,10 +247,12 @@ def near_duplicates(
     counts, links = similar_texts(keyed, percent, words)
     groups = components(links, sparse=True).select(F.col("node").alias("key"), F.col("component").alias("text_group"))
     ids = keyed.select("doc_id", "key").join(counts, "key").join(groups, "key", "left")
-    ids = ids.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("text_group", "key").alias("text_group"))
+    ids = ids.select("doc_id", "key", F.col("n").alias("n_shingles"), F.coalesce("text_group", "key").alias("text_group"))
     least = ids.groupBy("text_group").agg(F.min("doc_id").alias("first_id"))
     component = F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
-    return ids.join(least, "text_group").select("doc_id", "n_shingles", component.alias("component_id"))
+    return ids.join(least, "text_group").select(
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("key").alias("text_key")
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
