@@ -37,10 +37,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id, and one of equal rows."""
-    groups = near_duplicates(docs).select("doc_id", "component_id")
-    dropped = groups.where("doc_id != component_id").distinct()
-    left = docs.join(dropped, "doc_id", "left_anti").withColumn("text_key", text_key(F.col("text")))
+    """One document of each group of near duplicates, the one with the smallest id, and one of equal rows.
+
+    Rows that share an id but not a text are documents of their own.
+    """
+    dropped = near_duplicates(docs).where("doc_id != component_id").select("doc_id", "text_key").distinct()
+    left = docs.withColumn("text_key", text_key(F.col("text"))).join(dropped, ["doc_id", "text_key"], "left_anti")
     return left.dropDuplicates(["doc_id", "text_key"]).select(*docs.columns)
 
 
