@@ -20,14 +20,18 @@ from tributary.operators.sequences import (
     numbered_events,
 )
 from tributary.operators.windows import top_n_per_group, windowed_counts
+from tributary.session import run_dir
 from tributary.sinks.records import delimited_record, load_record
 from tributary.sources.tables import read_table
+from tributary.streaming.jobs import land, replay_to_end
+from tributary.streaming.patterns import attacks, match_in_order
 
 FAIL = "fail"  # the event type of a failed login
 SUCCESS = "success"  # the event type of a successful login
 RUN = 3  # consecutive failures in a run
 MIN_REPEATS = 2  # the run's last step occurs this many times or more
 WITHIN_MS = 60_000  # longest span of a match for login_fail_within
+INCIDENT_DISORDER_MS = 120_000  # how far behind the latest login one may arrive to count for an incident
 FIELDS = ["seq", "user_id", "ip", "event_type", "ts_ms"]
 
 
@@ -117,6 +121,43 @@ def login_lockouts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def stream_incidents(logins: DataFrame) -> DataFrame:
+    """Each attack on an account in a stream of logins, once no accepted login can change it any more.
+
+    An attack is a burst of failures, each at most 60 s after the one before, with three of them in a row. Logins up to
+    2 minutes behind the latest one are accepted.
+    """
+    found = match_in_order(
+        logins, "user_id", ["event_type", "ip"], attacks(RUN, FAIL, SUCCESS, WITHIN_MS),
+        "user_id string, first_ts_ms long, last_ts_ms long, fails long, ips array<string>, success_ts_ms long",
+        tolerance_ms=INCIDENT_DISORDER_MS, once=True,
+    )
+    # Attempts without an account move event time on like any other.
+    return found.where("user_id IS NOT NULL")
+
+
+def login_attack_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every attack of the login table, reported once by the streaming job, with its addresses and a success after it.
+
+    Logins that arrive more than 2 minutes behind an earlier one are set aside first, row by row; the stream itself
+    drops them only from batch to batch.
+    """
+    out = run_dir(spark, "login_attack_incidents")
+    rows = f"{out}/logins"
+    timed = arrival_watermark(_logins(spark, base_dir), tolerance_ms=INCIDENT_DISORDER_MS)
+    timed.filter(~is_late("ts_ms", "watermark_ms")).drop("watermark_ms").write.parquet(rows)
+    written = spark.read.parquet(rows)
+    # Later than any login by more than a burst and the tolerated disorder.
+    end = F.coalesce(F.max("ts_ms"), F.lit(0)) + INCIDENT_DISORDER_MS + 2 * WITHIN_MS
+    none = [F.lit(None).cast(written.schema[c].dataType).alias(c) for c in FIELDS if c != "ts_ms"]
+    closing = spark.createDataFrame(written.agg(end.alias("ts_ms")).collect()).select("ts_ms", *none).select(*written.columns)
+    replay_to_end(
+        lambda: spark.readStream.schema(written.schema).parquet(rows), rows,
+        lambda logins: land(stream_incidents(logins), f"{out}/incidents", f"{out}/checkpoint"), closing,
+    )
+    return spark.read.parquet(f"{out}/incidents")
+
+
 def match_alert(spark: SparkSession, base_dir: str) -> DataFrame:
     """A warning per three-failure run naming the user and the time of each step."""
     m = fail_runs(_logins(spark, base_dir))

@@ -390,3 +390,16 @@ def stream_fail_runs(logins: DataFrame, run: int = 3, fail: str = "fail", delay:
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
     )
+
+
+def replay_to_end(read: Callable[[], DataFrame], rows: str, job: Callable[[DataFrame], StreamingQuery], closing: DataFrame) -> None:
+    """Run ``job`` over the files below ``rows`` and let it finish what still waits for event time.
+
+    A stream never ends by itself, so state that waits for the watermark would stay. ``closing`` is a row later than
+    all others, which the job must ignore; it is delivered after them, twice, since a watermark takes effect one batch
+    after the row that moved it. ``read`` opens the stream.
+    """
+    wait(job(read()))
+    for _ in range(2):
+        closing.coalesce(1).write.mode("append").parquet(rows)
+        wait(job(read()))
