@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of, write_table
-from tributary.plans import logins
+from tributary.plans import clicks, logins
 from tributary.sources.tables import SCHEMAS
 from tributary.streaming.jobs import land, wait
 from tributary.streaming.patterns import consecutive, match_in_order, repeated_last_step
@@ -105,3 +105,18 @@ def test_no_logins(spark, scratch):
     assert logins.login_attack_incidents(spark, folder).count() == 0
     unknown = write_table(spark, f"{scratch}/unknown", "login_events", [(1, None, None, "fail", None)])
     assert logins.login_attack_incidents(spark, unknown).where(F.lit(True)).count() == 0
+
+
+def test_cancelled_timers_equal_the_table(spark, scratch):
+    draw = random.Random(9)
+    minute = 60_000
+    # Made-up visits; some views come exactly 30 minutes after a cart view.
+    views = [(draw.choice(["ann", "bob", None]), draw.choice(["/cart", "/cart", "/checkout", "/Cart", "/"]), T0 + 10 * minute * i) for i in range(300)]
+    rows = [(i, *v) for i, v in enumerate(views)]
+    folder = write_table(spark, scratch, "page_views", [*rows, rows[3]])
+    want = rows_of(clicks.cart_reminders(spark, folder))
+    for chunk in (rows[:150], [*rows[150:], rows[3]], [(999, None, None, T0 + 10**10)], [(1000, None, None, T0 + 10**10 + 1)]):
+        spark.createDataFrame(chunk, SCHEMAS["page_views"]).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(SCHEMAS["page_views"]).parquet(f"{scratch}/in")
+        wait(land(clicks.stream_cart_reminders(stream), f"{scratch}/out", f"{scratch}/checkpoint"))
+    assert len(want) > 10 and rows_of(spark.read.parquet(f"{scratch}/out")) == want

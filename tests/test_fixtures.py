@@ -158,11 +158,12 @@ def test_parse_rules(spark):
 
 
 def test_strict_parse_fails(spark, sensor_dir, scratch):
+    lines = spark.read.parquet(f"{sensor_dir}/sensor_lines.parquet")
     with pytest.raises(Exception, match="malformed sensor line"):
-        sensors.parse_records(spark, sensor_dir).collect()
+        sensors.parse_strict(lines).collect()
     with pytest.raises(Exception, match="malformed sensor line"):
-        sensors.parse_records(spark, sensor_dir).count()
-    clean = write_table(spark, f"{scratch}/clean", "sensor_lines", [(0, "s1,1,2,extra"), (1, "s2,+3,-4")])
+        sensors.parse_strict(lines).count()
+    clean = write_table(spark, f"{scratch}/clean", "sensor_export", [(0, "s1,1,2,extra"), (1, "s2,+3,-4")])
     assert rows_of(sensors.parse_records(spark, clean)) == [(0, "s1", 1, 2), (1, "s2", 3, -4)]
 
 

@@ -9,7 +9,8 @@ from tributary.plans import clicks, lists, logins, sensors, text, topics
 PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 # jobs that write files or run streams first; their returned frame reads the output back
 SKIP = {"sensor_ingest", "csv_sink", "text_sink", "side_output", "parse_records", "processing_timer",
-        "click_processing_timers", "rising_alert_wallclock", "water_level_alerts"}
+        "click_processing_timers", "rising_alert_wallclock", "water_level_alerts",
+        "login_attack_incidents"}
 
 
 def _jobs():

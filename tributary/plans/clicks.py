@@ -26,10 +26,13 @@ from tributary.operators.windows import top_n_per_group, top_n_report, windowed_
 from tributary.session import run_dir
 from tributary.sources.tables import read_table, stream_table
 from tributary.streaming.jobs import finish_timers, land, stream_clock_timers
+from tributary.streaming.patterns import match_in_order, unanswered_timers
 
 WINDOW_MS = 10_000  # sliding window length
 SLIDE_MS = 5_000  # sliding window step
 TIMER_DELAY_MS = 10_000  # follow-up delay of click timers
+CART, CHECKOUT = "/cart", "/checkout"  # pages on the way to an order
+REMINDER_MS = 1_800_000  # time after a cart view at which a visitor is reminded
 TOP_N = 2  # most viewed URLs kept per window
 
 
@@ -199,6 +202,28 @@ def click_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select("user", "session_start_ms", "session_end_ms", "clicks")
 
 
+def cart_reminders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A reminder for every cart view not followed by another cart or checkout view within 30 minutes.
+
+    A view exactly at the reminder's time still cancels it. Redelivered views count once, late ones too.
+    """
+    known = _clicks(spark, base_dir).where("ts_ms IS NOT NULL AND user IS NOT NULL").where(F.col("url").isin(CART, CHECKOUT))
+    views = known.dropDuplicates(["seq"])
+    following = keyed_scan(views, ["user"], ["ts_ms", "seq"], ["ts_ms", "seq"], lead=F.col("ts_ms"))
+    unanswered = F.col("lead_1").isNull() | (F.col("lead_1") > F.col("ts_ms") + REMINDER_MS)
+    return following.where((F.col("url") == CART) & unanswered).select(
+        "user", F.col("ts_ms").alias("cart_ts_ms"), (F.col("ts_ms") + REMINDER_MS).alias("remind_ts_ms")
+    )
+
+
+def stream_cart_reminders(clicks: DataFrame, tolerance_ms: int = 120_000) -> DataFrame:
+    """The reminders of a stream of clicks, each as soon as no accepted view can cancel it any more."""
+    return match_in_order(
+        clicks, "user", ["url"], unanswered_timers(CART, [CART, CHECKOUT], REMINDER_MS),
+        "user string, cart_ts_ms long, remind_ts_ms long", tolerance_ms, once=True,
+    ).where("user IS NOT NULL")
+
+
 def page_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often each URL leads directly to each other one within a visit, and its share of all moves from there.
 
@@ -349,6 +374,14 @@ SELECT seq, url, row_number() OVER (PARTITION BY url ORDER BY seq) AS count FROM
 
 URL_VIEW_TOTALS_SQL = "SELECT url, count(*) AS count FROM page_views GROUP BY url"
 
+CART_REMINDERS_SQL = """
+WITH views AS (SELECT DISTINCT ON (seq) * FROM page_views
+               WHERE ts_ms IS NOT NULL AND "user" IS NOT NULL AND url IN ('/cart', '/checkout')),
+  following AS (SELECT *, lead(ts_ms) OVER (PARTITION BY "user" ORDER BY ts_ms, seq) AS next_ms FROM views)
+SELECT "user", ts_ms AS cart_ts_ms, ts_ms + 1800000 AS remind_ts_ms FROM following
+WHERE url = '/cart' AND (next_ms IS NULL OR next_ms > ts_ms + 1800000)
+"""
+
 PAGE_TRANSITIONS_SQL = """
 WITH views AS (SELECT DISTINCT ON (seq) * FROM page_views WHERE ts_ms IS NOT NULL AND "user" IS NOT NULL),
   after AS (SELECT url AS from_url, ts_ms, lead(url) OVER w AS to_url, lead(ts_ms) OVER w AS next_ms

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.operators.components import connected
 from tributary.operators.lateness import arrival_watermark, is_late
 from tributary.operators.ordered import Layout, keyed_scan, scan_layout
 from tributary.operators.sequences import (
@@ -158,6 +159,22 @@ def login_attack_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/incidents")
 
 
+def login_attack_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attacking addresses and attacked accounts, grouped by shared targets and sources.
+
+    An address and an account are linked by three failures or more between them. A campaign is named after its smallest
+    address. Redelivered attempts count once.
+    """
+    fails = _logins(spark, base_dir).where(is_fail() & F.col("user_id").isNotNull() & F.col("ip").isNotNull())
+    pairs = fails.dropDuplicates(["seq"]).groupBy("ip", "user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= RUN)
+    # Addresses come before accounts, so the smallest node of a group is an address.
+    node = lambda kind, name: F.struct(F.lit(kind).alias("kind"), F.col(name).alias("name"))
+    groups = connected(pairs.select(node(0, "ip").alias("a"), node(1, "user_id").alias("b")))
+    return groups.select(
+        F.when(F.col("node.kind") == 0, "ip").otherwise("account").alias("kind"), "node.name", F.col("component.name").alias("campaign")
+    )
+
+
 def match_alert(spark: SparkSession, base_dir: str) -> DataFrame:
     """A warning per three-failure run naming the user and the time of each step."""
     m = fail_runs(_logins(spark, base_dir))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tributary.functions.records import parse_sensor_line
 from tributary.operators.alerts import alert_message, rising_alerts, with_channels
 from tributary.operators.lateness import collapse_copies, expand_copies, is_late, watermark_by_seq
-from tributary.operators.ordered import order_buckets
+from tributary.operators.ordered import keyed_scan, order_buckets
 from tributary.session import run_dir
 from tributary.sinks.files import write_by_channel, write_delimited
 from tributary.sources.files import read_lines
@@ -70,8 +70,32 @@ def sensor_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed readings, failing the job on any malformed line."""
-    return parse_strict(_lines(spark, base_dir))
+    """Typed readings of the checked export, failing the job on any malformed line."""
+    return parse_strict(read_table(spark, base_dir, "sensor_export"))
+
+
+def sensor_minute_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor and minute with readings: their number, lowest, highest and last level, and the change of the last.
+
+    The change is against the sensor's latest earlier minute with readings, so gaps carry the level over. Redelivered
+    lines count once.
+    """
+    return minute_levels(readings_of(_lines(spark, base_dir).dropDuplicates(["seq"])))
+
+
+def minute_levels(readings: DataFrame) -> DataFrame:
+    """:func:`sensor_minute_levels` for any table of readings (seq, id, ts_s, vc)."""
+    # Rounded down, also before 1970; whole numbers only, as times may take all 64 bits.
+    minute = F.expr("ts_s div 60 - IF(ts_s % 60 < 0, 1, 0)").alias("minute")
+    levels = readings.groupBy("id", minute).agg(
+        F.count(F.lit(1)).alias("readings"), F.min("vc").alias("min_vc"), F.max("vc").alias("max_vc"),
+        F.max_by("vc", F.struct("ts_s", "seq")).alias("last_vc"),
+    )
+    last = F.col("last_vc").cast("long")
+    with_before = keyed_scan(levels, ["id"], ["minute"], ["minute"], lag=last)
+    return with_before.select(
+        "id", "minute", "readings", "min_vc", "max_vc", "last_vc", (last - F.col("lag_1")).alias("change")
+    )
 
 
 def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,6 +197,13 @@ _READINGS_SQL = """
 
 SENSOR_INGEST_SQL = "WITH " + _READINGS_SQL + "SELECT seq, id, ts_s, vc FROM readings"
 
+SENSOR_MINUTE_LEVELS_SQL = "WITH " + _READINGS_SQL + """,
+  once AS (SELECT DISTINCT ON (seq) * FROM readings),
+  minutes AS (SELECT id, (ts_s - ((ts_s % 60) + 60) % 60) // 60 AS minute, count(*) AS readings, min(vc) AS min_vc, max(vc) AS max_vc,
+                     last(vc ORDER BY ts_s, seq) AS last_vc FROM once GROUP BY id, 2)
+SELECT *, last_vc::BIGINT - lag(last_vc) OVER (PARTITION BY id ORDER BY minute) AS change FROM minutes
+"""
+
 CSV_SINK_SQL = "WITH " + _READINGS_SQL + "SELECT id || ' ' || ts_s || ' ' || vc AS line FROM readings"
 
 _ALERTS_SQL = """,

@@ -21,6 +21,7 @@ from tributary.operators.words import (
     top_words as _top_words,
     word_count as _word_count,
 )
+from tributary.operators.windows import top_n_per_group
 from tributary.session import run_dir
 from tributary.sinks.files import write_delimited, write_lines
 from tributary.sources.files import read_lines
@@ -49,6 +50,25 @@ def word_count_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
     return _word_count(_text(spark, base_dir), "value", ("path",)).select("path", "word", "count")
 
 
+def file_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten words that set each file apart: frequent in it and rare in the others.
+
+    A word's score is its count in the file times ln(files / files that hold it), so a word of every file is never
+    a keyword.
+    """
+    return keywords(_text(spark, base_dir), "path")
+
+
+def keywords(lines: DataFrame, by: str, text: str = "value", n: int = 10) -> DataFrame:
+    """The ``n`` highest-scoring words of each group of lines: (``by``, rank, word, count, score)."""
+    counts = _word_count(lines, text, (by,))
+    holding = counts.groupBy("word").agg(F.count(F.lit(1)).alias("holding"))
+    groups = lines.select(by).distinct().agg(F.count(F.lit(1)).alias("groups"))
+    score = F.round(F.col("count") * F.log(F.col("groups") / F.col("holding")), 6)
+    scored = counts.join(holding, "word").crossJoin(F.broadcast(groups)).withColumn("score", score)
+    return top_n_per_group(scored.where("score > 0"), [by], "score", "word", n).select(by, "rank", "word", "count", "score")
+
+
 def top_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most frequent words, count descending then word ascending."""
     return _top_words(_text(spark, base_dir), 10)
@@ -128,6 +148,15 @@ WORD_COUNT_SQL = "WITH " + _WORDS_SQL + "SELECT word, count(*) AS count FROM wor
 
 WORD_COUNT_PER_FILE_SQL = "WITH " + _WORDS_SQL + "SELECT path, word, count(*) AS count FROM words GROUP BY path, word"
 
+FILE_KEYWORDS_SQL = """
+WITH words AS (SELECT path, unnest(regexp_extract_all(lower(value), '[a-z0-9_]+')) AS word FROM text_lines),
+  counts AS (SELECT path, word, count(*) AS count FROM words GROUP BY path, word),
+  scored AS (SELECT *, round(count * ln((SELECT count(DISTINCT path) FROM text_lines)::DOUBLE / count(*) OVER (PARTITION BY word)), 6) AS score
+             FROM counts),
+  ranked AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS rank FROM scored WHERE score > 0)
+SELECT path, rank::INTEGER AS rank, word, count, score FROM ranked WHERE rank <= 10
+"""
+
 TOP_WORDS_SQL = (
     "WITH " + _WORDS_SQL
     + """SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count

@@ -35,6 +35,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "sensor_lines": T.StructType(
         [T.StructField("seq", T.LongType()), T.StructField("line", T.StringType())]
     ),
+    # the same, from an export that was checked before delivery
+    "sensor_export": T.StructType(
+        [T.StructField("seq", T.LongType()), T.StructField("line", T.StringType())]
+    ),
     # one line of a plain text file
     "text_lines": T.StructType(
         [

@@ -126,6 +126,30 @@ def repeated_last_step(run: int, value: str, repeats: int, within_ms: int) -> Ru
     return rule
 
 
+def unanswered_timers(start: str, answers: list[str], delay_ms: int) -> Rule:
+    """Timers that a later event cancels: (time of the event, time of its timer) for those that come due.
+
+    An event of type ``start`` sets a timer; the next event among ``answers`` cancels it, up to its very time.
+    """
+
+    def rule(memory, events, watermark):
+        since, rows = memory, []
+        for ts, _, kind in events:
+            if since is not None and ts > since + delay_ms:
+                rows.append((since, since + delay_ms))
+                since = None
+            if kind in answers:
+                since = None
+            if kind == start:
+                since = ts
+        if since is not None and since + delay_ms <= watermark:
+            rows.append((since, since + delay_ms))
+            since = None
+        return since, rows, None if since is None else since + delay_ms
+
+    return rule
+
+
 def attacks(run: int, fail: str, success: str, within_ms: int) -> Rule:
     """Bursts of failures, each at most ``within_ms`` after the one before, that hold ``run`` failures in a row.
 
