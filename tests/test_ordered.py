@@ -97,3 +97,19 @@ def test_keyless_scan_uses_global_ranges(spark):
     out = keyed_scan(df, [], ["o"], "o", buckets=b, running={"m": Running(F.col("v"), "max", inclusive=False)})
     got = {r["o"]: r["m"] for r in out.collect()}
     assert got[0] is None and got[1] == 0 and all(got[i] == 6 for i in range(7, 50))
+
+
+def test_far_away_values_leave_ranges_even(spark, monkeypatch):
+    import tributary.operators.ordered as ordered
+
+    far = [(None, o, 1) for o in (-(2**62), 2**62, 2**62 + 1)]
+    df = spark.createDataFrame([(None, i, i % 5) for i in range(3000)] + far, "k string, o long, v long")
+    for plain in (128, 4):
+        monkeypatch.setattr(ordered, "PLAIN_BORDERS", plain)
+        b = order_buckets(df, "o", rows_per_bucket=100, min_buckets=8)
+        sizes = [(r["b"], r["count"]) for r in df.groupBy(b.expr("o").alias("b")).count().collect()]
+        assert len(sizes) >= 30 and max(n for _, n in sizes) <= 150
+        out = keyed_scan(df, [], ["o"], "o", buckets=b, running={"n": Running(F.col("v"), "sum")})
+        got = {r["o"]: r["n"] for r in out.collect()}
+        assert got[2999] == 3000 * 2 + 1 and got[2**62 + 1] == 3000 * 2 + 3
+    assert order_buckets(df.limit(0), "o").borders == ()

@@ -100,6 +100,23 @@ def sensor_alerts(args) -> None:
     sensors.run(spark, lines.select("seq", F.col("line")), args.output, _trigger(args.every))
 
 
+def top_pages(args) -> None:
+    from tributary.sources.tables import SCHEMAS
+    from tributary.streaming.jobs import report_top_pages, wait
+
+    clicks = _spark("top-pages").readStream.schema(SCHEMAS["page_views"]).parquet(args.watch)
+    wait(report_top_pages(clicks, args.output, f"{args.output}/checkpoint", trigger=_trigger(args.every)))
+
+
+def login_attacks(args) -> None:
+    from tributary.plans.logins import stream_incidents
+    from tributary.sources.tables import SCHEMAS
+    from tributary.streaming.jobs import land, wait
+
+    logins = _spark("login-attacks").readStream.schema(SCHEMAS["login_events"]).parquet(args.watch)
+    wait(land(stream_incidents(logins), f"{args.output}/incidents", f"{args.output}/checkpoint", _trigger(args.every)))
+
+
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="tributary.jobs", description=__doc__)
     sub = p.add_subparsers(dest="job", required=True)
@@ -113,6 +130,8 @@ def main(argv: list[str] | None = None) -> None:
     for name, fn, seconds, text in [
         ("watch-word-count", watch_word_count, 0, "running count per word occurrence of a watched folder"),
         ("line-count", line_count, 1, "resumable running count per whole line of a watched folder"),
+        ("top-pages", top_pages, 0, "the most viewed pages of each sliding window of watched clicks, with a report"),
+        ("login-attacks", login_attacks, 0, "attacks on accounts in watched logins, each reported once"),
         ("sensor-alerts", sensor_alerts, 0, "parse watched sensor lines (Parquet seq, line): channels and quarantine"),
     ]:
         s = sub.add_parser(name, help=text)

@@ -36,6 +36,9 @@ _RN = "_scan_rn"
 _CNT = "_scan_cnt"
 _HOT = "_scan_hot"
 
+# Range borders that are compared one by one in generated code.
+PLAIN_BORDERS = 128
+
 # Rows looked at per range when a hot key's borders are chosen.
 SAMPLES_PER_BUCKET = 64
 
@@ -78,49 +81,52 @@ def null_safe_key(df: DataFrame, keys: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class Buckets:
-    """Consecutive value ranges of an order column: ``value div width`` (non-decreasing in value)."""
+    """Consecutive ranges of an order column; each of the sorted ``borders`` begins a new one."""
 
-    width: int
-    count: int
+    borders: tuple[int, ...] = ()
 
     def expr(self, col: str) -> Column:
-        # integer division truncates toward zero: still non-decreasing in col,
-        # so ranges stay in order; at most one extra range around zero.
-        return F.expr(f"`{col}` div {self.width}").cast("long")
-
-
-def order_buckets(
-    df: DataFrame,
-    col: str,
-    rows_per_bucket: int | None = None,
-    min_buckets: int | None = None,
-    weight: Column | None = None,
-) -> Buckets:
-    """Cut ``col`` into ranges of about ``rows_per_bucket`` rows each.
-
-    At least ``min_buckets`` ranges (default: four per task slot of the
-    cluster), so a scan with no key still spreads over every core; keyed
-    scans pass 1, since their keys already spread the work and each
-    (key, range) pair costs a row in the summary. One small
-    aggregate job reads only ``col`` (and ``weight``, the number of scanned
-    rows each input row stands for, e.g. its words); the number of ranges is
-    bounded by rows / rows_per_bucket + min_buckets + 2.
+        """The range of a value: the number of borders at or below it."""
+        return _borders_up_to(F.col(col), self.borders, 0).cast("long")
+
+
+def _borders_up_to(value: Column, borders: Sequence[int], before: int) -> Column:
+    """``before`` plus the number of sorted ``borders`` at or below ``value``, by binary search."""
+    if len(borders) > PLAIN_BORDERS:
+        # too many for one generated method: search an array that is folded into the plan as one literal
+        found = F.from_json(F.lit(json.dumps(list(borders))), "array<bigint>")
+        strides = F.array(*(F.lit(1 << i) for i in reversed(range(len(borders).bit_length()))))
+        step = lambda at, stride: F.when(F.get(found, at + stride - 1) <= value, at + stride).otherwise(at)
+        return F.aggregate(strides, F.lit(0), step)
+    if not borders:
+        return F.lit(before)
+    middle = len(borders) // 2
+    return F.when(value < borders[middle], _borders_up_to(value, borders[:middle], before)).otherwise(
+        _borders_up_to(value, borders[middle + 1 :], before + middle + 1)
+    )
+
+
+def order_buckets(df: DataFrame, col: str, rows_per_bucket: int | None = None, min_buckets: int | None = None) -> Buckets:
+    """Cut ``col`` into ranges of about equal numbers of rows, ``rows_per_bucket`` at most.
+
+    At least ``min_buckets`` ranges (default: four per task slot of the cluster), so a scan with no key still spreads
+    over every core. The borders are approximate quantiles, so a far-away or crowded value leaves the other ranges as
+    they are; only equal values always stay together. One small aggregate job reads only ``col``, and a second one if
+    the rows need more ranges than the first one drew.
     """
     rows_per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
     if min_buckets is None:
         min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
-    n_expr = F.count(col) if weight is None else F.sum(F.when(F.col(col).isNotNull(), weight))
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), n_expr.alias("n")).first()
-    return _ranges(row["lo"], row["hi"], row["n"], rows_per_bucket, min_buckets)
 
+    def drawn(n: int):
+        quantiles = F.percentile_approx(col, [i / n for i in range(1, n)], max(1000, 20 * n))
+        return df.agg(F.count(col).alias("rows"), quantiles.alias("borders")).first()
 
-def _ranges(lo, hi, n, rows_per_bucket: int, min_buckets: int) -> Buckets:
-    if not n or lo is None:
-        return Buckets(1, 1)
-    n_buckets = max(1, min_buckets, -(-int(n) // max(1, rows_per_bucket)))
-    span = int(hi) - int(lo) + 1
-    width = max(1, -(-span // n_buckets))
-    return Buckets(width, n_buckets + 2)
+    found = drawn(max(2, min_buckets))
+    needed = -(-found["rows"] // rows_per_bucket)
+    if needed > max(2, min_buckets):
+        found = drawn(needed)
+    return Buckets(tuple(sorted(set(found["borders"] or ()))))
 
 
 @dataclass(frozen=True)
@@ -310,7 +316,7 @@ def keyed_scan(
         scols.append(F.slice(prv, 1, n_lag).alias("_scan_prev"))
     carried = summary.select(*scols)
     if not keys:
-        # one row per range: at most ``buckets.count`` rows, small by construction
+        # one row per range: small by construction
         carried = F.broadcast(carried)
 
     joined = d2.join(carried, [_KEY, _BUCKET], "left")

@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tributary.functions.text import render_pair, words
 from tributary.functions.timefn import event_time
 from tributary.operators.lateness import expand_copies
-from tributary.operators.windows import top_n_per_group
+from tributary.operators.windows import top_n_per_group, top_n_report
 from tributary.sinks.files import part_folders
 from tributary.streaming.state import clock_follow_ups, consecutive_failures, count_keys, follow_up_timers, number_on
 from tributary.sinks.records import LOAD_COLUMN_SEP, LOAD_NULL, LOAD_ROW_SEP, delimited_record
@@ -305,6 +305,23 @@ def stream_top_n(counts: DataFrame, path: str, checkpoint: str, n: int = 2, key:
     return write_batches(counts, checkpoint, write, trigger)
 
 
+def report_top_pages(clicks: DataFrame, path: str, checkpoint: str, n: int = 2, trigger: dict | None = None) -> StreamingQuery:
+    """Rank the pages of each sliding window once it has closed, and write its report.
+
+    The ranks go to ``path/top`` and a block of text for each window to ``path/reports``. Both are stored by batch, so
+    a replayed batch writes no second block.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        top = top_n_per_group(batch, ["window_start_ms"], "count", "url", n)
+        top.write.mode("overwrite").parquet(batch_folder(f"{path}/top", batch_id))
+        blocks = top_n_report(batch.sparkSession.read.schema(top.schema).parquet(batch_folder(f"{path}/top", batch_id)))
+        # blocks end in a line break, so an empty line comes between them
+        blocks.select("report").write.mode("overwrite").option("lineSep", "\n").text(batch_folder(f"{path}/reports", batch_id))
+
+    return write_batches(stream_window_counts(clicks), checkpoint, write, trigger)
+
+
 def stream_event_timers(clicks: DataFrame, key: str = "user", ts_ms: str = "ts_ms", delay_ms: int = 10_000,
                         delay: str = "1 millisecond") -> DataFrame:
     """Follow-ups ``delay_ms`` of event time after each click, per key, fired as the watermark reaches them.
