@@ -92,3 +92,28 @@ def test_links_between_families_that_fill_their_lists(spark):
     got = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == brute(rows, 0.93)
     assert {r.component_id for r in got} == {0}
+
+
+def test_search_goes_on_with_longer_lists_after_a_failed_audit(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL_VECTORS", 10)
+    monkeypatch.setattr(embedding_dedup, "STARTS", 1)
+    audits = []
+    audit = embedding_dedup._recall
+    monkeypatch.setattr(embedding_dedup, "_recall", lambda *a: audits.append(audit(*a)) or audits[-1])
+    rng = np.random.default_rng(8)
+    base = rng.standard_normal((150, 16))
+    x = np.concatenate([base, base + 0.05 * rng.standard_normal(base.shape)])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(x)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = link_embeddings(vectors, neighbours=1, recall=1.0).collect()
+    assert len(audits) > 1 and audits[0] < 1 == audits[-1]
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == brute(rows, 0.93)
+
+
+def test_a_dense_family_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL_VECTORS", 20)
+    rng = np.random.default_rng(9)
+    base = rng.standard_normal(16)
+    rows = [(i, (base + 0.02 * rng.standard_normal(16)).tolist(), 1) for i in range(400)]
+    got = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(399, 0)}

@@ -3,11 +3,12 @@
 Only vectors with the same label are compared, by cosine in double precision. The graph starts from random
 hyperplanes: vectors on the same side of all of them are compared, and each keeps its nearest neighbours, close
 or not. Each round then joins every vector's neighbours with each other, as neighbours of neighbours are likely
-close, until no list changes. Neighbours that are close enough are links, and links connect groups.
+close, until hardly a list changes. Neighbours that are close enough are links, and links connect groups.
 Where a vector's whole list is links, further links may have found no place: such vectors get a second list, for
 vectors outside their group, until no two groups have a link.
-Lists are enlarged to the whole group at the end, where every pair is compared. An audit compares sampled vectors with all others; while
-too small a share of a vector's true links was found on average, the search goes on from new hyperplanes.
+Lists are enlarged to the whole group at the end, where every pair is compared. An audit compares sampled vectors
+with all others; while too small a share of a vector's true links was found on average, the search goes on from new
+hyperplanes with lists twice as long, which end in comparing everything.
 
 Vectors that are null, empty, zero or hold null or non-finite components link with nothing, nor do vectors
 without a label. Equal vectors are searched for as one and link with each other. An empty table gives no rows.
@@ -27,8 +28,10 @@ from tributary.llm.graph import components
 COSINE = 0.93
 NEIGHBOURS = 10
 #: Vectors that share a side of all hyperplanes, about; and sets of hyperplanes to start from.
-CELL_VECTORS = 200
+CELL_VECTORS = 500
 STARTS = 4
+#: The search ends when no larger share of the neighbours changed in a round.
+SETTLED = 0.001
 #: Vectors of a group that are compared with as many others in one task.
 BLOCK_VECTORS = 2000
 #: Vectors with links that an audit needs, vectors it compares with all at once, and at most in total.
@@ -72,6 +75,19 @@ def _largest(near: np.ndarray, k: int) -> np.ndarray:
     return near >= -np.partition(-near, k - 1, axis=1)[:, k - 1 : k]
 
 
+def _shortened(a: np.ndarray, b: np.ndarray, cosine: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k nearest different neighbours b of each a."""
+    order = np.lexsort((-cosine, b, a))
+    a, b, cosine = a[order], b[order], cosine[order]
+    first = np.ones(len(a), bool)
+    first[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    a, b, cosine = a[first], b[first], cosine[first]
+    order = np.lexsort((b, -cosine, a))
+    a, b, cosine = a[order], b[order], cosine[order]
+    near = np.arange(len(a)) - np.searchsorted(a, a) < k
+    return a[near], b[near], cosine[near]
+
+
 def _start(nodes: DataFrame, seed: int, k: int) -> DataFrame:
     """Neighbours among the vectors on the same side of random hyperplanes; more of them for larger labels."""
     sizes = nodes.groupBy("part").agg(F.count("*").alias("n"))
@@ -82,19 +98,28 @@ def _start(nodes: DataFrame, seed: int, k: int) -> DataFrame:
 
     def side(batches):
         for batch in batches:
-            cells = []
-            for start, planes, x in zip(*(batch.column(c).to_pylist() for c in ("start", "planes", "vector")), strict=True):
-                normals = _normals(start, len(x))[:planes]
-                cells.append(int(sum(1 << i for i, s in enumerate(normals @ np.array(x)) if s > 0)))
+            starts, planes = (batch.column(c).to_numpy() for c in ("start", "planes"))
+            sizes = pc.list_value_length(batch.column("vector")).to_numpy()
+            cells = np.zeros(len(starts), np.int64)
+            for start, size in set(zip(starts.tolist(), sizes.tolist(), strict=True)):
+                own = np.flatnonzero((starts == start) & (sizes == size))
+                above = _unit(batch.column("vector").take(pa.array(own))) @ _normals(start, size).T > 0
+                used = np.arange(above.shape[1]) < planes[own][:, None]
+                cells[own] = (above & used) @ (1 << np.arange(above.shape[1]))
             yield batch.append_column("cell", pa.array(cells, pa.int64()))
 
     celled = rows.mapInArrow(side, f"{_ddl(rows)}, cell long")
+    # Hyperplanes do not part a dense family; chance does, and the later rounds bring its parts together.
+    cell = ["part", "start", "cell"]
+    crowded = celled.groupBy(*cell).agg(F.count("*").alias("n")).where(F.col("n") > 4 * CELL_VECTORS)
+    share = F.ceil(F.col("n") / (4 * CELL_VECTORS))
+    celled = celled.join(crowded, cell, "left").withColumn("share", F.coalesce(F.pmod(F.xxhash64("node", "start"), share), F.lit(0)))
 
     def link(rows: pa.Table) -> pa.Table:
         found = _nearest(rows.column("node").to_numpy(), rows.column("group").to_numpy(), _unit(rows.column("vector")), k)
-        return _edges(*(np.concatenate(c) for c in zip(*found, strict=True)))
+        return _edges(*_shortened(*(np.concatenate(c) for c in zip(*found, strict=True)), k))
 
-    return celled.select("part", "start", "cell", "node", "group", "vector").groupBy("part", "start", "cell").applyInArrow(link, _EDGES)
+    return celled.select(*cell, "share", "node", "group", "vector").groupBy(*cell, "share").applyInArrow(link, _EDGES)
 
 
 def _ddl(df: DataFrame) -> str:
@@ -113,14 +138,14 @@ def _normals(start: int, size: int) -> np.ndarray:
 def _best(edges: DataFrame, k: int) -> DataFrame:
     """The k nearest neighbours of each node; an edge is new unless it was in the list before."""
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
-    edges = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.min("new").alias("new"))
+    edges = edges.repartition("a").groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.min("new").alias("new"))
     return edges.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
 
 
 def _descend(start: DataFrame, nodes: DataFrame, groups: int, k: int, beside: DataFrame | None = None) -> DataFrame:
-    """The neighbour lists after joining neighbours until no list changes."""
+    """The neighbour lists after joining neighbours until hardly a list changes."""
     graph = written(_best(start.select("a", "b", "cosine", F.lit(True).alias("new")), k), "neighbours")
-    while not graph.where("new").isEmpty():
+    while graph.agg(F.count_if("new") > SETTLED * F.count("*")).first()[0]:
         found = _join_neighbours(graph, nodes, groups, k, beside).withColumn("new", F.lit(True))
         graph = written(_best(graph.withColumn("new", F.lit(False)).unionByName(found), k), "neighbours")
     return graph
@@ -135,11 +160,11 @@ def _join_neighbours(graph: DataFrame, nodes: DataFrame, groups: int, k: int, be
     if beside is not None:
         edges = edges.union(beside.select("a", "b", F.lit(False)))
     around = edges.union(edges.select("b", "a", "new")).union(edges.select("a", "a", F.lit(False))).toDF("centre", "node", "new")
-    around = around.groupBy("centre", "node").agg(F.max("new").alias("new"))
-    changed = graph.where("new").select(F.explode(F.array("a", "b")).alias("centre")).distinct()
+    around = around.repartition("centre").groupBy("centre", "node").agg(F.max("new").alias("new"))
+    changed = around.withColumn("changed", F.max("new").over(Window.partitionBy("centre"))).where("changed").drop("changed")
     reach = graph.groupBy(F.col("a").alias("node")).agg(F.when(F.count("*") >= k, F.min("cosine")).alias("reach"))
     known = nodes.join(reach, "node", "left").select("node", "group", "vector", F.coalesce("reach", F.lit(-2.0)).alias("reach"))
-    rows = around.join(changed, "centre", "left_semi").join(known, "node")
+    rows = changed.join(known, "node")
     rows = rows.withColumn("task", F.pmod(F.xxhash64("centre"), F.lit(groups))).withColumn("new", F.col("new").cast("int"))
 
     def link(rows: pa.Table) -> pa.Table:
@@ -160,7 +185,7 @@ def _join_neighbours(graph: DataFrame, nodes: DataFrame, groups: int, k: int, be
                 near[(group[mine][:, None] == group[own]) | (new[mine][:, None] + new[own] == 0)] = -2
                 i, j = np.nonzero((near > reach[mine][:, None]) & _largest(near, k))
                 out.append((keys[mine[i]], keys[own[j]], near[i, j]))
-        return _edges(*(np.concatenate(c) for c in zip(*out, strict=True)))
+        return _edges(*_shortened(*(np.concatenate(c) for c in zip(*out, strict=True)), k))
 
     return rows.groupBy("task").applyInArrow(link, _EDGES)
 
@@ -279,9 +304,9 @@ def link_embeddings(
             grouped = components(links)
         members = nodes.join(grouped, "node")
         counts = written(_count_links(members, cosine, groups), "links")
-        seed += 1
         if _recall(nodes, counts, cosine) >= recall:
             break
+        seed, neighbours = seed + 1, 2 * neighbours
 
     groups_of = rows.select("vec_id", "node").join(nodes.select("node", "copies"), "node", "left").join(grouped, "node", "left").join(counts, "node", "left")
     groups_of = groups_of.withColumn("component", F.coalesce("component", "node"))
