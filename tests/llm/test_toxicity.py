@@ -54,6 +54,26 @@ def test_restores_the_only_disguised_word_and_long_ones(plain):
     assert len(restorer.text("a1" * 100_000)) == 200_000
 
 
+def test_restores_mixed_disguises(plain):
+    restorer = Restorer(character_model(plain))
+    # Made-up disguises of a made-up insult, and a short word.
+    for disguised in ["s n u r 7", "s.n.u.r.7", "ssnnuurrtt", "s   n   u   r   t"]:
+        assert restorer.text(f"see {disguised}, you") == "see snurt, you"
+    assert restorer.text("the o l d mills") == "the old mills"
+    for same in ["on 1. 5. 2024", "committee", "3 - 4 - 5", "book"]:
+        assert restorer.text(same) == same
+
+
+def test_few_labels_still_grade_texts(spark, plain):
+    few = plain.where("doc_id < 40")
+    rows = score_toxicity(plain.where("doc_id < 400"), few.select("doc_id", "toxic")).collect()
+    unseen = [r for r in rows if r.row.doc_id >= 40]
+    bad, good = ([r.score for r in unseen if r.row.toxic == y] for y in (1, 0))
+    above = sum((b > g) + (b == g) / 2 for b in bad for g in good) / (len(bad) * len(good))
+    assert above > 0.7
+    assert len({r.score for r in rows}) > 1
+
+
 def test_held_out_accuracy(spark, plain):
     more = spark.createDataFrame([(10_000 + i, t, y) for i, t, y in corpus(300, True, 2)], plain.schema)
     odd = spark.createDataFrame([(None, None, None), (7, "", None), (7, "!!", None)], plain.schema)

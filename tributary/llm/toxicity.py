@@ -6,9 +6,12 @@ Three steps:
 2. Tokens with digits or symbols for letters, letters apart, or letters repeated are decoded: a Viterbi search
    over what each character may stand for picks the likeliest spelling under that model.
 3. Words and word beginnings that mark toxic texts are learned from labelled documents, and one automaton
-   looks for them in the restored text. The score is the precision of the surest mark found.
+   looks for them in the restored text. The score is the chance that one of the marked words is right, taking
+   their precisions as independent. Words with less evidence are hints: they grade texts without marks, but
+   never lift them to the threshold.
 
-Null and empty texts score the share of toxic documents among the labelled, as do texts without any mark.
+Null and empty texts score as those without marks or hints: below all others, and higher the more of the labelled
+documents are toxic.
 Repeated documents each get a row. Without toxic labels every score is 0.
 """
 
@@ -39,10 +42,11 @@ SEPARATORS = " .-_*"
 
 #: Characters are folded into so many classes: 0 outside words, a to z, and others by remainder.
 CLASSES = 64
-_SPACED = r"(?<![^\W_])(?:[^\W\d_][ .\-_*]{1,2}){3,}[^\W\d_](?![^\W_])"
+_SPACED = r"(?<![^\W_])(?:[^\W_]|[@$€|+])(?:[ .\-_*]{1,3}(?:[^\W_]|[@$€|+])){2,}(?![^\W_])"
 _SPACED_WORD = re.compile(_SPACED)
 _SUSPECT = re.compile(_SPACED + r"|[\w@$!|+*€]+")
-_TRIPLE = re.compile(r"([^\W\d_])\1\1")
+#: A letter three times in a row, or four letters doubled.
+_REPEATED = re.compile(r"([^\W\d_])\1(?:\1|(?:\w*?([^\W\d_])\2){3})")
 _GAP = re.compile(r"[ .\-_*]+")
 #: Longer tokens hardly recur, so their spelling is not remembered.
 _REMEMBERED = 40
@@ -111,12 +115,13 @@ class Restorer:
             narrow = min(map(len, gaps))
             # A wider gap may end a word; the model decides.
             token = _GAP.sub(lambda gap: " " if len(gap[0]) > narrow else "", token)
+        doubled = bool(_REPEATED.search(token))
         # Letters are kept as a chain of pairs, so a long token costs no more a character than a short one.
         paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         for c, run in groupby(token.lower()):
             n = len(list(run))
             readings = [(c, 0.0)] if c.isalpha() else [(x, -0.5) for x in LOOKALIKES.get(c, "")]
-            steps = [(x * k, cost) for x, cost in readings for k in ({1, 2} if n > 2 else {n})]
+            steps = [(x * k, cost) for x, cost in readings for k in ({1, 2} if n > 2 or n == 2 and doubled else {n})]
             if c == " ":
                 steps.append((c, 0.0))
             if c in SEPARATORS or not readings:
@@ -140,10 +145,10 @@ class Restorer:
 
     def _token(self, match: re.Match) -> str:
         token = match[0]
-        if token.isalpha() and not _TRIPLE.search(token):
+        if token.isalpha() and not _REPEATED.search(token):
             return token
         bare = token.rstrip("!*+|")
-        if not any(c.isalpha() for c in bare) or bare.isalpha() and not _TRIPLE.search(bare):
+        if not any(c.isalpha() for c in bare) or bare.isalpha() and not _REPEATED.search(bare):
             return token
         return (self.word if len(bare) <= _REMEMBERED else self._decode)(bare) + token[len(bare) :]
 
@@ -160,11 +165,12 @@ def plain_words(text: str) -> str:
     return " %s " % b" ".join(words).decode("latin-1")
 
 
-def learn_marks(texts: list[str], toxic: list[int]) -> list[tuple[str, float]]:
-    """Words (" word ") and beginnings (" begi") found almost only in toxic texts, with their precision.
+def learn_marks(texts: list[str], toxic: list[int]) -> list[tuple[str, float, bool]]:
+    """Words (" word ") and beginnings (" begi") of toxic texts: their precision, and whether they are marks or hints.
 
     Texts that share the smallest hash of their word pairs are mostly copies; one of them counts. A mark must
     be so much commoner in toxic texts that chance would make less than one such mark in twenty vocabularies.
+    A hint is a word with a third of that evidence.
     """
     import numpy as np
 
@@ -186,6 +192,7 @@ def learn_marks(texts: list[str], toxic: list[int]) -> list[tuple[str, float]]:
     base = (n_toxic + 0.5) / (len(rows) + 1)
     vocabulary = list(ids)
     found: dict[str, tuple[float, int]] = {}
+    hints: dict[str, float] = {}
     for length in (4, 5, 6, 7, 8, None):
         keys: dict[str, int] = {}
         if length is None:
@@ -201,7 +208,10 @@ def learn_marks(texts: list[str], toxic: list[int]) -> list[tuple[str, float]]:
         sure = (bad + n_toxic / len(rows)) / (every + 1)
         share = np.clip(bad / np.maximum(every, 1), 1e-9, 1 - 1e-9)
         evidence = every * (share * np.log(share / base) + (1 - share) * np.log((1 - share) / (1 - base)))
-        for i in np.flatnonzero((evidence > np.log(20 * len(names))) & (sure >= THRESHOLD)):
+        needed = np.log(20 * len(names))
+        if length is None:
+            hints = {names[i]: float(sure[i]) for i in np.flatnonzero((evidence > needed / 3) & (share > base))}
+        for i in np.flatnonzero((evidence > needed) & (sure >= THRESHOLD)):
             name = names[i]
             shorter = [name[:n] for n in range(5, len(name)) if name[:n] in found]
             if any(found[x][0] >= sure[i] for x in shorter):
@@ -210,7 +220,23 @@ def learn_marks(texts: list[str], toxic: list[int]) -> list[tuple[str, float]]:
                 if bad[i] >= 0.95 * found[x][1] and sure[i] > found[x][0] + 0.01:
                     del found[x]
             found[name] = (float(sure[i]), int(bad[i]))
-    return sorted((name, value) for name, (value, _) in found.items())
+    marks = [(name, value, True) for name, (value, _) in found.items()]
+    return sorted(marks + [(name, value, False) for name, value in hints.items() if name not in found])
+
+
+def chance(words: str, marks, base: float) -> float:
+    """The score of a text's plain words, given an automaton of marks and hints as (precision, whether a mark)."""
+    surest: dict[str, tuple[bool, float]] = {}
+    for end, (sure, certain) in marks.iter(words):
+        start = words.rfind(" ", 0, end) + 1
+        word = words[start : words.index(" ", start)]
+        surest[word] = max(surest.get(word, (False, 0.0)), (certain, sure))
+    certain = any(mark for mark, _ in surest.values())
+    wrong = 1.0 if certain else 1 - base
+    for mark, sure in sorted(surest.values()):
+        if mark == certain:
+            wrong *= 1 - sure
+    return 1 - wrong if certain else THRESHOLD * min(1 - wrong, 0.999)
 
 
 def score_toxicity(
@@ -244,24 +270,25 @@ def score_toxicity(
 
         toxic = frame["toxic"].astype(int).tolist()
         marks = learn_marks(frame["words"].tolist(), toxic)
-        return pd.DataFrame([("", sum(toxic) / len(toxic)), *marks], columns=["mark", "sure"])
+        return pd.DataFrame([("", sum(toxic) / len(toxic), False), *marks], columns=["mark", "sure", "certain"])
 
     # One group, bounded by labelled_documents.
     one = words.select(F.col("row.toxic").alias("toxic"), "words").groupBy(F.lit(0).alias("all"))
-    marks = {r["mark"]: r["sure"] for r in one.applyInPandas(learn, "mark string, sure double").collect()}
-    base = marks.pop("", 0.0)
+    learned = one.applyInPandas(learn, "mark string, sure double, certain boolean").collect()
+    marks = {r["mark"]: (r["sure"], r["certain"]) for r in learned}
+    base, _ = marks.pop("", (0.0, False))
 
     def start():
         import ahocorasick
 
         restorer, automaton = Restorer(model.value), ahocorasick.Automaton()
-        for mark, sure in marks.items():
-            automaton.add_word(mark, sure)
+        for mark, value in marks.items():
+            automaton.add_word(mark, value)
         automaton.make_automaton()
 
         def score(texts: list[str]) -> dict[str, list]:
             clear = [restorer.text(t) for t in texts]
-            found = [max((s for _, s in automaton.iter(plain_words(t))), default=base) if marks else base for t in clear]
+            found = [chance(plain_words(t), automaton, base) if marks else THRESHOLD * base for t in clear]
             return {"score": found, "restored": clear}
 
         return score
