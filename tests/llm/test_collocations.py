@@ -27,7 +27,7 @@ def corpus(seed=1, documents=300):
 def counted(rows, longest):
     phrases, totals = defaultdict(Counter), Counter()
     for text, lang, *_ in rows:
-        lang = lang or "und"
+        lang = "und" if lang is None else lang
         text = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
         for piece in re.split(r"[.,;:!?\x0A-\x0D]", text):
             words = re.findall(r"[^\x20\x09]+", piece)
@@ -69,6 +69,22 @@ def test_phrases_equal_a_full_count(spark):
         assert {r.lang: r.n for r in found if not r.words} == {k: v for k, v in totals.items() if v}
 
 
+def test_languages_that_differ_in_case_or_white_space_are_apart(spark):
+    names = ["en", "EN", "en ", "x y", "y x", "", None]
+    rows = [(text, names[i % len(names)], 1, None) for i, (text, *_) in enumerate(corpus(3))]
+    found = score_phrases(frequent_phrases(spark.createDataFrame(rows, SCHEMA), least=8, slots=2**16)).collect()
+    assert sorted(tuple(r) for r in found) == ranked(rows, 8, 2000)
+
+
+def test_phrases_in_slots_filled_early_are_counted_in_full(spark):
+    rows = corpus(4, 600)
+    phrases, _ = counted(rows, 5)
+    want = {(lang, p, n) for lang, f in phrases.items() for p, n in f.items() if n >= 12}
+    for slots in (2**8, 2**10):
+        found = frequent_phrases(spark.createDataFrame(rows, SCHEMA), least=12, slots=slots).where("words > 0")
+        assert {tuple(r) for r in found.select("lang", "phrase", "n").collect()} == want
+
+
 def test_ranking_equals_brute_force(spark):
     rows = corpus(2)
     docs = spark.createDataFrame(rows, SCHEMA)

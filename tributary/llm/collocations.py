@@ -16,6 +16,7 @@ separate words. Null texts are empty, a null language is ``und``. Repeated rows
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -73,9 +74,8 @@ class Words:
         self.starts = np.concatenate([np.zeros(min(1, len(at)), np.int64), self.ends[:-1] + 1])
         self.langs = langs
         names = langs.unique()
-        bytes_of, ends = text_bytes(pc.binary_join_element_wise(names, "", "x"))
-        own = [mix(np.array([int(word_hashes(bytes_of[a:b], np.array([0, b - a]))[0].sum(dtype=np.uint64))], np.uint64))[0]
-               for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        # Exact names: languages that differ only in case or white space are counted apart.
+        own = [int.from_bytes(blake2b(name, digest_size=8).digest(), "little") for name in names.cast(pa.binary()).to_pylist()]
         of_text = np.array(own, np.uint64)[pc.index_in(langs, names).to_numpy(zero_copy_only=False)]
         hashes = word_hashes(self.data, np.array([0, len(self.data)]))[0]
         self.hashes = mix(hashes ^ of_text[self.text])
@@ -126,7 +126,8 @@ def _count_slice(words: Words, seen: np.ndarray, step: int, shards: int, longest
         one, two = slot_numbers(marks, len(seen))
         frequent = np.maximum(seen[one], seen[two])
         reached = np.full(len(words.hashes) + 1, _NEVER, np.uint8)
-        reached[at] = frequent
+        # Not before the phrase itself was let in, whatever other phrases put into its slots.
+        reached[at] = np.maximum(frequent, since)
         # Both phrases one word shorter, and all words in one piece.
         at = at[(frequent < step) & (reached[at + 1] < step)]
         at = at[words.piece[at] == words.piece[at + k]]
