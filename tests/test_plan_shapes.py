@@ -56,3 +56,17 @@ def test_plan_shape(spark, data_dir, fn):
             while child.getClass().getSimpleName() in ("ProjectExec", "FilterExec", "WholeStageCodegenExec", "InputAdapter"):
                 child = child.children().apply(0)
             assert child.getClass().getSimpleName() in REDUCED, plan.toString()
+
+
+def test_repeated_last_steps_shuffle_no_pairs(spark, data_dir):
+    # as with large tables, where no side of a join is small enough to be sent to every task
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _physical(logins.sequence_repeat_full(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = [n.output().toString() for n in _nodes(plan) if n.getClass().getSimpleName() == "ShuffleExchangeExec"]
+    assert any("last_no#" in columns for columns in shuffled)
+    # a match and a later event in one row
+    assert not any("last_no#" in columns and "_jts#" in columns for columns in shuffled), plan.toString()
