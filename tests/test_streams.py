@@ -75,6 +75,22 @@ def test_frequent_line_is_numbered_on_after_a_restart(spark, scratch):
     assert rows_of(got) == [("cold", 1, 2, 2, 2), ("hot", 1, 42_345, 42_345, 42_345)]
 
 
+def test_keys_share_entries_of_the_state(spark, scratch):
+    from tributary.streaming.jobs import land, running_counts
+
+    folder, seen = f"{scratch}/in", []
+    for part in range(2):
+        _write_files(folder, [[f"line {i}" for i in range(300)] + ["", "line 7"]], start=part)
+        lines = stream_lines(spark, folder).select(F.when(F.col("value") != "", F.col("value")).alias("value"))
+        query = land(running_counts(lines, "value", groups=8), f"{scratch}/table", f"{scratch}/checkpoint")
+        wait(query)
+        seen += [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert seen and max(seen) <= 8
+    want = [(f"line {i}", n) for i in range(300) for n in range(1, 5 if i == 7 else 3)] + [(None, 1), (None, 2)]
+    got = spark.read.parquet(f"{scratch}/table").select("key", "count").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+
+
 def test_a_task_sends_few_rows_for_a_frequent_key():
     import pyarrow as pa
 

@@ -146,19 +146,26 @@ def read_current(spark: SparkSession, path: str, keys: Sequence[str], before: in
 
 # --- stateful running counts -----------------------------------------------------------------
 
-def running_counts(stream: DataFrame, key: Column | str) -> DataFrame:
+#: Groups of keys that share one entry of the state. Calling Python for every key takes far longer than counting, while
+#: an entry is saved anew whenever one of its keys occurs, so it should stay small: 20 million keys make 150 an entry.
+KEY_GROUPS = 2**17
+
+
+def running_counts(stream: DataFrame, key: Column | str, groups: int = KEY_GROUPS) -> DataFrame:
     """Every row of ``stream`` with the running count of its key: a key seen n times gives 1..n.
 
     Each task counts its keys first, so that a frequent key sends few rows to
-    its state, which holds one total per key. The state gives the first and last
-    of a key's new numbers; these are spread over tasks, then written out.
+    its state, which holds one total per key, in ``groups`` groups by hash. The state gives the first and last
+    of a key's new numbers; these are spread over tasks, then written out. A job must be restarted with the
+    number of groups it began with.
     """
     k = F.col(key) if isinstance(key, str) else key
     partial = stream.select(k.alias("key")).mapInArrow(count_keys, "key string, n long")
-    numbers = partial.groupBy("key").applyInPandasWithState(
+    grouped = partial.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(groups))).groupBy("group")
+    numbers = grouped.applyInPandasWithState(
         number_on,
         outputStructType="key string, first long, last long",
-        stateStructType="total long",
+        stateStructType="keys array<string>, totals array<long>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )

@@ -40,12 +40,17 @@ def _merge_counts(tables: list[pa.Table]) -> pa.Table:
     return merged.select(["key", "n_sum"]).rename_columns(["key", "n"])
 
 
-def number_on(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Number a key's new rows on from the total in its state: the first and last of their numbers."""
-    total = state.get[0] if state.exists else 0
-    new = sum(int(pdf["n"].sum()) for pdf in batches)
-    state.update((total + new,))
-    yield pd.DataFrame({"key": [key[0]], "first": [total + 1], "last": [total + new]})
+def number_on(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Number the new rows of a group's keys on from the totals in its state: first and last number of each key."""
+    totals = dict(zip(*state.get, strict=True)) if state.exists else {}
+    before = {}
+    for pdf in batches:
+        for key, n in zip(pdf["key"].tolist(), pdf["n"].tolist(), strict=True):
+            total = totals.get(key, 0)
+            before.setdefault(key, total)
+            totals[key] = total + n
+    state.update((list(totals), list(totals.values())))
+    yield pd.DataFrame({"key": list(before), "first": [n + 1 for n in before.values()], "last": [totals[k] for k in before]})
 
 
 INT_MIN = -(2**31)
