@@ -70,3 +70,14 @@ def test_repeated_last_steps_shuffle_no_pairs(spark, data_dir):
     assert any("last_no#" in columns for columns in shuffled)
     # a match and a later event in one row
     assert not any("last_no#" in columns and "_jts#" in columns for columns in shuffled), plan.toString()
+
+
+def test_counts_of_many_keys_hold_few_rows_a_task(spark, monkeypatch):
+    from tributary.operators import windows
+
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 100)
+    spark.range(5000).selectExpr("id AS seq", "concat('u', id) AS user", "'/' AS url", "id * 40 AS ts_ms").createOrReplaceTempView("clicks_of_many")
+    monkeypatch.setattr(clicks, "_clicks", lambda spark, folder: spark.table("clicks_of_many"))
+    plan = _physical(clicks.sliding_user_views(spark, ""))
+    counts = [n for n in _nodes(plan) if n.getClass().getSimpleName() == "HashAggregateExec"]
+    assert counts and all(n.outputPartitioning().numPartitions() == 50 for n in counts), plan.toString()

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from tributary.functions.timefn import utc_text, window_starts
 
 
+#: Input rows for each task that counts windows of many keys.
+ROWS_PER_TASK = 250_000
+
+
 def windowed_counts(
     df: DataFrame,
     key: str,
@@ -21,6 +25,7 @@ def windowed_counts(
     watermark: str | None = None,
     count_col: str = "count",
     where: Column | None = None,
+    many_keys: bool = False,
 ) -> DataFrame:
     """Rows per (window, key) over epoch-aligned windows [start, start + size) sliding by ``slide_ms``.
 
@@ -29,6 +34,10 @@ def windowed_counts(
     counts in a window only if the window's last millisecond lies after the
     watermark the row met (a null watermark never drops). ``where`` restricts
     which rows count. Rows with a null time are left out; a null key is a key.
+
+    With ``many_keys``, nearly every row is expected to have a window and key of its own, as with users. Counting
+    before the shuffle would then hold a whole task's input in memory and save nothing, so the rows are first dealt by
+    window and key over tasks of about ``ROWS_PER_TASK`` rows, and counted once.
     """
     src = df.filter(F.col(ts).isNotNull())
     if where is not None:
@@ -41,6 +50,9 @@ def windowed_counts(
     x = src.select(*cols)
     if watermark:
         x = x.filter(F.col(watermark).isNull() | (F.col("window_start_ms") + F.lit(size_ms - 1) > F.col(watermark)))
+    if many_keys:
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+        x = x.repartition(tasks, "window_start_ms", key)
     n = F.sum(weight) if weight else F.count(F.lit(1))
     return (
         x.groupBy("window_start_ms", key)

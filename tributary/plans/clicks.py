@@ -84,7 +84,7 @@ def window_top_n(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sliding_user_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks per user in 10 s windows sliding by 5 s (bursts and crawlers stand out)."""
-    return windowed_counts(_clicks(spark, base_dir), "user", "ts_ms", WINDOW_MS, SLIDE_MS)
+    return windowed_counts(_clicks(spark, base_dir), "user", "ts_ms", WINDOW_MS, SLIDE_MS, many_keys=True)
 
 
 def tumbling_url_views(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -233,7 +233,7 @@ def fail_fail_success_match(spark: SparkSession, base_dir: str) -> DataFrame:
 def ip_fail_sliding_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Failed logins per client address in 10 s windows sliding by 5 s."""
     return windowed_counts(
-        _logins(spark, base_dir), "ip", "ts_ms", 10_000, 5_000, count_col="fails", where=is_fail()
+        _logins(spark, base_dir), "ip", "ts_ms", 10_000, 5_000, count_col="fails", where=is_fail(), many_keys=True
     )
 
 
