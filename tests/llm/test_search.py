@@ -50,7 +50,7 @@ def corpus(seed=5, documents=400):
     words = [f"w{int(draw.expovariate(0.02))}" for _ in range(3000)] + ["Élan", "漢字", "don't", "A-B"]
     text = lambda n: draw.choice([" ", ", ", "\n"]).join(draw.choice(words) for _ in range(n))
     docs = [(i, text(draw.choice([0, 1, 5, 40, 40, 40, 900])), 1, "s", 2) for i in range(documents)]
-    docs += [(1000 + i, docs[7][1], None, None, None) for i in range(30)]
+    docs += [(1000 + i, docs[7 % documents][1], None, None, None) for i in range(30)]
     docs += [docs[9], (9, "w1 w1 élan", 1, None, 0), (None, "w2 w3", 1, None, 0), (500, None, 1, None, 0), (501, " ?! ", 1, None, 0)]
     items = [(f"q{i}", text(draw.choice([1, 3, 30]))) for i in range(25)]
     return docs, [*items, ("q1", "w4 W5 élan"), (None, docs[7][1]), ("none", None), ("other", "unheard-of"), ("copy", docs[7][1])]
