@@ -1,10 +1,12 @@
 """Table jobs stay on the JVM and never funnel raw rows through one partition."""
 
 import inspect
+import os
 
 import pytest
 
 from tributary.plans import clicks, lists, logins, sensors, text, topics
+from tributary.sources.files import LISTING_TASKS, read_lines
 
 PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 # jobs that write files or run streams first; their returned frame reads the output back
@@ -81,3 +83,21 @@ def test_counts_of_many_keys_hold_few_rows_a_task(spark, monkeypatch):
     plan = _physical(clicks.sliding_user_views(spark, ""))
     counts = [n for n in _nodes(plan) if n.getClass().getSimpleName() == "HashAggregateExec"]
     assert counts and all(n.outputPartitioning().numPartitions() == 50 for n in counts), plan.toString()
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, scratch):
+    most = max(200, 4 * spark.sparkContext.defaultParallelism)
+    folders = most + 40
+    for i in range(folders):
+        os.makedirs(f"{scratch}/{i}")
+        with open(f"{scratch}/{i}/lines.txt", "w") as f:
+            f.write(f"line {i}\n")
+    limit = spark.conf.get(LISTING_TASKS)
+    spark.sparkContext.setJobGroup(scratch, "list folders")
+    lines = read_lines(spark, scratch)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [s for j in status.getJobIdsForGroup(scratch) for s in status.getJobInfo(j).stageIds]
+    assert stages and all(status.getStageInfo(s).numTasks <= most for s in stages)
+    assert spark.conf.get(LISTING_TASKS) == limit
+    assert sorted(r.value for r in lines.collect()) == sorted(f"line {i}" for i in range(folders))

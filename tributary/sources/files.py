@@ -19,6 +19,8 @@ def batch_limit(max_files: int | None = None) -> dict[str, str]:
 # Lines end at "\n" only; a "\r" inside a line is kept as text.
 LINE_SEP = "\n"
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str], recursive: bool = True) -> DataFrame:
     """Read every file under ``paths`` once: one row per line, column ``value``.
@@ -30,7 +32,13 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], recursive: bool
     reader = spark.read.option("lineSep", LINE_SEP)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    return reader.text(list(paths))
+    # Spark lists up to 10,000 folders in a task each, which takes longer than to read small files.
+    limit, tasks = spark.conf.get(LISTING_TASKS), max(200, 4 * spark.sparkContext.defaultParallelism)
+    spark.conf.set(LISTING_TASKS, str(min(int(limit), tasks)))
+    try:
+        return reader.text(list(paths))
+    finally:
+        spark.conf.set(LISTING_TASKS, limit)
 
 
 def stream_lines(
